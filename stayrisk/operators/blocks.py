@@ -136,26 +136,25 @@ class Blocks:
         self.table, self.size, self.tasks = table, size, tasks
 
     @classmethod
-    def of(cls, rows: DataFrame, size: int, rows_per_task: int = MIN_ROWS_PER_TASK) -> Self:
+    def of(cls, rows: DataFrame, size: int) -> Self:
         """Pack ``size`` rows. A small table is dealt over the cores; a large one is not shuffled."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if size > cores * SMALL_ROWS_PER_CORE:
-            return cls(cls._pack(rows, BLOCK_ROWS), size, cores * TASKS_PER_CORE)
-        tasks = max(1, min(cores, size // rows_per_task))
-        packed = cls._pack(rows, min(BLOCK_ROWS, rows_per_task))
-        return cls(packed.repartition(tasks) if tasks > 1 else packed.coalesce(1), size, tasks)
+            return cls(cls._pack(rows), size, cores * TASKS_PER_CORE)
+        tasks = max(1, min(cores, size // MIN_ROWS_PER_TASK))
+        return cls(cls._pack(rows).repartition(tasks) if tasks > 1 else cls._pack(rows), size, tasks)
 
     @classmethod
     def shuffled(cls, rows: DataFrame, size: int, key: str, tasks: int) -> Self:
         """Pack ``size`` rows in the order of a random ``key``, so that every block is a fair sample."""
-        return cls(cls._pack(rows.repartition(tasks, key).sortWithinPartitions(key), BLOCK_ROWS), size, tasks)
+        return cls(cls._pack(rows.repartition(tasks, key).sortWithinPartitions(key)), size, tasks)
 
     @staticmethod
-    def _pack(rows: DataFrame, block_rows: int) -> DataFrame:
+    def _pack(rows: DataFrame) -> DataFrame:
         ship_package(rows.sparkSession)
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _packed(to_block(batch[part]) for batch in batches for part in pieces(batch.num_rows, block_rows))
+            return _packed(to_block(batch[part]) for batch in batches for part in pieces(batch.num_rows, BLOCK_ROWS))
 
         return rows.mapInArrow(task, "data binary")
 
@@ -166,10 +165,15 @@ class Blocks:
     def __exit__(self, *error: object) -> None:
         self.table.unpersist()
 
-    def map(self, function: Callable[[np.ndarray], np.ndarray]) -> Blocks:
-        """The blocks that a function makes of these, row for row."""
-        table = self.table.mapInArrow(lambda batches: _packed(map(function, _unpacked(batches))), "data binary")
-        return Blocks(table, self.size, self.tasks)
+    def map(self, function: Callable[[np.ndarray], np.ndarray], tasks: int = 1) -> Blocks:
+        """The blocks that a function makes of these, row for row, dealt over at least ``tasks`` tasks."""
+        parts = tasks if tasks > self.tasks else 1
+
+        def task(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            return _packed(part for block in blocks for part in np.array_split(function(block), parts) if len(part))
+
+        table = self.each_task(task, "data binary")
+        return Blocks(table.repartition(tasks) if parts > 1 else table, self.size, max(tasks, self.tasks))
 
     def each_task(self, function: Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that a function makes of each task's stream of blocks."""

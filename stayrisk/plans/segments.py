@@ -7,9 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrisk.jobs import segmentation
+from stayrisk.jobs import segmentation, training
 from stayrisk.operators import kmeans, reports, segments
 from stayrisk.operators.frames import small_table
+from stayrisk.operators.history import ENRICHED_COLUMNS
 from stayrisk.plans import inputs
 from stayrisk.schema import SEGMENT_INPUTS, UNKNOWN
 from stayrisk.session import fresh_folder
@@ -99,3 +100,10 @@ def segment_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = reports.lost_revenue(seasonal, ["cluster", "season"])
     described = segments.attach_segment(totals, segmentation.named_profiles(history, model))
     return described.select("cluster", "season", "segment_name", *totals.columns[2:])
+
+
+def write_enriched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the history with all features and its guest cluster, and read it back."""
+    history = inputs.history(spark, data_dir, ENRICHED_COLUMNS)
+    output = output or fresh_folder(spark, "features")
+    return training.publish_enriched(history, inputs.saved_segments(spark, data_dir), output)

@@ -29,6 +29,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The JVM interprets methods over 8,000 bytes instead of compiling them. Wide scoring projections reach
+# that size when fused into one stage and then run three to four times slower than unfused.
+METHOD_LIMIT_SETTING, METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
@@ -36,7 +40,14 @@ _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("stayrisk").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Keep a session's generated methods small enough to be compiled, unless its owner chose a limit."""
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, METHOD_LIMIT)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

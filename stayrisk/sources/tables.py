@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.schema import FORM_FIELDS
+from stayrisk.session import tuned
 from stayrisk.sources import files
 
 SCHEMAS = {
@@ -53,7 +54,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, so that no job is spent on inferring one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_forms(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def stream_forms(spark: SparkSession, path: str, files_per_batch: int | None = N
     if files.is_file(spark, files.require(spark, path)):
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS["intake_forms"])
+    reader = tuned(spark).readStream.schema(SCHEMAS["intake_forms"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
