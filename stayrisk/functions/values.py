@@ -39,8 +39,8 @@ def as_number(value: str, sql_type: str) -> str:
 
 
 def truncated(number: str) -> str:
-    """A number without its fraction. Unlike a cast to an integer, this cannot overflow."""
-    return f"(signum({number}) * floor(abs({number})))"
+    """A non-null number without its fraction. Unlike a plain cast to an integer, this cannot overflow."""
+    return f"double(bigint({clamped(number, -1e18, 1e18)}))"
 
 
 def rounded(number: str, decimals: int) -> str:

@@ -18,12 +18,14 @@ from stayrisk.models.catalog import ALL_MODELS, LOGISTIC_REGRESSION, ModelSpec
 from stayrisk.models.training_set import BALANCED, Recipe
 from stayrisk.operators import metrics
 from stayrisk.operators.cleaning import encode_label
+from stayrisk.operators.features import derive
+from stayrisk.operators.frames import spread
 from stayrisk.operators.history import ENRICHED_COLUMNS, SNAPSHOT_COLUMNS, prepare_history
 from stayrisk.operators.sampling import TEST_SHARE, sample_rows, stratified_sample, stratified_split
 from stayrisk.operators.segments import SegmentModel
 from stayrisk.schema import SEGMENT_INPUTS, TEXT_INPUTS
-from stayrisk.session import in_parallel, materialize
-from stayrisk.sources import outputs
+from stayrisk.session import in_order, in_parallel, materialize
+from stayrisk.sources import files, outputs
 
 BUNDLE = "bundle"
 SNAPSHOT = "snapshot"
@@ -49,37 +51,41 @@ def train_and_publish(
     cross_validate: bool = False,
     recipe: Recipe = BALANCED,
     stop_after: int | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Benchmark classifiers, calibrate the champion, segment the guests and publish it all.
 
     ``source`` is Parquet or CSV in either layout; a missing source or an unknown status stops the job.
     Progress is saved after every model, and starting the job again on the same folder carries on from
-    there. ``stop_after`` ends the call once that many models are done. Returns the leaderboard.
+    there. ``stop_after`` ends the call once that many models are done. Up to ``parallelism`` models share
+    the cluster at a time; 1 gives undisturbed timings. Returns the leaderboard.
     """
     specs = {spec.name: spec for spec in catalog.resolve(models)}
+    files.require(spark, source)
+    progress = Progress(spark, output)
+    progress.report("preparing")
     history = _labelled_history(spark, source, output, strict=True)
+    snapshot = outputs.publish_table(spread(history.select(*SNAPSHOT_COLUMNS), "booking_id"), f"{output}/{SNAPSHOT}")
     split_rows, content = in_parallel(
         spark,
-        lambda: stratified_split(history.select(*SNAPSHOT_COLUMNS), seed=recipe.seed),
-        history.selectExpr("count(*)", f"bit_xor(xxhash64({', '.join(SNAPSHOT_COLUMNS)}))").first,
+        lambda: stratified_split(snapshot, seed=recipe.seed),
+        snapshot.selectExpr("count(*)", f"bit_xor(xxhash64({', '.join(SNAPSHOT_COLUMNS)}))").first,
     )
     settings = {"models": list(specs), "cross_validate": cross_validate, "recipe": repr(recipe)}
-    progress = Progress(spark, output, {"content": list(content), **settings})
-    progress.report("preparing")
+    progress.resume_or_begin({"content": list(content), **settings})
 
     due = [spec for spec in list(specs.values())[:stop_after] if spec.name not in progress.trials]
     if due:
-        _benchmark(split_rows, due, cross_validate, recipe, progress)
+        _benchmark(split_rows, due, cross_validate, recipe, parallelism, progress)
     if len(progress.trials) < len(specs):
         return read_leaderboard(spark, output)
 
     champion = progress.status["best_model_name"]
-    progress.report("calibrating and segmenting", current_model=champion)
-    fit, segments, _ = in_parallel(
+    progress.report("calibrating and segmenting")
+    fit, segments = in_parallel(
         spark,
-        lambda: catalog.fit_calibrated(history.select(*SNAPSHOT_COLUMNS), specs[champion], recipe),
-        lambda: _segment_and_enrich(history, output),
-        lambda: outputs.publish_table(history.select(*SNAPSHOT_COLUMNS), f"{output}/{SNAPSHOT}"),
+        lambda: catalog.fit_calibrated(snapshot, specs[champion], recipe),
+        lambda: _segment_and_enrich(snapshot, history, output),
     )
 
     progress.report("publishing")
@@ -167,7 +173,7 @@ def train_from_exports(
 
 def publish_enriched(history: DataFrame, segments: SegmentModel, output: str) -> DataFrame:
     """Publish all cleaned columns, all features and the ``guest_cluster``; return them as read back."""
-    enriched = segments.assign(history).selectExpr(*ENRICHED_COLUMNS, "cluster AS guest_cluster")
+    enriched = segments.assign(spread(history, "booking_id")).selectExpr(*ENRICHED_COLUMNS, "cluster AS guest_cluster")
     return outputs.publish_table(enriched, f"{output}/{ENRICHED}")
 
 
@@ -199,19 +205,25 @@ def _labelled_history(spark: SparkSession, source: str, output: str, strict: boo
 
 
 def _benchmark(
-    split_rows: DataFrame, specs: Sequence[ModelSpec], cross_validate: bool, recipe: Recipe, progress: Progress
+    split_rows: DataFrame,
+    specs: Sequence[ModelSpec],
+    cross_validate: bool,
+    recipe: Recipe,
+    parallelism: int,
+    progress: Progress,
 ) -> None:
     means = {}
     if cross_validate:
         progress.report("cross-validating")
-        means = evaluation.fold_means(evaluation.cross_validate(split_rows.where("split = 'train'"), specs, recipe=recipe))
+        report = evaluation.cross_validate(split_rows.where("split = 'train'"), specs, recipe=recipe)
+        means = evaluation.fold_means(report)
+    progress.report("benchmarking")
     with evaluation.holdout_trials(split_rows, recipe) as run:
-        for spec in specs:
-            progress.report("benchmarking", current_model=spec.name)
-            progress.add(run(spec), means.get(spec.name))
+        for trial in in_order(split_rows.sparkSession, [partial(run, spec) for spec in specs], parallelism):
+            progress.add(trial, means.get(trial.result["model_name"]))
 
 
-def _segment_and_enrich(history: DataFrame, output: str) -> SegmentModel:
-    model = segment_guests(history, output).model
+def _segment_and_enrich(snapshot: DataFrame, history: DataFrame, output: str) -> SegmentModel:
+    model = segment_guests(derive(snapshot, ["total_guests"]), output).model
     publish_enriched(history, model, output)
     return model

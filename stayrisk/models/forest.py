@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Self
 
 import numpy as np
@@ -89,38 +89,58 @@ class Forest(MatrixClassifier):
     def contributions(self, slots: np.ndarray) -> np.ndarray:
         """Exact path-dependent Shapley values (Lundberg et al. 2020), a column per slot.
 
-        If each slot is known with chance t, a leaf's weight is a polynomial in t, and a Shapley value
-        is the integral of its derivative (Owen 1972). A Gauss-Legendre rule with half as many points
-        as the trees are deep gives that integral exactly, so each node is visited once for all rows.
+        What a leaf contributes depends only on which of the slots on its path a row agrees with. Where
+        there are fewer such patterns than rows, each is worked out once and looked up (Yang 2021).
         """
-        points, rule = np.polynomial.legendre.leggauss(self.depth // 2 + 1)
-        chance, rule = (points[:, None] + 1) / 2, rule / 2
         columns = np.ascontiguousarray(slots.T)
         result = np.zeros(columns.shape)
-
-        def visit(node: int, weight: np.ndarray, path: dict[int, tuple]) -> np.ndarray:
-            """The weighted sum of the leaves below, per quadrature point and row.
-
-            ``path`` holds for each slot met so far: the rows that agree with its splits, the cover share
-            that does, its factor in ``weight``, and the derivative of that factor's logarithm.
-            """
-            if not self.is_split[node]:
-                return weight * self.cancel_share[node]
-            slot, left, right = self.slot[node], self.left[node], self.right[node]
-            agreed, covered, old_factor, old_slope = path.get(slot, (True, 1.0, None, None))
-            if old_factor is not None:
-                weight = weight / old_factor
-            goes_left = columns[slot] <= self.threshold[node]
-            sums = []
-            for child, follows in ((left, goes_left), (right, ~goes_left)):
-                agrees, share = follows & agreed, covered * self.cover[child] / (self.cover[left] + self.cover[right])
-                surplus = agrees - share
-                factor = chance * surplus + share
-                slope = surplus / factor
-                sums.append(visit(child, weight * factor, {**path, slot: (agrees, share, factor, slope)}))
-                result[slot] += rule @ (sums[-1] * (slope if old_slope is None else slope - old_slope))
-            return sums[0] + sums[1]
-
-        for root in self.roots:
-            visit(root, np.ones((len(rule), len(slots))), {})
+        none_yet = np.zeros(len(slots), np.min_scalar_type(2 ** min(self.depth, len(columns))))
+        for root in self.roots[self.is_split[self.roots]]:
+            for leaf, path, strays in self._leaves(root, columns, {}, none_yet):
+                value, shares = self.cancel_share[leaf], np.array(list(path.values()))
+                if 2 ** len(path) < len(slots):
+                    patterns = strays.astype(np.intp)
+                    credits = (table[patterns] for table in _leaf_credits(value, np.arange(2 ** len(path)), shares))
+                else:
+                    credits = _leaf_credits(value, strays, shares)
+                for slot, credit in zip(path, credits):
+                    result[slot] += credit
         return result.T / len(self.roots)
+
+    def _leaves(
+        self, node: int, columns: np.ndarray, path: dict[int, float], strays: np.ndarray
+    ) -> Iterator[tuple[int, dict[int, float], np.ndarray]]:
+        """Each leaf below a node, with its ``path`` and ``strays``.
+
+        A path gives for each slot on the way the share of cover that its splits let through. A row's
+        ``strays`` has one bit for each of these slots, set if the row fails one of its splits.
+        """
+        if not self.is_split[node]:
+            yield node, path, strays
+            return
+        slot, left, right = self.slot[node], self.left[node], self.right[node]
+        bit = np.array(1 << [*path, slot].index(slot), strays.dtype)
+        goes_left = columns[slot] <= self.threshold[node]
+        for child, leaves_path in ((left, ~goes_left), (right, goes_left)):
+            share = path.get(slot, 1.0) * self.cover[child] / (self.cover[left] + self.cover[right])
+            yield from self._leaves(child, columns, {**path, slot: share}, strays | leaves_path.view(np.uint8) * bit)
+
+
+@cache
+def _quadrature(degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points and weights that integrate polynomials of this degree over [0, 1] exactly."""
+    points, weights = np.polynomial.legendre.leggauss(degree // 2 + 1)
+    return (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
+
+
+def _leaf_credits(value: float, strays: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """What a leaf adds to the Shapley value of each slot on its path, a column per entry of ``strays``.
+
+    If each slot is known with chance t, the leaf's weight is a product of one factor per slot, linear
+    in t. A slot's Shapley value is the integral over t of its part of the derivative (Owen 1972).
+    """
+    chance, weights = _quadrature(len(shares) - 1)
+    agrees = strays >> np.arange(len(shares), dtype=strays.dtype)[:, None] & 1 == 0
+    surplus = agrees - shares[:, None]
+    factors = shares[:, None] + chance * surplus
+    return surplus * (value * weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)

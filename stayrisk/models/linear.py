@@ -31,7 +31,7 @@ class Logistic(AdditiveClassifier):
     weights: np.ndarray
 
     def summed_terms(self, places: Sequence[int] | slice, values: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,j->i", values, self.weights[places])
+        return values @ self.weights[places]
 
     def term(self, place: int, value: str) -> str:
         return f"{literal(self.weights[place])} * {value}"

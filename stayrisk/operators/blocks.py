@@ -22,10 +22,9 @@ from stayrisk.session import ship_package
 
 BLOCK_ROWS = 5_000
 MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 5_000_000
 # Below this many rows per core an input may come in fewer partitions than there are cores.
 SMALL_ROWS_PER_CORE = 1_000_000
-# A pass over a large table runs as a few long tasks per core, each leaving one partial result.
-TASKS_PER_CORE = 2
 MERGE_FAN_IN = 64
 
 Sums = Sequence[np.ndarray | float]
@@ -128,26 +127,25 @@ def _sum_per_task(table: DataFrame, function: Callable[[Any], Sums]) -> DataFram
 class Blocks:
     """A table cached as blocks for an algorithm that passes over it many times.
 
-    Use it in a ``with`` statement, which releases the cache. Spark rebuilds lost blocks from their
-    source, and nothing in a pass depends on which task holds which rows.
+    A pass runs as ``tasks`` tasks, each leaving one partial result. Use it in a ``with`` statement,
+    which releases the cache. Spark rebuilds lost blocks from their source.
     """
 
     def __init__(self, table: DataFrame, size: int, tasks: int) -> None:
         self.table, self.size, self.tasks = table, size, tasks
 
     @classmethod
-    def of(cls, rows: DataFrame, size: int) -> Self:
-        """Pack ``size`` rows. A small table is dealt over the cores; a large one is not shuffled."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if size > cores * SMALL_ROWS_PER_CORE:
-            return cls(cls._pack(rows), size, cores * TASKS_PER_CORE)
-        tasks = max(1, min(cores, size // MIN_ROWS_PER_TASK))
-        return cls(cls._pack(rows).repartition(tasks) if tasks > 1 else cls._pack(rows), size, tasks)
+    def of(cls, rows: DataFrame, size: int, shuffle: bool = False) -> Self:
+        """Pack ``size`` rows, which have a random ``draw`` column.
 
-    @classmethod
-    def shuffled(cls, rows: DataFrame, size: int, key: str, tasks: int) -> Self:
-        """Pack ``size`` rows in the order of a random ``key``, so that every block is a fair sample."""
-        return cls(cls._pack(rows.repartition(tasks, key).sortWithinPartitions(key)), size, tasks)
+        A large table is packed where it lies. A small one, or any with ``shuffle``, is first dealt over
+        the tasks in the order of its draws, which makes every block a fair sample.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, size // MIN_ROWS_PER_TASK), size // MAX_ROWS_PER_TASK + 1)
+        if shuffle or (tasks > 1 and size <= cores * SMALL_ROWS_PER_CORE):
+            rows = rows.repartition(tasks, "draw").sortWithinPartitions("draw")
+        return cls(cls._pack(rows), size, tasks)
 
     @staticmethod
     def _pack(rows: DataFrame) -> DataFrame:

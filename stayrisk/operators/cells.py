@@ -43,6 +43,16 @@ def divide(cell: int, sample: np.ndarray, embed: Embedding, least: int, samples_
     )
 
 
+def copy_numbers(points: np.ndarray) -> np.ndarray:
+    """For each row, how many earlier rows are identical to it."""
+    order = np.argsort((points * np.sqrt(np.arange(points.shape[1]) + np.pi)).sum(axis=1), kind="stable")
+    ordered, place = points[order], np.arange(len(points))
+    is_first = np.r_[True, (ordered[1:] != ordered[:-1]).any(axis=1)]
+    numbers = np.empty(len(points), np.intp)
+    numbers[order] = place - np.maximum.accumulate(place * is_first)
+    return numbers
+
+
 def with_extents(division: pa.Table, measured: pa.Table) -> pa.Table:
     """The children that received points, with their measured extents."""
     extents = dict(zip(measured["cell"].to_pylist(), measured["extent"].to_pylist()))
@@ -96,9 +106,12 @@ def search(cell: int, queries: np.ndarray, residents: pa.Table, embed: Embedding
     """Match queries with a cell's points. Queries in their own cell come back with the radius found."""
     points = np.concatenate(list(loaded(residents["data"])))
     points = points[np.argsort(points["id"])]
+    coordinates = np.ascontiguousarray(embed(points["vector"]))
+    eligible = copy_numbers(coordinates) < k
+    points, coordinates = points[eligible], coordinates[eligible]
     at_home = "radius" not in queries.dtype.names
     radius = np.full(len(queries), np.inf) if at_home else queries["radius"]
-    query, point, distance = _closest(queries["vector"], radius, embed(points["vector"]), embed, k)
+    query, point, distance = _closest(queries["vector"], radius, coordinates, embed, k)
     matches = make_block(
         query_id=queries["id"][query],
         neighbor_id=points["id"][point],
@@ -121,7 +134,6 @@ def _closest(
     A fast single-precision product gives a lower bound of every squared distance. Only the pairs that
     its rounding error cannot rule out are then measured exactly.
     """
-    points = np.ascontiguousarray(points)
     origin = np.median(points[:: max(1, len(points) // 15)], axis=0)
     rough_type = np.float32 if max(np.abs(points).max(), np.abs(vectors).max()) < 1e9 else np.float64
     error = 2 * (points.shape[1] + 4) * float(np.finfo(rough_type).eps)

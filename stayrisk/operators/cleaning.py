@@ -63,7 +63,9 @@ def canonicalize(raw: DataFrame) -> DataFrame:
         changes["agent"] = agent_code("string(agent)")
     if "arrival_month_name" in types:
         changes["arrival_month_name"] = trimmed("string(arrival_month_name)")
-        changes.setdefault("arrival_month", month_number(changes["arrival_month_name"]))
+        # Trimming is slow and nearly all names are tidy, so they are first looked up as they are.
+        as_given, tidied = month_number("string(arrival_month_name)"), month_number(changes["arrival_month_name"])
+        changes.setdefault("arrival_month", f"coalesce({as_given}, {tidied})")
     if "is_canceled" in types:
         changes.setdefault("booking_status", status_from_flag(as_number("is_canceled", types["is_canceled"])))
     return with_columns(rows, changes)

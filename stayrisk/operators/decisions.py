@@ -18,13 +18,10 @@ from stayrisk.schema import NO_DEPOSIT
 ROOM_REVENUE = "(avg_price_per_room * total_nights)"
 
 # Working columns, dropped before a result is returned.
-_WORKING = {
-    name: f"_rule_{name}"
-    for name in (*rules.FACTS, "past", "cancel_ratio", "start", "raised", "guarded", "floor", "early", "final")
-}
+_WORKING = {name: f"_rule_{name}" for name in (*rules.FACTS, "past", "cancel_ratio", "start", "early", "final")}
 
 
-def _facts(rows: DataFrame) -> dict[str, str]:
+def _facts(rows: DataFrame, probability: str) -> dict[str, str]:
     """The facts as the rules see them: text trimmed, counts whole, and a null or absent number 0."""
     types = dict(rows.dtypes)
 
@@ -37,17 +34,21 @@ def _facts(rows: DataFrame) -> dict[str, str]:
     facts = {name: truncated(number(column)) for name, column in rules.FACTS.items()}
     if rules.FACTS["nights"] not in types:
         facts["nights"] = truncated(f"{number('no_of_weekend_nights')} + {number('no_of_week_nights')}")
+    past = f"{facts['cancels']} + {facts['stays']}"
     return facts | {
         "price": number(rules.FACTS["price"]),
         "segment": text(rules.FACTS["segment"], ""),
         "deposit": text(rules.FACTS["deposit"], NO_DEPOSIT),
+        "past": past,
+        "cancel_ratio": ratio(facts["cancels"], past),
+        "start": f"nanvl({probability}, NULL)",
     }
 
 
-def _evaluate(rows: DataFrame, *stages: Mapping[str, str]) -> DataFrame:
+def _evaluate(rows: DataFrame, *stages: Mapping[str, str], probability: str = "probability") -> DataFrame:
     """Add columns stage by stage. Expressions name facts and earlier working columns in braces."""
     mentioned = " ".join(expression for stage in stages for expression in stage.values())
-    facts = {name: value for name, value in _facts(rows).items() if f"{{{name}}}" in mentioned}
+    facts = {name: value for name, value in _facts(rows, probability).items() if f"{{{name}}}" in mentioned}
     for stage in (facts, *stages):
         rows = with_columns(rows, {_WORKING.get(name, name): value.format(**_WORKING) for name, value in stage.items()})
     return rows.drop(*_WORKING.values())
@@ -79,23 +80,6 @@ def _if_scored(outputs: Mapping[str, str]) -> dict[str, str]:
     return {name: f"IF({{start}} IS NULL, NULL, {value})" for name, value in outputs.items()}
 
 
-def _guardrail_stages(probability: str) -> list[dict[str, str]]:
-    low, high = map(literal, rules.EARLY_REVIEW_RANGE)
-    return [
-        {
-            "start": f"nanvl({probability}, NULL)",
-            "past": "{cancels} + {stays}",
-            "cancel_ratio": ratio("{cancels}", "{cancels} + {stays}"),
-        },
-        {"raised": f"greatest({_in_range('{start}')}, {_amount(rules.HISTORY_RAISES)})"},
-        {
-            "guarded": f"least({{raised}}, {_amount([rules.GOOD_HISTORY], otherwise=1.0)})",
-            "floor": f"greatest(0D, {', '.join(map(_amount, rules.HISTORY_FLOORS))})",
-            "early": f"{rules.EVEN_HISTORY.condition} AND {{raised}} >= {low} AND {{raised}} <= {high}",
-        },
-    ]
-
-
 def _adjusted(probability: str) -> str:
     """Each step mentions the running value once, so the expression grows linearly with the rules."""
     for group in rules.ADJUSTMENTS:
@@ -103,6 +87,10 @@ def _adjusted(probability: str) -> str:
     return probability
 
 
+_RAISED = f"greatest({_in_range('{start}')}, {_amount(rules.HISTORY_RAISES)})"
+_GUARDED = f"least({_RAISED}, {_amount([rules.GOOD_HISTORY], otherwise=1.0)})"
+_FLOOR = f"greatest(0D, {', '.join(map(_amount, rules.HISTORY_FLOORS))})"
+_EARLY = f"{rules.EVEN_HISTORY.condition} AND {_RAISED} BETWEEN {' AND '.join(map(literal, rules.EARLY_REVIEW_RANGE))}"
 _HISTORY_CODES = _codes([*rules.HISTORY_FLOORS, rules.HISTORY_RAISES, [rules.EVEN_HISTORY], [rules.GOOD_HISTORY]])
 _ADJUSTMENT_CODES = _codes(rules.ADJUSTMENTS)
 
@@ -114,23 +102,23 @@ def apply_guardrails(rows: DataFrame, probability: str = "probability") -> DataF
     and ``reasons``.
     """
     outputs = {
-        "guarded_probability": "{guarded}",
-        "history_floor": "{floor}",
-        "early_review": "{early}",
+        "guarded_probability": _GUARDED,
+        "history_floor": _FLOOR,
+        "early_review": _EARLY,
         "reasons": _joined(_HISTORY_CODES),
     }
-    return _evaluate(rows, *_guardrail_stages(probability), _if_scored(outputs))
+    return _evaluate(rows, _if_scored(outputs), probability=probability)
 
 
 def apply_adjustments(rows: DataFrame, probability: str = "probability") -> DataFrame:
     """Apply only the booking adjustments, clamping after each. Adds ``adjusted_probability`` and ``reasons``."""
     outputs = {"adjusted_probability": _adjusted(_in_range("{start}")), "reasons": _joined(_ADJUSTMENT_CODES)}
-    return _evaluate(rows, {"start": f"nanvl({probability}, NULL)"}, _if_scored(outputs))
+    return _evaluate(rows, _if_scored(outputs), probability=probability)
 
 
 def decide(rows: DataFrame, probability: str = "probability") -> DataFrame:
     """Apply all rules. Adds ``adjusted_probability``, ``band`` and the comma-joined ``reasons``."""
-    final = f"IF({{early}}, {{guarded}}, greatest({_adjusted('{guarded}')}, {{floor}}))"
+    final = f"IF({_EARLY}, {_GUARDED}, greatest({_adjusted(_GUARDED)}, {_FLOOR}))"
     bands = [
         ("{early}", literal(rules.MANUAL_REVIEW)),
         (f"{{final}} >= {literal(rules.HIGH_RISK_FROM)}", literal(rules.HIGH_RISK)),
@@ -141,7 +129,7 @@ def decide(rows: DataFrame, probability: str = "probability") -> DataFrame:
         "band": first_match(bands, literal(rules.MANUAL_REVIEW)),
         "reasons": _joined([*_HISTORY_CODES, *(f"IF({{early}}, NULL, {code})" for code in _ADJUSTMENT_CODES)]),
     }
-    return _evaluate(rows, *_guardrail_stages(probability), {"final": final}, _if_scored(outputs))
+    return _evaluate(rows, {"early": _EARLY, "final": final}, _if_scored(outputs), probability=probability)
 
 
 def with_labels(decided: DataFrame) -> DataFrame:

@@ -12,9 +12,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stayrisk.functions.sql import array, quoted
+from stayrisk.session import fresh_folder
+from stayrisk.sources import files
 
 BROADCAST_ROWS = 200_000
 
+# Spark does not cut a file into splits smaller than this.
+_SMALLEST_SPLIT = 4 << 20
+_WORTH_REWRITING = 1 << 20
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables that have the same column names."""
@@ -80,6 +86,26 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows over all cores before costly per-row work, if they come from too few files for that."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
+    """Deal rows over all cores before costly per-row work, if their files are too few and small for that.
+
+    An input that fills the cluster by itself is not shuffled.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if _small_input(rows) else rows
+
+
+def spread_for_reuse(rows: DataFrame, key: str) -> DataFrame:
+    """``spread`` for rows that are read many times: they are dealt once, into a scratch table."""
+    spark = rows.sparkSession
+    if _small_input(rows) < _WORTH_REWRITING:
+        return rows
+    folder = fresh_folder(spark, "spread")
+    spread(rows, key).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _small_input(rows: DataFrame) -> int:
+    """The bytes behind rows whose files give fewer splits than there are cores; 0 for any other rows."""
+    spark, sources = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(files.size(spark, uri) for uri in sources) if len(sources) < cores else 0
+    return size if size < cores * _SMALLEST_SPLIT else 0

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stayrisk.functions.sql import literal, with_columns
@@ -9,6 +13,7 @@ from stayrisk.functions.values import finite, trimmed_or
 from stayrisk.operators.features import derive
 from stayrisk.operators.frames import top_per_group
 from stayrisk.schema import FORM_FIELDS, MODEL_INPUTS, NO_DEPOSIT, SEGMENT_INPUTS, UNKNOWN
+from stayrisk.session import ship_package
 
 TEXT_FIELDS = tuple(name for name, sql_type in FORM_FIELDS.items() if sql_type == "string")
 
@@ -25,7 +30,16 @@ _BAD_FIELDS = "concat_ws(',', " + ", ".join(f"IF({test}, NULL, '{name}')" for na
 
 def once_each(deliveries: DataFrame) -> DataFrame:
     """One row per form; repeated deliveries are exact copies. A stream remembers only the ids."""
-    return deliveries.dropDuplicates(["form_id"]) if deliveries.isStreaming else deliveries.distinct()
+    if not deliveries.isStreaming:
+        return deliveries.distinct()
+    # Streaming deduplication has no map-side step, so a form resent in a loop would flood one task.
+    ship_package(deliveries.sparkSession)
+    return deliveries.mapInArrow(_without_local_repeats, deliveries.schema).dropDuplicates(["form_id"])
+
+
+def _without_local_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["form_id"].to_numpy(zero_copy_only=False), return_index=True)[1])
 
 
 def newest_per_session(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.functions.sql import named
+from stayrisk.functions.sql import named, with_columns
 from stayrisk.functions.values import random_share
 from stayrisk.operators import cells
 from stayrisk.operators.blocks import dump, gathered, loaded, to_block, to_column
@@ -32,6 +32,7 @@ from stayrisk.session import materialize, ship_package
 REACH = 0.5
 
 _MATCHES = "query_id bigint, neighbor_id bigint, distance double, payload array<double>"
+_UNSAMPLED_COPIES = 10
 
 
 @dataclass(frozen=True)
@@ -70,11 +71,16 @@ class NeighborIndex:
 
         points = points.selectExpr("id", f"{random_share('id', 'cells', SEED)} AS draw", "vector")
         if size <= self.layout.max_cell_points:
-            self._cells = self._enter(points)
+            self._cells = materialize(self._enter(points))
             return
-        sample = points.where(f"draw < {self.layout.sampling_rate(str(size))}").toArrow()
-        self._top = self._divide(cells.ROOT, to_block(sample.combine_chunks().to_batches()[0]))
-        blocks = materialize(self._enter(_without_surplus_copies(points, measured, k)))
+        drawn = points.where(f"draw < {self.layout.sampling_rate(str(size))}")
+        sample = to_block(drawn.toArrow().combine_chunks().to_batches()[0])
+        self._top = self._divide(cells.ROOT, sample)
+        # Copies cannot be divided, so they are thinned out if one point might have enough to fill a cell.
+        most_copies = cells.copy_numbers(sample["vector"][:, :measured]).max() + _UNSAMPLED_COPIES
+        if most_copies * size / len(sample) > self.layout.max_cell_points / 2:
+            points = _without_surplus_copies(points, measured, k)
+        blocks = materialize(self._enter(points))
         sizes = _cell_sizes(blocks)
         fetched = sizes.toArrow()
         self._top = cells.with_extents(self._top, fetched)
@@ -142,16 +148,16 @@ class NeighborIndex:
         return blocks.groupBy(*keys).cogroup(residents.groupBy(*keys)).applyInArrow(group, schema)
 
     def _divide_large_cells(self, blocks: DataFrame, sizes: DataFrame) -> DataFrame:
-        """Add levels until no cell is too large, and return the blocks of all final cells."""
-        layout, divide, finished = self.layout, self._divide, []
+        """Add levels until no large cell can be divided further, and return the blocks of all final cells."""
+        layout, divide, finished, remaining = self.layout, self._divide, [], None
 
         def learn(key: tuple, samples: pa.Table) -> pa.Table:
             return divide(key[0].as_py(), np.concatenate(list(loaded(samples["data"]))))
 
         while len(self._levels) < layout.max_depth:
             large = materialize(sizes.where(f"points > {layout.max_cell_points}").select("cell", "points"))
-            largest = large.agg(F.max("points")).first()[0]
-            if largest is None:
+            before, remaining = remaining, large.selectExpr("count(*)", "sum(points)", "max(points) AS largest").first()
+            if remaining.largest is None or remaining == before:
                 break
             large = broadcast_if_small(large)
             finished.append(blocks.join(large, "cell", "anti"))
@@ -160,7 +166,7 @@ class NeighborIndex:
             samples = rated.mapInArrow(_sample_blocks, "cell bigint, data binary")
             level = materialize(samples.groupBy("cell").applyInArrow(learn, cells.DIVISION))
             route = partial(cells.route, embed=self.embed, reach=None)
-            blocks = materialize(self._meet(inside.drop("points"), largest, level, route, cells.BLOCKS))
+            blocks = materialize(self._meet(inside.drop("points"), remaining.largest, level, route, cells.BLOCKS))
             sizes = materialize(_cell_sizes(blocks))
             extents = sizes.selectExpr("cell AS child", "extent")
             self._levels.append(materialize(level.drop("extent").join(extents, "child")))
@@ -169,8 +175,8 @@ class NeighborIndex:
 
 def _without_surplus_copies(points: DataFrame, measured: int, k: int) -> DataFrame:
     """Ties go to the smaller id, so only the first ``k`` of identical points can be anyone's neighbors."""
-    located = points.selectExpr("*", f"slice(vector, 1, {measured}) AS spot").withColumn("digest", F.xxhash64("spot"))
-    return top_per_group(located, ["digest", "spot"], "id", k).select(points.columns)
+    digests = {f"digest_{half}": f"xxhash64({half}, slice(vector, 1, {measured}))" for half in (1, 2)}
+    return top_per_group(with_columns(points, digests), list(digests), "id", k).select(points.columns)
 
 
 def _cell_sizes(blocks: DataFrame) -> DataFrame:

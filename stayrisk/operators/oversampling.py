@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.functions.sql import array, named, pick, position, quoted
+from stayrisk.functions.sql import array, named, pick, position, quoted, with_columns
 from stayrisk.functions.values import random_long, random_share
 from stayrisk.operators.frames import BROADCAST_ROWS, number_rows, small_table, top_per_group
 from stayrisk.operators.neighbors import REACH, NeighborIndex
@@ -66,7 +66,8 @@ class _Minority:
     def points(self, prepared: DataFrame, key: str) -> DataFrame:
         entries = [*map(quoted, self.numeric), *(position(quoted(n), values) for n, values in self.categories.items())]
         vector = array(f"double({entry})" for entry in entries)
-        return prepared.where(f"label = {self.label}").selectExpr(f"bigint({quoted(key)}) AS id", f"{vector} AS vector")
+        rows = prepared.where(f"label = {self.label}")
+        return materialize(rows.selectExpr(f"bigint({quoted(key)}) AS id", f"{vector} AS vector"))
 
     def embed(self, vectors: np.ndarray) -> np.ndarray:
         """Coordinates in which that distance is Euclidean: categories become scaled one-hot flags."""
@@ -128,6 +129,7 @@ def synthesize(
         lambda: materialize(_draw_bases(points, minority.size, needed, seed)),
     )
     nearest = index.search(bases, needed, payload=slice(None)).groupBy(F.col("query_id").alias("id"))
+    voters = [f"voter_{number}" for number in range(k)]
     drawn = (
         nearest.agg(F.expr("sort_array(collect_list(struct(rank, neighbor_id, payload))) AS nearest"))
         .join(bases, "id")
@@ -139,14 +141,14 @@ def synthesize(
             f"int(pmod({random_long('id', 'partner', seed)}, {k})) AS choice",
             f"{random_share('id', 'gap', seed)} AS gap",
         )
+        .selectExpr("*", *(f"neighbors[{number}].payload AS {name}" for number, name in enumerate(voters)))
+        .withColumn("partner", F.expr("neighbors[choice].payload"))
     )
-    values = {
-        name: f"vector[{at}] + gap * (neighbors[choice].payload[{at}] - vector[{at}])"
-        for at, name in enumerate(minority.numeric)
-    }
+    values = {name: f"vector[{at}] + gap * (partner[{at}] - vector[{at}])" for at, name in enumerate(minority.numeric)}
+    votes = {}
     for at, (name, categories) in enumerate(minority.categories.items(), len(minority.numeric)):
-        drawn = drawn.withColumn(f"votes_{at}", F.expr(f"transform(neighbors, other -> int(other.payload[{at}]))"))
         values[name] = pick([None, *categories], _most_frequent(f"votes_{at}", len(categories) + 1))
+        votes[f"votes_{at}"] = array(f"int({voter}[{at}])" for voter in voters)
     origin = {
         "synthetic_id": "id",
         "label": str(minority.label),
@@ -155,7 +157,7 @@ def synthesize(
         "neighbor_ids": "neighbors.neighbor_id",
         "gap": "gap",
     }
-    return drawn.select(*named(origin | {name: values[name] for name in summary.inputs}))
+    return with_columns(drawn, votes).select(*named(origin | {name: values[name] for name in summary.inputs}))
 
 
 def _draw_bases(points: DataFrame, size: int, needed: int, seed: int) -> DataFrame:

@@ -13,8 +13,10 @@ from stayrisk.functions.dates import utc_day
 from stayrisk.functions.rules import HIGH_RISK, LOW_RISK, MANUAL_REVIEW
 from stayrisk.functions.sql import array, named, with_columns
 from stayrisk.functions.values import predicted_class
+from stayrisk.operators import segments
 from stayrisk.operators.decisions import ROOM_REVENUE
 from stayrisk.operators.frames import over, sum_before, top_per_group
+from stayrisk.session import materialize
 
 REVENUE_AT_RISK = f"(adjusted_probability * {ROOM_REVENUE})"
 REVENUE_TOTALS = {"room_revenue": f"sum({ROOM_REVENUE})", "revenue_at_risk": f"sum({REVENUE_AT_RISK})"}
@@ -53,8 +55,11 @@ def rule_outcomes(decided: DataFrame, by: Sequence[str]) -> DataFrame:
     return decided.groupBy(*by, "band").agg(*named(totals))
 
 
-def lost_revenue(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bookings, cancellations, and room revenue booked and lost per group."""
+def lost_revenue_by_segment(assigned: DataFrame, by: str) -> DataFrame:
+    """Bookings, cancellations, and revenue booked and lost per named segment and value of a small column.
+
+    The sums that the segments are named from come out of the same pass.
+    """
     totals = {
         "bookings": "count(*)",
         "canceled": "count_if(label = 1)",
@@ -62,7 +67,9 @@ def lost_revenue(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
         "room_revenue": f"sum({ROOM_REVENUE})",
         "lost_revenue": f"sum(IF(label = 1, {ROOM_REVENUE}, 0D))",
     }
-    return labelled.groupBy(*by).agg(*named(totals))
+    groups = materialize(assigned.groupBy("cluster", by).agg(*named(totals | segments.profile_sums())))
+    names = segments.with_names(segments.profile_from_sums(groups))
+    return segments.attach_segment(groups.drop("cluster_size"), names).select("cluster", by, "segment_name", *totals)
 
 
 def risk_profile(decided: DataFrame, by: str, clusters: int) -> DataFrame:

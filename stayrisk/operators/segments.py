@@ -85,14 +85,24 @@ class SegmentModel:
         return cls(tuple(document["inputs"]), *(np.array(document[name]) for name in ("means", "scales", "centers")))
 
 
-def profile(assigned: DataFrame, inputs: Sequence[str] = SEGMENT_INPUTS) -> DataFrame:
-    """One row per cluster: ``cluster_size``, ``cluster_share`` and the rounded mean of each input."""
-    means = {name: rounded(f"avg({quoted(name)})", 2) for name in inputs}
-    clusters = assigned.groupBy("cluster").agg(*named({"cluster_size": "count(*)", **means})).coalesce(1)
+def profile_sums(inputs: Sequence[str] = SEGMENT_INPUTS) -> dict[str, str]:
+    """The additive aggregates behind a profile, which can ride along with any finer grouping."""
+    return {"cluster_size": "count(*)"} | {f"summed_{name}": f"sum(double({quoted(name)}))" for name in inputs}
+
+
+def profile_from_sums(sums: DataFrame, inputs: Sequence[str] = SEGMENT_INPUTS) -> DataFrame:
+    """``profile``, from a few rows of ``profile_sums`` per cluster."""
+    means = {name: rounded(f"sum({quoted(f'summed_{name}')}) / sum(cluster_size)", 2) for name in inputs}
+    clusters = sums.coalesce(1).groupBy("cluster").agg(*named({"cluster_size": "sum(cluster_size)", **means}))
     share = rounded(f"cluster_size / sum(cluster_size) {over([])}", 4)
     return clusters.selectExpr("cluster", "cluster_size", f"{share} AS cluster_share", *map(quoted, inputs))
 
 
+def profile(assigned: DataFrame, inputs: Sequence[str] = SEGMENT_INPUTS) -> DataFrame:
+    """One row per cluster: ``cluster_size``, ``cluster_share`` and the rounded mean of each input."""
+    return profile_from_sums(assigned.groupBy("cluster").agg(*named(profile_sums(inputs))), inputs)
+
+
 def with_names(profiles: DataFrame) -> DataFrame:
     """Add ``base_name``, and ``segment_name``, which has a qualifier if several clusters share the base."""
     absent = {name: "0D" for name in SEGMENT_INPUTS if name not in profiles.columns}

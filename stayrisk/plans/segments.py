@@ -97,9 +97,7 @@ def segment_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.saved_segments(spark, data_dir)
     history = inputs.history(spark, data_dir, ("label", "season_category", *SEGMENT_INPUTS))
     seasonal = model.assign(history).withColumn("season", F.coalesce("season_category", F.lit(UNKNOWN)))
-    totals = reports.lost_revenue(seasonal, ["cluster", "season"])
-    described = segments.attach_segment(totals, segmentation.named_profiles(history, model))
-    return described.select("cluster", "season", "segment_name", *totals.columns[2:])
+    return reports.lost_revenue_by_segment(seasonal, "season")
 
 
 def write_enriched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

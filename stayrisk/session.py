@@ -8,7 +8,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
@@ -29,9 +29,17 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The JVM interprets methods over 8,000 bytes instead of compiling them. Wide scoring projections reach
-# that size when fused into one stage and then run three to four times slower than unfused.
-METHOD_LIMIT_SETTING, METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit", "8000"
+# Settings that the jobs depend on, which also apply to a session built elsewhere that leaves them unset.
+RUNTIME_DEFAULTS = {
+    # The JVM interprets methods over 8,000 bytes instead of compiling them. Wide scoring projections
+    # reach that size when fused into one stage, and then run three to four times slower than unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember every form id, which must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
@@ -44,9 +52,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Keep a session's generated methods small enough to be compiled, unless its owner chose a limit."""
-    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(METHOD_LIMIT_SETTING, METHOD_LIMIT)
+    """Apply the runtime defaults to a session, leaving alone whatever its owner has set."""
+    for name, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -59,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="stayrisk-")
         if not context.getCheckpointDir():
@@ -78,11 +87,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_order(spark: SparkSession, actions: Sequence[Callable[[], Any]], at_once: int) -> Iterator:
+    """Run Spark actions a few at a time, yielding each result once it and all earlier ones are there."""
+    pool = ThreadPoolExecutor(max_workers=max(1, at_once))
+    try:
+        for future in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            yield future.result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    return list(in_order(spark, actions, len(actions)))
 
 
 def ship_package(spark: SparkSession) -> None:

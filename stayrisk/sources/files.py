@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file named by an encoded URI, as ``DataFrame.inputFiles`` gives them."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def require(spark: SparkSession, path: str) -> str:
     """Return the path, or raise ``FileNotFoundError`` if nothing is there."""
     if not exists(spark, path):

@@ -4,11 +4,13 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
 from stayrisk.models import catalog, trees
 from stayrisk.models.bundle import Bundle, load_bundle, publish_bundle
 from stayrisk.models.spark_ml import fit_spark_ml
+from stayrisk.models.stages import BookingFeatures, CancellationClassifier
 from stayrisk.models.training_set import REAL_ROWS_ONLY, Recipe, SingleLabelError, training_set
 from stayrisk.operators import blocks
 from stayrisk.operators.encoding import fit_encoder
@@ -105,7 +107,7 @@ def test_a_forest_is_the_same_however_its_counts_are_merged(training, monkeypatc
 
 def test_block_sums_are_merged_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
-    with blocks.Blocks.of(spark.range(70_000), 70_000) as cached:
+    with blocks.Blocks.of(spark.range(70_000).selectExpr("id", "hash(id) AS draw"), 70_000) as cached:
         assert cached.sum(lambda block: [len(block), block["id"].sum()]) == [70_000, sum(range(70_000))]
 
 
@@ -155,3 +157,11 @@ def test_calibration_is_monotone_and_unbiased(spark, data_dir):
     held_out = scored[scored.split == "calibration"]
     assert len(held_out) == 300 and scored.probability.is_monotonic_increasing
     assert held_out.probability.mean() == pytest.approx(held_out.label.mean(), abs=0.005)
+
+
+def test_the_chain_works_as_stages_of_a_saved_ml_pipeline(history, forms, tmp_path):
+    stages = [BookingFeatures(), CancellationClassifier(modelName="Naive Bayes", oversample=False)]
+    Pipeline(stages=stages).fit(history.drop("total_nights")).save(str(tmp_path / "fitted"))
+    loaded = PipelineModel.load(str(tmp_path / "fitted"))
+    expected = catalog.fit_model(history, catalog.NAIVE_BAYES, REAL_ROWS_ONLY).transform(forms)
+    assert column(loaded.transform(forms.drop("total_nights")), "score") == column(expected, "score")

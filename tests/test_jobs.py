@@ -79,12 +79,15 @@ def test_a_stopped_run_serves_and_then_carries_on(spark, data_dir, forms):
 
 
 def test_only_an_unfinished_run_on_the_same_input_is_resumed(spark, tmp_path):
-    first = progress.Progress(spark, str(tmp_path), {"content": [1]})
-    first.report("preparing")
-    assert progress.Progress(spark, str(tmp_path), {"content": [1]}).status["run"] == first.status["run"]
-    assert progress.Progress(spark, str(tmp_path), {"content": [2]}).status["run"] != first.status["run"]
-    first.report("done", progress.COMPLETED)
-    assert progress.Progress(spark, str(tmp_path), {"content": [1]}).status["run"] != first.status["run"]
+    def start(fingerprint, state=progress.RUNNING):
+        run = progress.Progress(spark, str(tmp_path))
+        run.report("preparing")
+        run.resume_or_begin({"content": fingerprint})
+        run.report("benchmarking", state)
+        return run.status["run"]
+
+    first, changed, resumed, after_completion = start(1), start(2), start(2, progress.COMPLETED), start(2)
+    assert first != changed == resumed != after_completion
 
 
 def test_quick_training_reuses_its_bundle(spark, data_dir):
