@@ -33,7 +33,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _quick_train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a first bundle from samples, unless there is one."""
-    print(json.dumps(training.quick_train(spark, args.source, args.output, args.models, args.force)._asdict(), indent=2))
+    bootstrap = training.quick_train(spark, args.source, args.output, args.models, args.force)
+    print(json.dumps(bootstrap._asdict(), indent=2))
 
 
 def _train_from_exports(spark: SparkSession, args: argparse.Namespace) -> None:

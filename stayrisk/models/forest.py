@@ -39,7 +39,7 @@ class Forest(MatrixClassifier):
 
         def stacked(name: str) -> np.ndarray:
             is_node = name in ("roots", "left", "right")
-            return np.concatenate([getattr(forest, name) + is_node * offset for forest, offset in zip(forests, offsets)])
+            return np.concatenate([getattr(part, name) + is_node * offset for part, offset in zip(forests, offsets)])
 
         return cls(*(stacked(field.name) for field in fields(cls)))
 

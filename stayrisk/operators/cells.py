@@ -89,7 +89,7 @@ def route(cell: int, block: np.ndarray, division: pa.Table, embed: Embedding, re
     order = np.argsort(child, kind="stable")
     groups = np.split(order, np.flatnonzero(np.diff(child[order])) + 1)
     return _block_table(
-        [(children[child[group[0]]], block[row[group]], np.sqrt(squared[group].max())) for group in groups if len(group)]
+        [(children[child[some[0]]], block[row[some]], np.sqrt(squared[some].max())) for some in groups if len(some)]
     )
 
 

@@ -115,7 +115,8 @@ class Encoder:
         """An expression for one slot, given that of its input."""
         slot = self.slots[place]
         if slot.kind != NUMBER:
-            return lookup(value, {key: code for key, code in slot.codes.items() if code != slot.fallback}, slot.fallback)
+            differing = {category: code for category, code in slot.codes.items() if code != slot.fallback}
+            return lookup(value, differing, slot.fallback)
         if (slot.mean, slot.scale) == (0, 1):
             return f"double({value})"
         return f"(({value} - {literal(slot.mean)}) / {literal(slot.scale)})"
@@ -201,7 +202,8 @@ def build_encoder(preparer: Preparer, summary: Summary) -> Encoder:
     for name, vocabulary in preparer.vocabularies.items():
         for value in vocabulary:
             flags = {other: float(other == value) for other in vocabulary}
-            slots.append(Slot(f"{FLAG}__{name}_{value}", FLAG, name, value, codes=flags, fallback=float(value == UNKNOWN)))
+            unseen = float(value == UNKNOWN)
+            slots.append(Slot(f"{FLAG}__{name}_{value}", FLAG, name, value, codes=flags, fallback=unseen))
     prior = summary.sizes[1] / (summary.size or 1)
     for name, frequent in preparer.frequent.items():
         counts = summary.categories[name]

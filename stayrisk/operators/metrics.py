@@ -80,7 +80,7 @@ def roc_auc(rows: DataFrame, by: Sequence[str] = (), sums: Mapping[str, str] | N
     totals = named({name: f"sum({name})" for name in (*measures, "wins")})
     for whole in (f"floor(ln(part) * {literal(4.0**_BITS / _LOG_SPAN)})", f"shiftright(part, {_BITS})", "0"):
         below = sum_before("negatives", [*by, "whole"], "part")
-        ranges = ranges.withColumn("whole", F.expr(whole)).withColumn("wins", F.expr(f"wins + double(positives) * {below}"))
+        ranges = with_columns(with_columns(ranges, {"whole": whole}), {"wins": f"wins + double(positives) * {below}"})
         ranges = ranges.groupBy(*by, "whole").agg(*totals).withColumnRenamed("whole", "part")
     return ranges.select(*by, *measures, F.expr(f"try_divide(wins, {_PAIRS}) AS roc_auc"))
 
@@ -91,7 +91,9 @@ def quality(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_columns(summed, RATES | {name: ratio(name, "positives + negatives") for name in _LOSSES})
 
 
-def roc_auc_interval(rows: DataFrame, by: Sequence[str], tolerance: float = 0.005, bins_per_unit: int = 64) -> DataFrame:
+def roc_auc_interval(
+    rows: DataFrame, by: Sequence[str], tolerance: float = 0.005, bins_per_unit: int = 64
+) -> DataFrame:
     """The ROC area of each group with both labels, within ``tolerance``, from a fixed-size histogram.
 
     Scores are binned by their log-odds. Only pairs within a bin of unequal scores are undecided, and

@@ -109,7 +109,7 @@ class NeighborIndex:
         group_rows = self.layout.group_rows
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = map(to_block, batches) if reach is None else (b for batch in batches for b in loaded(batch["data"]))
+            blocks = map(to_block, batches) if reach is None else unpacked(batches)
             for block in gathered(blocks, group_rows):
                 yield from route(block).to_batches()
 

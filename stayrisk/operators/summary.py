@@ -100,7 +100,7 @@ def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[ClassSizes, dict[
     values = ["0D", *(as_number(quoted(name), types[name]) for name in columns)]
     groups = melt(rows, values, ["label"]).where("value IS NOT NULL").groupBy("place", "label").agg(*named(measures))
     found = {(row.place, row.label): Moments(row.size, row.mean, row.variance) for row in groups.collect()}
-    every_row, *pairs = (tuple(found.get((place, label), Moments()) for label in (0, 1)) for place in range(len(values)))
+    every_row, *pairs = (tuple(found.get((at, label), Moments()) for label in (0, 1)) for at in range(len(values)))
     return (every_row[0].count, every_row[1].count), dict(zip(columns, pairs))
 
 

@@ -33,7 +33,8 @@ def history_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the ten booking adjustments alone make of each form's score."""
-    return decisions.apply_adjustments(_scored_forms(spark, data_dir)).select("form_id", "adjusted_probability", "reasons")
+    adjusted = decisions.apply_adjustments(_scored_forms(spark, data_dir))
+    return adjusted.select("form_id", "adjusted_probability", "reasons")
 
 
 def risk_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +77,16 @@ def review_bookings(spark: SparkSession, data_dir: str, output: str | None = Non
 def score_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The decision log once the stream of forms has caught up. Reusing ``output`` resumes the stream."""
     output = output or fresh_folder(spark, "live")
-    live.decide_stream(_arriving_forms(spark, data_dir), inputs.saved_logistic(spark, data_dir), output).awaitTermination()
+    model = inputs.saved_logistic(spark, data_dir)
+    live.decide_stream(_arriving_forms(spark, data_dir), model, output).awaitTermination()
     return live.decision_log(output).read(spark)
 
 
 def stream_band_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily totals per hotel and band once the stream has caught up. Reusing ``output`` resumes the stream."""
     output = output or fresh_folder(spark, "live")
-    live.total_bands(_arriving_forms(spark, data_dir), inputs.saved_logistic(spark, data_dir), output).awaitTermination()
+    model = inputs.saved_logistic(spark, data_dir)
+    live.total_bands(_arriving_forms(spark, data_dir), model, output).awaitTermination()
     return live.band_totals(output).read(spark)
 
 

@@ -60,7 +60,8 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = build_encoder(preparer, summary)
 
     def training_rows(name: str) -> str:
-        return lookup(preparer.narrowed(name), {value: pair.sum() for value, pair in summary.categories[name].items()}, 0)
+        sizes = {value: pair.sum() for value, pair in summary.categories[name].items()}
+        return lookup(preparer.narrowed(name), sizes, 0)
 
     columns = {
         "folded string": preparer.narrowed,
@@ -92,6 +93,7 @@ def _per_input(forms: DataFrame, names: Iterable[str], columns: Mapping[str, Cal
     """One row per form and named input. ``columns`` maps a column definition to its expression per input."""
     row_type = f"struct<feature string, {', '.join(columns)}>"
     entries = array(
-        f"CAST(struct({literal(name)}, {', '.join(of(name) for of in columns.values())}) AS {row_type})" for name in names
+        f"CAST(struct({literal(name)}, {', '.join(of(name) for of in columns.values())}) AS {row_type})"
+        for name in names
     )
     return forms.selectExpr("form_id", f"inline(CAST({entries} AS array<{row_type}>))")

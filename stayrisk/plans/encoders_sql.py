@@ -35,7 +35,8 @@ scaling AS (
 ), narrowed AS (
     SELECT seen.*, CASE WHEN kept.category IS NOT NULL OR seen.category = 'Unknown' THEN seen.category
                         WHEN role = 'low' THEN 'Unknown' ELSE 'Other' END AS narrow
-    FROM (FROM filled_texts UNION ALL BY NAME SELECT new_texts.*, role FROM new_texts JOIN roles USING (feature)) AS seen
+    FROM (FROM filled_texts
+          UNION ALL BY NAME SELECT new_texts.*, role FROM new_texts JOIN roles USING (feature)) AS seen
     LEFT JOIN kept USING (feature, role, category)
 ), rates AS (
     SELECT feature, narrow, count(label) AS training_rows, coalesce(avg(label), 0) AS rate,

@@ -46,7 +46,8 @@ FROM ({_CLIPPED_SCORES}) GROUP BY trial_id
 
 
 def _merit(metric: str) -> str:
-    return f"coalesce(({metric} - min({metric}) OVER run) / nullif(max({metric}) OVER run - min({metric}) OVER run, 0), 1)"
+    low, high = f"min({metric}) OVER run", f"max({metric}) OVER run"
+    return f"coalesce(({metric} - {low}) / nullif({high} - {low}, 0), 1)"
 
 
 LEADERBOARD = f"""

@@ -44,7 +44,9 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.top_values(inputs.history(spark, data_dir, TEXT_INPUTS), TEXT_INPUTS)
 
 
-def distinct_values(spark: SparkSession, data_dir: str, fallbacks: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def distinct_values(
+    spark: SparkSession, data_dir: str, fallbacks: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """The sorted option lists of the intake form; ``fallbacks`` serve for fields without values."""
     return profiling.option_lists(inputs.history(spark, data_dir, CHOICE_FIELDS), CHOICE_FIELDS, fallbacks)
 

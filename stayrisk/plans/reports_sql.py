@@ -28,7 +28,8 @@ FROM holdout_scores AS logged JOIN ({FEATURED_BOOKINGS}) AS facts USING (booking
 """
 
 RULE_OUTCOMES = f"""
-SELECT trial_id, band, count(*) AS scored_rows, avg(label) AS cancel_rate, avg(adjusted_probability) AS mean_probability,
+SELECT trial_id, band, count(*) AS scored_rows, avg(label) AS cancel_rate,
+       avg(adjusted_probability) AS mean_probability,
        count(*) FILTER (overturned AND prediction <> label) AS corrected,
        count(*) FILTER (overturned AND prediction = label) AS spoiled
 FROM (SELECT *, (adjusted_probability >= 0.5)::INT <> prediction AS overturned FROM ({decided(_LOGGED_BOOKINGS)}))

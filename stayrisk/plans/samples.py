@@ -15,7 +15,9 @@ from stayrisk.sources.tables import load
 SAMPLE_SIZES = (10_000, 200, 40)
 
 
-def stratified_split(spark: SparkSession, data_dir: str, share: float = sampling.TEST_SHARE, seed: int = SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, share: float = sampling.TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Training and test bookings with the same cancellation ratio."""
     return sampling.stratified_split(_labels(spark, data_dir), share, seed)
 
@@ -33,7 +35,9 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniform samples in the sizes used for quick clustering and explanation backgrounds."""
     bookings = load(spark, data_dir, "bookings").select("booking_id", "hotel", "lead_time")
-    return union_all(sampling.sample_rows(bookings, size).selectExpr(f"{size} AS sample_size", "*") for size in SAMPLE_SIZES)
+    return union_all(
+        sampling.sample_rows(bookings, size).selectExpr(f"{size} AS sample_size", "*") for size in SAMPLE_SIZES
+    )
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,8 @@ def smote_nc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.with_majority_label(load(spark, data_dir, "bookings").selectExpr("booking_id", "is_canceled AS label"))
+    flagged = load(spark, data_dir, "bookings").selectExpr("booking_id", "is_canceled AS label")
+    return sampling.with_majority_label(flagged)
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Summary]:

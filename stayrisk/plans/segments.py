@@ -51,7 +51,8 @@ def kmeans_refresh(spark: SparkSession, data_dir: str, output: str | None = None
         for cluster, center in enumerate(centers)
         for name, coordinate in zip(saved.inputs, center)
     ]
-    return small_table(spark, coordinates, "cluster int, feature string, center double, cluster_size bigint, rounds int")
+    schema = "cluster int, feature string, center double, cluster_size bigint, rounds int"
+    return small_table(spark, coordinates, schema)
 
 
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ FROM ({with_cluster(VALID_FORMS)}) LEFT JOIN ({_NAMED_PROFILES}) USING (cluster)
 
 SEGMENT_CANCELLATIONS = f"""
 SELECT cluster, coalesce(season_category, 'Unknown') AS season, segment_name, count(*) AS bookings,
-       sum(label)::BIGINT AS canceled, avg(label) AS cancel_rate, sum(avg_price_per_room * total_nights) AS room_revenue,
+       sum(label)::BIGINT AS canceled, avg(label) AS cancel_rate,
+       sum(avg_price_per_room * total_nights) AS room_revenue,
        sum(label * avg_price_per_room * total_nights) AS lost_revenue
 FROM ({_ASSIGNED}) JOIN ({_NAMED_PROFILES}) USING (cluster) GROUP BY ALL
 """

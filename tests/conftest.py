@@ -17,7 +17,7 @@ from stayrisk.sources.tables import SCHEMAS
 pytest.register_assert_rewrite("tests.helpers")
 
 # Made up for the tests: text and numbers that break careless quoting, trimming or arithmetic.
-AWKWARD_TEXT = ["", " ", " Direct\t", "O'Neil \\ ${x} {y}", "Unknown", "Other", "unKNOWN", "\U0001f3e8", "～"]
+AWKWARD_TEXT = ["", " ", "\u00a0Direct\t", "O'Neil \\ ${x} {y}", "Unknown", "Other", "unKNOWN", "\U0001f3e8", "\uff5e"]
 AWKWARD_DOUBLES = [float("nan"), float("inf"), float("-inf"), -0.0, 1e7]
 AWKWARD_INTS = [-3, 0, 31, 2_000]
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations
-from math import factorial
+from math import comb
 
 import duckdb
 import numpy as np
@@ -72,10 +72,11 @@ def exact_silhouettes(points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
 def exact_shapley(worth, players: list[int]) -> dict[int, float]:
     """Shapley values by enumerating every coalition; ``worth`` takes a frozenset of players."""
     count = len(players)
-    worths = {frozenset(some): worth(frozenset(some)) for size in range(count + 1) for some in combinations(players, size)}
+    coalitions = (frozenset(some) for size in range(count + 1) for some in combinations(players, size))
+    worths = {coalition: worth(coalition) for coalition in coalitions}
     return {
         player: sum(
-            factorial(len(some)) * factorial(count - len(some) - 1) / factorial(count) * (worths[some | {player}] - value)
+            (worths[some | {player}] - value) / (count * comb(count - 1, len(some)))
             for some, value in worths.items()
             if player not in some
         )

@@ -65,7 +65,8 @@ def test_sampled_contributions_are_close_to_enumerated_ones(spark):
     found = np.array(column(explained.rows.orderBy("id"), "contributions"))
 
     def exact_for(row):
-        return exact_shapley(lambda known: predict(np.where(np.isin(range(7), list(known)), row, past)).mean(), range(7))
+        players = list(range(7))
+        return exact_shapley(lambda known: predict(np.where(np.isin(players, list(known)), row, past)).mean(), players)
 
     exact = np.array([list(exact_for(row).values()) for row in new])
     assert np.abs(found - exact).sum() <= 0.1 * np.abs(exact).sum()
@@ -144,6 +145,7 @@ def test_local_effects_by_rescoring_equal_the_additive_shortcut(spark, data_dir,
 
 
 def test_a_neighbor_model_gets_local_effects(history, forms):
-    explanation = attribution.explain(forms, catalog.fit_model(history, catalog.KNN, REAL_ROWS_ONLY), history, "form_id")
+    model = catalog.fit_model(history, catalog.KNN, REAL_ROWS_ONLY)
+    explanation = attribution.explain(forms, model, history, "form_id")
     assert explanation.method == attribution.LOCAL_EFFECT
     assert explanation.strongest("form_id").where("contribution BETWEEN -1 AND 1").count() == 12 * forms.count()

@@ -57,7 +57,8 @@ def test_flexible_models_learn_a_ring(spark, spec):
 
 
 def test_logistic_regression_agrees_with_spark_ml(spark, tmp_path, training, forms):
-    solver = LogisticRegression(weightCol="weight", regParam=1 / training.summary.size, standardization=False, maxIter=300)
+    penalty = 1 / training.summary.size
+    solver = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=300)
     publish_bundle(spark, Bundle(fit_spark_ml(training, solver)), str(tmp_path))
     expected = column(load_bundle(spark, str(tmp_path)).model.transform(forms), "probability")
     found = column(catalog.LOGISTIC_REGRESSION.fit(training).transform(forms), "probability")
@@ -94,7 +95,8 @@ def test_a_stump_takes_the_best_split_there_is(spark):
 
 
 def test_a_forest_is_the_same_however_its_counts_are_merged(training, monkeypatch):
-    fit = partial(trees.fit_forest, trees=30, settings=trees.TreeSettings(max_depth=3, min_leaf=2, min_split=10, bins=16))
+    shallow = trees.TreeSettings(max_depth=3, min_leaf=2, min_split=10, bins=16)
+    fit = partial(trees.fit_forest, trees=30, settings=shallow)
     direct = fit(training).classifier
     monkeypatch.setattr(trees, "_FETCHED_COUNTS", 0)
     monkeypatch.setattr(trees, "_DRAWS_PER_TASK", 10_000)
@@ -114,7 +116,8 @@ def test_block_sums_are_merged_in_a_tree(spark, monkeypatch):
 def test_neighbor_votes_match_brute_force(spark, data_dir, history, forms):
     encoder = fit_encoder(history, MODEL_INPUTS)
     true = dict(zip(column(forms, "form_id"), distances(slots_of(forms, encoder), slots_of(history, encoder))))
-    places, labels = {key: at for at, key in enumerate(column(history, "booking_id"))}, np.array(column(history, "label"))
+    places = {key: at for at, key in enumerate(column(history, "booking_id"))}
+    labels = np.array(column(history, "label"))
     votes = classifiers.knn_classify(spark, data_dir).collect()
     assert sorted(row.form_id for row in votes) == sorted(true)
     for row in votes:
@@ -124,7 +127,8 @@ def test_neighbor_votes_match_brute_force(spark, data_dir, history, forms):
 
 
 def test_exact_matches_take_the_whole_vote(spark):
-    rows = spark.createDataFrame([(1, 1, 5.0), (2, 0, 5.0), (3, 1, 5.0), (4, 0, 5.1)], "booking_id bigint, label int, x double")
+    records = [(1, 1, 5.0), (2, 0, 5.0), (3, 1, 5.0), (4, 0, 5.1)]
+    rows = spark.createDataFrame(records, "booking_id bigint, label int, x double")
     model = catalog.fit_model(rows, catalog.KNN, Recipe(inputs=["x"], oversample_to=None))
     assert column(model.transform(rows.where("booking_id = 2")), "probability") == [2 / 3]
 
@@ -153,7 +157,7 @@ def test_synthetic_rows_are_fitted_on_but_never_returned(spark, data_dir):
 
 
 def test_calibration_is_monotone_and_unbiased(spark, data_dir):
-    scored = classifiers.fit_calibrated_model(spark, data_dir).toPandas().sort_values(["raw_probability", "probability"])
+    scored = classifiers.fit_calibrated_model(spark, data_dir).orderBy("raw_probability", "probability").toPandas()
     held_out = scored[scored.split == "calibration"]
     assert len(held_out) == 300 and scored.probability.is_monotonic_increasing
     assert held_out.probability.mean() == pytest.approx(held_out.label.mean(), abs=0.005)

@@ -23,7 +23,7 @@ def test_constants_survive_the_trip_through_sql(spark):
 
 def test_long_layout_gets_canonical_names_status_and_month(spark):
     raw = spark.createDataFrame(
-        [(1, 2, " July\t", 9.0, INF), (0, 1, "july", 10.5, 80.0), (2, None, None, None, NAN)],
+        [(1, 2, "\u00a0July\t", 9.0, INF), (0, 1, "july", 10.5, 80.0), (2, None, None, None, NAN)],
         "is_canceled int, ` adults ` int, arrival_date_month string, agent double, adr double",
     )
     rows = cleaning.canonicalize(raw)
@@ -44,7 +44,7 @@ def test_gaps_take_the_mode_or_median(spark):
     assert column(rows, "hotel") == ["b", "a", "a", "a"]
     assert column(rows, "lead_time") == [1.0, 4.0, 2.5, 2.5]
     assert column(rows, "arrival_month_name") == ["February", "May", "March", "March"]
-    assert rows.select("country", "no_of_children", "deposit_type").distinct().collect() == [("Unknown", 0, "No Deposit")]
+    assert set(rows.select("country", "no_of_children", "deposit_type").collect()) == {("Unknown", 0, "No Deposit")}
 
 
 def test_an_empty_table_cleans_to_an_empty_table(spark):
@@ -78,14 +78,15 @@ def test_history_and_deposit_features(spark):
 
 
 def test_classes_include_their_upper_bound(spark):
-    buckets = {-1: None, 0: "Immediate", 7: "Immediate", 8: "Short", 30: "Short", 90: "Medium", 180: "Long", 181: "Very Long"}
+    buckets = {-1: None, 7: "Immediate", 8: "Short", 30: "Short", 90: "Medium", 180: "Long", 181: "Very Long"}
+    buckets[0] = "Immediate"
     rows = features.engineer_features(spark.createDataFrame([(days,) for days in buckets], "lead_time int"))
     assert dict(rows.collect()) == buckets
 
 
 def test_impossible_arrival_dates_count_as_monday(spark):
     real = [(2018, 7, day) for day in range(9, 16)] + [(2024, 2, 29), (1678, 1, 1), (2261, 12, 31)]
-    impossible = [(2018, 2, 29), (2018, 13, 1), (2018, 4, 31), (2018, 7, 0), (1677, 7, 7), (2018, 7, 10.5), (1e18, 1, 1)]
+    impossible = [(2018, 2, 29), (2018, 13, 1), (2018, 4, 31), (2018, 7, 0), (1677, 7, 7), (2018, 7, 3.5), (1e18, 1, 1)]
     dates = [tuple(map(float, date)) for date in real + impossible]
     rows = features.engineer_features(spark.createDataFrame(dates, ["arrival_year", "arrival_month", "arrival_date"]))
     weekdays = [datetime.date(*date).weekday() for date in real] + [0] * len(impossible)

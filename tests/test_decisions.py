@@ -46,7 +46,11 @@ CASES = [
     ({"lead_time": 7.9}, 0.5, (0.42, "Manual Review", "lead_short")),
     ({"lead_time": 180.0, "required_car_parking_space": 1}, 0.98, (0.87, "High Risk", "lead_very_long,parking")),
     ({"market_segment_type": "Groups", "repeated_guest": 1}, 0.5, (0.38, "Low Risk", "repeat_guest")),
-    ({"deposit_type": "Refundable", "avg_price_per_room": 220.0}, 0.5, (0.65, "High Risk", "refundable,refundable_220")),
+    (
+        {"deposit_type": "Refundable", "avg_price_per_room": 220.0},
+        0.5,
+        (0.65, "High Risk", "refundable,refundable_220"),
+    ),
     ({"deposit_type": " ", "avg_price_per_room": 180.0}, 0.5, (0.53, "Manual Review", "no_deposit_180")),
     ({"no_of_week_nights": 6, "days_in_waiting_list": 7}, 0.5, (0.555, "Manual Review", "long_stay,some_wait")),
     ({"booking_changes": 4, "no_of_special_requests": None}, 0.5, (0.61, "High Risk", "no_requests,many_changes")),

@@ -21,7 +21,8 @@ def training_rows(spark):
         "IF(id % 10 = 0, NULL, id * 0.5D) AS price",
         "0.1D AS flat",
         "element_at(array('BB', 'BB', 'Unknown', '', NULL), int(id % 5) + 1) AS meal",
-        "CASE WHEN id < 1000 THEN 'big' WHEN id < 1010 THEN 'ten' WHEN id < 1019 THEN 'nine' ELSE string(id) END AS agent",
+        """CASE WHEN id < 1000 THEN 'big' WHEN id < 1010 THEN 'ten' WHEN id < 1019 THEN 'nine'
+                ELSE string(id) END AS agent""",
     )
 
 

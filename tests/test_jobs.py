@@ -7,7 +7,7 @@ import pytest
 
 from stayrisk import cli
 from stayrisk.jobs import ingest, progress, serving, training
-from stayrisk.models import catalog, tabular
+from stayrisk.models import tabular
 from stayrisk.models.bundle import StaleModelError, load_bundle, publish_bundle
 from stayrisk.operators.cleaning import InvalidStatusError
 from stayrisk.plans import training as queries
@@ -35,7 +35,7 @@ def test_training_publishes_everything(spark, deployment):
     assert bundle.model.calibration and not bundle.raw.calibration
     assert bundle.metadata["feature_columns"] == list(MODEL_INPUTS)
     assert sum(bundle.metadata["holdout"][name] for name in ("tn", "fp", "fn", "tp")) == 400
-    assert (bundle.metadata["calibration"]["fit_rows"], bundle.metadata["calibration"]["calibration_rows"]) == (1_700, 300)
+    assert [bundle.metadata["calibration"][name] for name in ("fit_rows", "calibration_rows")] == [1_700, 300]
     assert outputs.read_table(spark, f"{deployment}/{training.SNAPSHOT}").count() == 2_000
     enriched = bundle.segments.assign(outputs.read_table(spark, f"{deployment}/{training.ENRICHED}"))
     assert enriched.where("guest_cluster = cluster").count() == 2_000

@@ -98,7 +98,7 @@ def test_synthetic_rows_follow_from_their_base_and_neighbors(spark, rough_dir, p
 
 def test_oversampling_adds_nothing_or_refuses_when_it_must(spark):
     rows = spark.range(40).selectExpr("id AS booking_id", "double(id) AS price", "'a' AS meal")
-    even, lopsided = rows.selectExpr("*", "int(booking_id < 19) AS label"), rows.selectExpr("*", "int(booking_id < 5) AS label")
+    even, lopsided = (rows.selectExpr("*", f"int(booking_id < {canceled}) AS label") for canceled in (19, 5))
     assert oversampling.synthesize(even, summarize(even, ["price", "meal"])).isEmpty()
     with pytest.raises(oversampling.TooFewMinorityRowsError):
         oversampling.synthesize(lopsided, summarize(lopsided, ["price", "meal"]))

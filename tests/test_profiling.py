@@ -32,7 +32,8 @@ def test_quantiles_are_exact_for_any_distribution(spark):
 
 
 def test_ten_values_are_low_cardinality_and_eleven_high(spark):
-    rows = spark.range(22).selectExpr("id", "string(id % 10) AS ten", "string(id % 11) AS eleven", "string(NULL) AS none")
+    columns = "string(id % 10) AS ten", "string(id % 11) AS eleven", "string(NULL) AS none"
+    rows = spark.range(22).selectExpr("id", *columns)
     assert set(profiling.feature_roles(rows, rows.columns).collect()) == {
         ("id", "numeric", None),
         ("ten", "low", 10),

@@ -12,14 +12,14 @@ from tests.helpers import column
 
 # Made up for the test, including the broken lines.
 LONG_EXPORT = (
-    '﻿"hotel", is_canceled ,adr,agent,remarks,arrival_date_month\r\n'
+    '\ufeff"hotel", is_canceled ,adr,agent,remarks,arrival_date_month\r\n'
     '"Spa, ""Le Lac""",1, 80.5 ,12.0,"a,b",July \r\n'
     "\r\n"
     "City,2,1d,NULL,,Juli\r\n"
     "City,0\r\n"
     'NA,0.0,1e2," 7","",\r\n'
 )
-SHORT_EXPORT = "booking_status,Booking_ID,arrival_month,lead_time\nCanceled ,R1,13,Infinity\nCanceled ,R1,13,Infinity\n,,,,"
+SHORT_EXPORT = "booking_status,Booking_ID,arrival_month,lead_time\n" + "Canceled ,R1,13,Infinity\n" * 2 + ",,,,"
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):

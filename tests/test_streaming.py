@@ -41,7 +41,8 @@ def deliver_all(spark, data_dir, tmp_path):
 
 def test_every_form_is_decided_or_rejected_exactly_once(spark, data_dir, deliver_all):
     output = deliver_all(forms.decide_stream)
-    assert_same_rows(forms.decision_log(output).read(spark).toArrow(), run_sql(decisions_sql.LABELLED_DECISIONS, data_dir))
+    logged = forms.decision_log(output).read(spark)
+    assert_same_rows(logged.toArrow(), run_sql(decisions_sql.LABELLED_DECISIONS, data_dir))
     invalid = f"SELECT form_id, bad_fields FROM ({preparation_sql.NORMALIZED_FORMS}) WHERE NOT is_valid"
     rejected = forms.rejected_forms(output).read(spark).select("form_id", "bad_fields")
     assert_same_rows(rejected.toArrow(), run_sql(invalid, data_dir))
