@@ -40,6 +40,11 @@ def loaded(column: pa.Array | pa.ChunkedArray) -> Iterator[Any]:
     return (pickle.loads(value.as_buffer()) for value in column)
 
 
+def unpacked(batches: Iterable[pa.RecordBatch], column: str = "data") -> Iterator[Any]:
+    """The values in such a column of a stream of batches."""
+    return (value for batch in batches for value in loaded(batch[column]))
+
+
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """A column of equally long arrays as a matrix, without copying."""
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
@@ -107,17 +112,13 @@ def _add(left: Sums, right: Sums) -> Sums:
     return [a + b for a, b in zip(left, right, strict=True)]
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    return (value for batch in batches for value in loaded(batch["data"]))
-
-
 def _packed(values: Iterable[Any]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch({"data": [dump(value)]}) for value in values)
 
 
 def _sum_per_task(table: DataFrame, function: Callable[[Any], Sums]) -> DataFrame:
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = map(function, _unpacked(batches))
+        parts = map(function, unpacked(batches))
         first = next(parts, None)
         return _packed([] if first is None else [reduce(_add, parts, first)])
 
@@ -175,7 +176,7 @@ class Blocks:
 
     def each_task(self, function: Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that a function makes of each task's stream of blocks."""
-        return self.table.coalesce(self.tasks).mapInArrow(lambda batches: function(_unpacked(batches)), schema)
+        return self.table.coalesce(self.tasks).mapInArrow(lambda batches: function(unpacked(batches)), schema)
 
     def sum(self, function: Callable[[np.ndarray], Sums]) -> Sums:
         """Add up the fixed-size arrays that a function gives for each block."""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stayrisk.functions.sql import named, with_columns
 from stayrisk.functions.values import random_share
 from stayrisk.operators import cells
-from stayrisk.operators.blocks import dump, gathered, loaded, to_block, to_column
+from stayrisk.operators.blocks import BLOCK_ROWS, dump, gathered, loaded, to_block, to_column, unpacked
 from stayrisk.operators.frames import broadcast_if_small, top_per_group, union_all
 from stayrisk.schema import SEED
 from stayrisk.session import materialize, ship_package
@@ -191,5 +191,5 @@ def _sample_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _match_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for matches in gathered((block for batch in batches for block in loaded(batch["matches"])), 10_000):
+    for matches in gathered(unpacked(batches, "matches"), BLOCK_ROWS):
         yield pa.record_batch({name: to_column(matches[name]) for name in matches.dtype.names})
