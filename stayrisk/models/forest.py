@@ -10,7 +10,7 @@ from typing import Self
 import numpy as np
 
 from stayrisk.models.base import MatrixClassifier
-from stayrisk.operators.blocks import pieces
+from stayrisk.operators.blocks import at, pieces
 
 _TREES_AT_ONCE = 16
 
@@ -80,10 +80,10 @@ class Forest(MatrixClassifier):
         for part in pieces(len(self.roots), _TREES_AT_ONCE):
             nodes = np.repeat(self.roots[part, None], len(slots), axis=1)
             for _ in range(self.depth):
-                goes_right = cells.take(self.slot.take(nodes) + row_starts) > self.threshold.take(nodes)
-                nodes = self._children.take(2 * nodes + goes_right)
+                goes_right = at(cells, at(self.slot, nodes) + row_starts) > at(self.threshold, nodes)
+                nodes = at(self._children, 2 * nodes + goes_right)
             for leaves in nodes:
-                total += self.cancel_share.take(leaves)
+                total += at(self.cancel_share, leaves)
         return total / len(self.roots)
 
     def contributions(self, slots: np.ndarray) -> np.ndarray:
@@ -99,8 +99,8 @@ class Forest(MatrixClassifier):
             for leaf, path, strays in self._leaves(root, columns, {}, none_yet):
                 value, shares = self.cancel_share[leaf], np.array(list(path.values()))
                 if 2 ** len(path) < len(slots):
-                    patterns = strays.astype(np.intp)
-                    credits = (table[patterns] for table in _leaf_credits(value, np.arange(2 ** len(path)), shares))
+                    every_pattern, patterns = np.arange(2 ** len(path), dtype=strays.dtype), strays.astype(np.intp)
+                    credits = (at(table, patterns) for table in _leaf_credits(value, every_pattern, shares))
                 else:
                     credits = _leaf_credits(value, strays, shares)
                 for slot, credit in zip(path, credits):
@@ -130,7 +130,7 @@ class Forest(MatrixClassifier):
 def _quadrature(degree: int) -> tuple[np.ndarray, np.ndarray]:
     """Points and weights that integrate polynomials of this degree over [0, 1] exactly."""
     points, weights = np.polynomial.legendre.leggauss(degree // 2 + 1)
-    return (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
+    return (points[:, None] + 1) / 2, weights[:, None] / 2
 
 
 def _leaf_credits(value: float, strays: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -140,7 +140,9 @@ def _leaf_credits(value: float, strays: np.ndarray, shares: np.ndarray) -> np.nd
     in t. A slot's Shapley value is the integral over t of its part of the derivative (Owen 1972).
     """
     chance, weights = _quadrature(len(shares) - 1)
-    agrees = strays >> np.arange(len(shares), dtype=strays.dtype)[:, None] & 1 == 0
-    surplus = agrees - shares[:, None]
-    factors = shares[:, None] + chance * surplus
-    return surplus * (value * weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+    if_strayed = shares * (1 - chance)
+    if_agreed = if_strayed + chance
+    strayed = (strays & (1 << np.arange(len(shares), dtype=strays.dtype)[:, None])) != 0
+    reached = np.exp(np.log(if_strayed / if_agreed) @ strayed.astype(float))
+    reached *= value * weights * if_agreed.prod(axis=1, keepdims=True)
+    return np.where(strayed, (1 / (chance - 1)).T @ reached, ((1 - shares) / if_agreed).T @ reached)

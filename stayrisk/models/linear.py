@@ -109,6 +109,7 @@ def _fit(
     max_iterations: int,
 ) -> np.ndarray:
     """Coefficients, then the unpenalized intercept, for the balanced loss plus a quadratic penalty."""
+    training.require_both_labels()
     balance = np.array(class_weights(training.summary.sizes))
     penalty = np.pad(penalty, (0, 1))
 

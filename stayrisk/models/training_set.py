@@ -53,13 +53,18 @@ class TrainingSet:
     encoder: Encoder
     seed: int
 
+    def require_both_labels(self) -> None:
+        """Stop a classifier that has no finite solution for a single label."""
+        if not all(self.summary.sizes):
+            raise SingleLabelError("This model needs both canceled and kept bookings to learn from.")
+
 
 @contextmanager
 def training_set(labelled: DataFrame, recipe: Recipe = BALANCED) -> Iterator[TrainingSet]:
     """Fill and fold, oversample, then learn the encoding, all from the given rows alone."""
     preparer, summary = fit_preparer(labelled, recipe.inputs)
-    if not all(summary.sizes):
-        raise SingleLabelError(f"Training needs both labels; kept and canceled rows are {summary.sizes}.")
+    if not summary.size:
+        raise ValueError("Training needs at least one labelled row.")
 
     rows = labelled.selectExpr(f"bigint({quoted(recipe.key)}) AS id", "label", *map(quoted, recipe.inputs))
     if recipe.oversample_to and oversampling.rows_needed(summary.sizes, recipe.oversample_to):

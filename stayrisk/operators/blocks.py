@@ -76,6 +76,11 @@ def to_block(batch: pa.RecordBatch) -> np.ndarray:
     return make_block(**fields)
 
 
+def at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places known to be in range; skipping the check doubles the speed."""
+    return values.take(places, mode="wrap")
+
+
 def pieces(size: int, most: int) -> Iterator[slice]:
     """Slices of nearly equal length, none longer than ``most``, that cover ``size`` items."""
     count = math.ceil(size / max(1, most))

@@ -105,7 +105,6 @@ def spread_for_reuse(rows: DataFrame, key: str) -> DataFrame:
 
 def _small_input(rows: DataFrame) -> int:
     """The bytes behind rows whose files give fewer splits than there are cores; 0 for any other rows."""
-    spark, sources = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    size = sum(files.size(spark, uri) for uri in sources) if len(sources) < cores else 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = sum(files.source_sizes(rows, most=cores - 1))
     return size if size < cores * _SMALLEST_SPLIT else 0

@@ -39,6 +39,8 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 
 _SEEDING_ROWS = 4_096
+# Clusterings that are measured together lend each other their anchors, so each needs fewer.
+_SHARED_ANCHORS = 200
 
 
 class Refinement(NamedTuple):
@@ -86,7 +88,7 @@ def compare_cluster_counts(
     scaling, size = _standardize(rows, inputs)
     with scaled_blocks(rows, scaling, size, seed, key) as blocks:
         clusterings = _fit_centers(blocks, counts, seed)
-        measured = measure_separation(blocks, clusterings)
+        measured = measure_separation(blocks, clusterings, _SHARED_ANCHORS)
     return [Candidate(replace(scaling, centers=centers), result) for centers, result in zip(clusterings, measured)]
 
 
@@ -97,13 +99,17 @@ def best_candidate(candidates: Sequence[Candidate]) -> Candidate:
 
 def refresh_centers(rows: DataFrame, model: SegmentModel, key: str = "booking_id") -> Refinement:
     """Move a model's centers to fit new rows, keeping its scaling and its cluster numbers."""
-    with scaled_blocks(rows, model, rows.count(), SEED, key) as blocks:
+    if not (size := rows.count()):
+        return Refinement(model.centers, np.zeros(len(model.centers), np.int64), 1)
+    with scaled_blocks(rows, model, size, SEED, key) as blocks:
         return _refine(blocks, [model.centers])[0]
 
 
 def separation_of(rows: DataFrame, model: SegmentModel, seed: int = SEED, key: str = "booking_id") -> Separation:
     """How well a given model separates the rows."""
-    with scaled_blocks(rows, model, rows.count(), seed, key) as blocks:
+    if not (size := rows.count()):
+        return Separation(np.zeros(len(model.centers), np.int64), np.zeros(len(model.centers)), 0.0)
+    with scaled_blocks(rows, model, size, seed, key) as blocks:
         return measure_separation(blocks, [model.centers])[0]
 
 

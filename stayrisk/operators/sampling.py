@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.sql import literal, pick, quoted, total, with_columns
-from stayrisk.functions.values import random_long
+from stayrisk.functions.values import random_long, random_share
 from stayrisk.schema import SEED
 
 TEST_SHARE = 0.2
@@ -93,8 +93,15 @@ def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED, key:
 
 
 def sample_rows(rows: DataFrame, size: int, seed: int = SEED, key: str = "booking_id") -> DataFrame:
-    """A uniform sample of a modest ``size`` without replacement; each task keeps only its best draws."""
-    return rows.orderBy(F.expr(random_long(quoted(key), f"sample of {size}", seed))).limit(size)
+    """A uniform sample of exactly ``size`` rows without replacement, or all rows if there are fewer.
+
+    It takes the lowest draws. A filter first drops those too high to matter, so that the final merge
+    gets little more than ``size`` rows from all tasks together. Its margin of ten standard deviations
+    falls short with a chance below 1e-20.
+    """
+    draw = random_share(quoted(key), f"sample of {size}", seed)
+    highest_needed = (size + 10 * math.sqrt(size) + 100) / max(1, rows.count())
+    return rows.where(f"{draw} < {literal(highest_needed)}").orderBy(F.expr(draw), key).limit(size)
 
 
 def _part_number(rows: DataFrame, draw: str, cuts: Callable[[ClassSizes], list[list[int]]]) -> str:

@@ -29,17 +29,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that the jobs depend on, which also apply to a session built elsewhere that leaves them unset.
-RUNTIME_DEFAULTS = {
-    # The JVM interprets methods over 8,000 bytes instead of compiling them. Wide scoring projections
-    # reach that size when fused into one stage, and then run three to four times slower than unfused.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams remember every form id, which must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# The JVM interprets methods over 8,000 bytes instead of compiling them. Wide scoring projections reach
+# that size when fused into one stage, and then run three to four times slower than unfused.
+METHOD_LIMIT = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
@@ -51,11 +43,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session's owner has left unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def tuned(spark: SparkSession) -> SparkSession:
-    """Apply the runtime defaults to a session, leaving alone whatever its owner has set."""
-    for name, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """The session, with its generated methods kept small enough to be compiled."""
+    set_defaults(spark, METHOD_LIMIT)
     return spark
 
 

@@ -7,7 +7,7 @@ import re
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -33,10 +33,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named by an encoded URI, as ``DataFrame.inputFiles`` gives them."""
-    system, location = _locate(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def source_sizes(rows: DataFrame, most: int) -> list[int]:
+    """The lengths of the files that a DataFrame reads; empty if there are more than ``most``."""
+    uris = rows._jdf.inputFiles()
+    located = (_locate(rows.sparkSession, unquote(uri)) for uri in (uris if len(uris) <= most else ()))
+    return [system.getFileStatus(location).getLen() for system, location in located]
 
 
 def require(spark: SparkSession, path: str) -> str:

@@ -8,6 +8,9 @@ from stayrisk.schema import FORM_FIELDS
 from stayrisk.session import tuned
 from stayrisk.sources import files
 
+# A backlog is worked off in micro-batches of at most this many files.
+FILES_PER_BATCH = 5_000
+
 SCHEMAS = {
     "bookings": """
         booking_id bigint, hotel string, is_canceled int, lead_time int, arrival_date_year int,
@@ -57,12 +60,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tuned(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_forms(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_forms(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Front-desk forms as a stream, from a folder that Parquet files land in or from one file."""
     if files.is_file(spark, files.require(spark, path)):
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = tuned(spark).readStream.schema(SCHEMAS["intake_forms"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = tuned(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(SCHEMAS["intake_forms"]).parquet(path)

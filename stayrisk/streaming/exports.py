@@ -10,6 +10,7 @@ from stayrisk.functions.values import trimmed
 from stayrisk.schema import CANCELED
 from stayrisk.session import in_parallel
 from stayrisk.sources import exports
+from stayrisk.sources.tables import FILES_PER_BATCH
 from stayrisk.streaming.sinks import AppendedTable, start
 
 
@@ -24,7 +25,7 @@ def rejected_lines(output: str) -> AppendedTable:
 
 
 def ingest_stream(
-    spark: SparkSession, landing: str, output: str, every: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, output: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Ingest each file that lands, in either layout, exactly once. Files must appear whole."""
 
@@ -36,7 +37,7 @@ def ingest_stream(
             lambda: rejected_lines(output).write(parsed.malformed, batch_id),
         )
 
-    text = exports.text_of(spark, landing, files_per_batch, stream=True)
+    text = exports.text_of(spark, landing, files_per_batch)
     return start(text, handle, f"{output}/checkpoints/ingested_bookings", every)
 
 

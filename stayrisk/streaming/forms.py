@@ -1,7 +1,7 @@
 """Deciding front-desk forms as they arrive.
 
 A form may be delivered again at any later time, so no watermark could tell when to forget it. The jobs
-that must count a form once remember every id, and nothing else, in Spark's state store.
+that must count a form once remember every id, and nothing else, in a state store that can outgrow the heap.
 """
 
 from __future__ import annotations
@@ -18,10 +18,17 @@ from stayrisk.models.base import Model
 from stayrisk.operators import intake
 from stayrisk.operators.decisions import ROOM_REVENUE, with_labels
 from stayrisk.operators.reports import REVENUE_AT_RISK
-from stayrisk.session import in_parallel
+from stayrisk.session import in_parallel, set_defaults
 from stayrisk.sources.tables import SCHEMAS
 from stayrisk.streaming.sinks import AppendedTable, KeyedTable, start
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _DECISION_COLUMNS = {
     "form_id": "bigint",
     "model_probability": "double",
@@ -126,4 +133,10 @@ def _start_once_each(
         finally:
             forms.unpersist()
 
-    return start(intake.once_each(deliveries), handle_cached, checkpoint, every)
+    # A stream copies the session's settings as it starts, so these need not outlast the call.
+    borrowed = set_defaults(deliveries.sparkSession, _STATE_ON_DISK)
+    try:
+        return start(intake.once_each(deliveries), handle_cached, checkpoint, every)
+    finally:
+        for name in borrowed:
+            deliveries.sparkSession.conf.unset(name)

@@ -144,9 +144,12 @@ def test_every_model_copes_with_a_handful_of_rows(spark):
             assert spec.fit(prepared).transform(rows).where("probability BETWEEN 0 AND 1").count() == 16
 
 
-def test_training_needs_both_labels(history):
-    with pytest.raises(SingleLabelError):
-        catalog.fit_model(history.where("label = 0"), catalog.NAIVE_BAYES)
+def test_a_single_label_stops_only_the_models_that_cannot_fit_it(history):
+    with training_set(history.where("label = 1"), REAL_ROWS_ONLY) as prepared:
+        for spec in (catalog.NAIVE_BAYES, catalog.LOGISTIC_REGRESSION, catalog.SVM):
+            with pytest.raises(SingleLabelError):
+                spec.fit(prepared)
+        assert set(column(catalog.DECISION_TREE.fit(prepared).transform(history), "probability")) == {1}
 
 
 def test_synthetic_rows_are_fitted_on_but_never_returned(spark, data_dir):
