@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from stayrisk.functions.sql import literals
+
 
 class Rule(NamedTuple):
     """A reason code, the condition under which it applies, and its amount."""
@@ -41,8 +43,11 @@ HIGH_RISK_FROM, LOW_RISK_UP_TO = 0.60, 0.40
 # No adjusted probability leaves this range.
 LOWEST, HIGHEST = 0.01, 0.99
 
-_VOLATILE = "{segment} IN ('Groups', 'Online TA')"
-_STABLE = "{segment} IN ('Direct', 'Corporate', 'Complementary')"
+VOLATILE_MARKETS = ("Groups", "Online TA")
+STABLE_MARKETS = ("Direct", "Corporate", "Complementary")
+
+_VOLATILE = f"{{segment}} IN ({literals(VOLATILE_MARKETS)})"
+_STABLE = f"{{segment}} IN ({literals(STABLE_MARKETS)})"
 
 # Guest history: floors under the final probability. In each group the first match applies.
 HISTORY_FLOORS = (

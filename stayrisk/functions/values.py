@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from stayrisk.functions.sql import literal
+from collections.abc import Sequence
+
+from stayrisk.functions.sql import literal, literals
+from stayrisk.schema import DEPOSIT_POLICIES, NO_DEPOSIT
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -16,9 +19,15 @@ def trimmed(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def trimmed_or(text: str, default: str) -> str:
-    """Trimmed text, or ``default`` where it is null or blank."""
-    return f"coalesce(nullif({trimmed(text)}, ''), {literal(default)})"
+def trimmed_or(text: str, default: str, usual: Sequence[str] = ()) -> str:
+    """Trimmed text, or ``default`` where it is null or blank. The ``usual`` values skip the slow trim."""
+    tidied = f"coalesce(nullif({trimmed(text)}, ''), {literal(default)})"
+    return f"IF({text} IN ({literals(usual)}), {text}, {tidied})" if usual else tidied
+
+
+def deposit_policy(text: str) -> str:
+    """A deposit type trimmed, and No Deposit where it is null or blank."""
+    return trimmed_or(text, NO_DEPOSIT, usual=DEPOSIT_POLICIES)
 
 
 def non_empty(text: str) -> str:

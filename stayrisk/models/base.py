@@ -126,9 +126,11 @@ class Model:
 
         Inputs that the rows lack count as Unknown or 0. Each row is scored on its own.
         """
+        return self.with_probabilities(self.classifier.with_score(rows, self.encoder))
+
+    def with_probabilities(self, scored: DataFrame) -> DataFrame:
+        """The part of ``transform`` that follows from the ``score``."""
         raw = self.classifier.link.of("score") if self.classifier.link else "score"
         final = self.calibration.of("score") if self.calibration else raw
-        return with_columns(
-            self.classifier.with_score(rows, self.encoder),
-            {"raw_probability": raw, "probability": final, "prediction": predicted_class(final)},
-        )
+        outputs = {"raw_probability": raw, "probability": final, "prediction": predicted_class(final)}
+        return with_columns(scored, outputs)

@@ -9,18 +9,10 @@ from pyspark.sql import functions as F
 
 from stayrisk.functions.dates import month_name, month_number
 from stayrisk.functions.sql import array, literal, lookup, named, pick, quoted, with_columns
-from stayrisk.functions.values import WHITE_SPACE, as_number, non_empty, ratio, trimmed, trimmed_or
+from stayrisk.functions.values import WHITE_SPACE, as_number, deposit_policy, non_empty, ratio, trimmed
 from stayrisk.operators.profiling import split_by_type, top_values
 from stayrisk.operators.quantiles import exact_medians
-from stayrisk.schema import (
-    BOOKING_COLUMNS,
-    CANCELED,
-    CANONICAL_NAMES,
-    NO_DEPOSIT,
-    NOT_CANCELED,
-    TEXT_COLUMNS,
-    UNKNOWN,
-)
+from stayrisk.schema import BOOKING_COLUMNS, CANCELED, CANONICAL_NAMES, NOT_CANCELED, TEXT_COLUMNS, UNKNOWN
 from stayrisk.session import in_parallel
 
 Fills = Mapping[str, str | float]
@@ -130,7 +122,7 @@ def clean(canonical: DataFrame) -> DataFrame:
     if "arrival_month" in canonical.columns:
         changes["arrival_month"] = "try_cast(arrival_month AS INT)"
         changes["arrival_month_name"] = month_name(changes["arrival_month"])
-    return with_columns(rows, {**changes, "deposit_type": trimmed_or(deposit, NO_DEPOSIT)})
+    return with_columns(rows, {**changes, "deposit_type": deposit_policy(deposit)})
 
 
 def missing_value_report(canonical: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from stayrisk.functions import rules
 from stayrisk.functions.rules import Rule
 from stayrisk.functions.sql import first_match, literal, lookup, with_columns
-from stayrisk.functions.values import as_number, clamped, ratio, trimmed_or, truncated
-from stayrisk.schema import NO_DEPOSIT
+from stayrisk.functions.values import as_number, clamped, deposit_policy, ratio, trimmed_or, truncated
 
 ROOM_REVENUE = "(avg_price_per_room * total_nights)"
 
@@ -28,8 +27,8 @@ def _facts(rows: DataFrame, probability: str) -> dict[str, str]:
     def number(column: str) -> str:
         return f"coalesce({as_number(column, types[column])}, 0D)" if column in types else "0D"
 
-    def text(column: str, default: str) -> str:
-        return trimmed_or(column, default) if column in types else literal(default)
+    def text(column: str) -> str:
+        return column if column in types else "''"
 
     facts = {name: truncated(number(column)) for name, column in rules.FACTS.items()}
     if rules.FACTS["nights"] not in types:
@@ -37,8 +36,8 @@ def _facts(rows: DataFrame, probability: str) -> dict[str, str]:
     past = f"{facts['cancels']} + {facts['stays']}"
     return facts | {
         "price": number(rules.FACTS["price"]),
-        "segment": text(rules.FACTS["segment"], ""),
-        "deposit": text(rules.FACTS["deposit"], NO_DEPOSIT),
+        "segment": trimmed_or(text(rules.FACTS["segment"]), "", rules.VOLATILE_MARKETS + rules.STABLE_MARKETS),
+        "deposit": deposit_policy(text(rules.FACTS["deposit"])),
         "past": past,
         "cancel_ratio": ratio(facts["cancels"], past),
         "start": f"nanvl({probability}, NULL)",

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from stayrisk.functions.dates import FRIDAY, SATURDAY, season, weekday
 from stayrisk.functions.sql import first_match, literal, quoted, with_columns
-from stayrisk.functions.values import trimmed_or
-from stayrisk.schema import NO_DEPOSIT, TEXT_COLUMNS, UNKNOWN
+from stayrisk.functions.values import deposit_policy
+from stayrisk.schema import TEXT_COLUMNS, UNKNOWN
 
 # Classes from the longest down, each with the number of nights or days that it must exceed.
 STAY_CLASSES = {"Long": 8, "Medium": 4, "Short": 1, "Very Short": -1}
@@ -84,7 +84,7 @@ def derive(rows: DataFrame, wanted: Collection[str] = FEATURES) -> DataFrame:
 def engineer_features(rows: DataFrame) -> DataFrame:
     """Add every feature whose inputs exist to rows with canonical names, cleaned or not."""
     if "deposit_type" in rows.columns:
-        rows = with_columns(rows, {"deposit_type": trimmed_or("deposit_type", NO_DEPOSIT)})
+        rows = with_columns(rows, {"deposit_type": deposit_policy("deposit_type")})
     return derive(rows)
 
 

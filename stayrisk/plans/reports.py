@@ -12,6 +12,7 @@ from stayrisk.models.catalog import LOGISTIC_REGRESSION, fit_model
 from stayrisk.models.training_set import REAL_ROWS_ONLY
 from stayrisk.operators import intake, reports, scenarios
 from stayrisk.operators.decisions import decide
+from stayrisk.operators.frames import spread
 from stayrisk.operators.history import SNAPSHOT_COLUMNS, prepare_history
 from stayrisk.operators.metrics import STATED_PROBABILITY
 from stayrisk.operators.sampling import stratified_split
@@ -36,7 +37,7 @@ def revenue_at_risk_trained(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deposit_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each market segment's risk and expected revenue would change under a single deposit policy."""
-    history = with_columns(inputs.history(spark, data_dir), {"market": trimmed(_MARKET)})
+    history = with_columns(spread(inputs.history(spark, data_dir), "booking_id"), {"market": trimmed(_MARKET)})
     impact = scenarios.deposit_policy_impact(history, inputs.saved_logistic(spark, data_dir), ["market"])
     return impact.withColumnRenamed("market", _MARKET)
 
@@ -53,7 +54,7 @@ def agent_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = inputs.saved_segments(spark, data_dir)
     bookings = load(spark, data_dir, "bookings").selectExpr("*", "agent AS agency")
     history = prepare_history(bookings, ("agency", "total_guests", *SNAPSHOT_COLUMNS)).where("agency IS NOT NULL")
-    decided = decide_with(segments.assign(history), inputs.saved_logistic(spark, data_dir))
+    decided = decide_with(segments.assign(spread(history, "booking_id")), inputs.saved_logistic(spark, data_dir))
     return reports.risk_profile(decided, "agency", len(segments.centers)).withColumnRenamed("agency", "agent")
 
 

@@ -1,6 +1,7 @@
 """Each classifier learns, is what it claims to be, and survives saving."""
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -56,12 +57,26 @@ def test_flexible_models_learn_a_ring(spark, spec):
     assert model.transform(rows.where("booking_id < 500")).where("label = prediction").count() >= 470
 
 
-def test_logistic_regression_agrees_with_spark_ml(spark, tmp_path, training, forms):
-    penalty = 1 / training.summary.size
-    solver = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=300)
-    publish_bundle(spark, Bundle(fit_spark_ml(training, solver)), str(tmp_path))
-    expected = column(load_bundle(spark, str(tmp_path)).model.transform(forms), "probability")
-    found = column(catalog.LOGISTIC_REGRESSION.fit(training).transform(forms), "probability")
+@pytest.mark.parametrize(
+    ("query", "least_auc"),
+    [
+        (classifiers.decision_tree, 0.74),
+        (classifiers.random_forest, 0.79),
+        (classifiers.mlp_classify, 0.77),
+        (classifiers.kernel_svm, 0.77),
+    ],
+)
+def test_held_out_quality_on_twenty_thousand_bookings(spark, data_dir, query, least_auc):
+    test = query(spark, str(Path(data_dir).with_name("sf0.01"))).where("split = 'test'").toPandas()
+    assert len(test) == 4_000 and pairwise_auc(test.label, test.probability) >= least_auc
+
+
+def test_logistic_regression_agrees_with_spark_ml(spark, data_dir, tmp_path, history, forms):
+    solver = LogisticRegression(weightCol="weight", regParam=1 / history.count(), standardization=False, maxIter=300)
+    spec = catalog.ModelSpec("Spark ML", "Low", partial(fit_spark_ml, estimator=solver))
+    publish_bundle(spark, Bundle(catalog.fit_model(history, spec, REAL_ROWS_ONLY)), str(tmp_path))
+    expected = column(load_bundle(spark, str(tmp_path)).model.transform(forms).orderBy("form_id"), "probability")
+    found = column(classifiers.logistic_regression(spark, data_dir).orderBy("form_id"), "probability")
     assert np.abs(np.subtract(found, expected)).mean() < 1e-3
 
 

@@ -82,6 +82,15 @@ def test_confidence_tiers_include_their_bounds(spark):
     assert dict(decisions.with_labels(rows).select("adjusted_probability", "confidence").collect()) == tiers
 
 
+def test_a_scenario_equal_to_the_booking_reproduces_its_decision(spark, data_dir, forms):
+    whole_priced = forms.where("avg_price_per_room = rint(avg_price_per_room) AND avg_price_per_room >= 20")
+    bookings = whole_priced.where("deposit_type IN ('Refundable', 'Non Refund')")
+    model = inputs.saved_forest(spark, data_dir)
+    shown = ["form_id", "deposit_type", "avg_price_per_room", "adjusted_probability", "reasons"]
+    own = set(decide_with(bookings, model).select(shown).collect())
+    assert own and own < set(scenarios.price_scenarios(bookings, model).select(shown).collect())
+
+
 def plan_of(rows, capsys):
     rows.explain("formatted")
     return capsys.readouterr().out

@@ -90,10 +90,21 @@ def test_only_an_unfinished_run_on_the_same_input_is_resumed(spark, tmp_path):
     assert first != changed == resumed != after_completion
 
 
-def test_quick_training_reuses_its_bundle(spark, data_dir):
-    first, second = queries.quick_train(spark, data_dir).collect()
+def test_the_champion_of_all_models_is_explained_by_a_method_that_suits_it(spark, data_dir, forms, tmp_path):
+    explained = queries.explain_champion(spark, data_dir, str(tmp_path))
+    board = progress.read_leaderboard(spark, str(tmp_path)).collect()
+    assert [row.rank for row in board] == list(range(1, 8)) and board[0].roc_auc > 0.75
+    methods = {"Decision Tree": "tree_shap", "Random Forest": "tree_shap", "KNN": "local_effect"}
+    method = methods.get(board[0].model_name, "kernel_shap")
+    assert explained.dropna().groupBy("method").count().collect() == [(method, 12 * forms.count())]
+
+
+def test_quick_training_reuses_its_bundle_and_serves_the_desk(spark, data_dir, forms, tmp_path):
+    first, second = queries.quick_train(spark, data_dir, str(tmp_path)).collect()
     assert first[:8] == (1, False, 1_500, 1_200, 300, 2_000, 2_000, False)
     assert second == (2, True, *first[2:])
+    assert queries.bootstrap_and_review(spark, data_dir, str(tmp_path)).dropna().count() == forms.count()
+    assert len(outputs.versions(spark, f"{tmp_path}/{training.BUNDLE}")) == 1
 
 
 def test_quick_training_can_be_forced(spark, data_dir, deployment, tmp_path):
