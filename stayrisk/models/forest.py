@@ -10,7 +10,7 @@ from typing import Self
 import numpy as np
 
 from stayrisk.models.base import MatrixClassifier
-from stayrisk.operators.blocks import at, pieces
+from stayrisk.operators.arrays import at, pieces
 
 _TREES_AT_ONCE = 16
 

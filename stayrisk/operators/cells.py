@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from stayrisk.operators.blocks import BLOCK_ROWS, dump, loaded, make_block, pieces, to_column, to_matrix
+from stayrisk.operators.arrays import BLOCK_ROWS, dump, loaded, make_block, pieces, to_column, to_matrix
 from stayrisk.operators.geometry import PAIRS_AT_ONCE, nearest_center, settled_centers, squared_distances, squared_norms
 
 Embedding = Callable[[np.ndarray], np.ndarray]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from stayrisk.operators.blocks import pieces
+from stayrisk.operators.arrays import pieces
 
 # Distance matrices are worked through in pieces that fit a processor's cache.
 PAIRS_AT_ONCE = 1 << 18

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stayrisk.functions.sql import named, with_columns
 from stayrisk.functions.values import random_share
 from stayrisk.operators import cells
-from stayrisk.operators.blocks import BLOCK_ROWS, dump, gathered, loaded, to_block, to_column, unpacked
+from stayrisk.operators.arrays import BLOCK_ROWS, dump, gathered, loaded, to_block, to_column, unpacked
 from stayrisk.operators.frames import broadcast_if_small, top_per_group, union_all
 from stayrisk.schema import SEED
 from stayrisk.session import materialize, ship_package
