@@ -62,45 +62,21 @@ def train_and_publish(
     """
     specs = {spec.name: spec for spec in catalog.resolve(models)}
     files.require(spark, source)
-    progress = Progress(spark, output)
-    progress.report("preparing")
-    history = _labelled_history(spark, source, output, strict=True)
-    snapshot = outputs.publish_table(spread(history.select(*SNAPSHOT_COLUMNS), "booking_id"), f"{output}/{SNAPSHOT}")
-    split_rows, content = in_parallel(
-        spark,
-        lambda: stratified_split(snapshot, seed=recipe.seed),
-        snapshot.selectExpr("count(*)", f"bit_xor(xxhash64({', '.join(SNAPSHOT_COLUMNS)}))").first,
-    )
-    settings = {"models": list(specs), "cross_validate": cross_validate, "recipe": repr(recipe)}
-    progress.resume_or_begin({"content": list(content), **settings})
-
-    due = [spec for spec in list(specs.values())[:stop_after] if spec.name not in progress.trials]
-    if due:
-        _benchmark(split_rows, due, cross_validate, recipe, parallelism, progress)
-    if len(progress.trials) < len(specs):
-        return read_leaderboard(spark, output)
-
-    champion = progress.status["best_model_name"]
-    progress.report("calibrating and segmenting")
-    fit, segments = in_parallel(
-        spark,
-        lambda: catalog.fit_calibrated(snapshot, specs[champion], recipe),
-        lambda: _segment_and_enrich(snapshot, history, output),
-    )
-
-    progress.report("publishing")
-    metadata = _metadata(source, recipe, progress.trials[champion]["result"]) | {
-        "calibrated": True,
-        "calibration": {
-            "fit_rows": fit.fit_rows,
-            "calibration_rows": fit.calibration_rows,
-            **fit.calibrated.calibration._asdict(),
-        },
-        "cv_summary": {name: trial["cv"] for name, trial in progress.trials.items() if trial["cv"]},
-        "segmentation_features": list(segments.inputs),
-    }
-    publish_bundle(spark, Bundle(fit.calibrated, fit.raw, segments, metadata), f"{output}/{BUNDLE}")
-    progress.report("done", COMPLETED)
+    with Progress(spark, output) as progress:
+        history = _labelled_history(spark, source, output, strict=True)
+        snapshot = outputs.publish_table(spread(history.select(*SNAPSHOT_COLUMNS), recipe.key), f"{output}/{SNAPSHOT}")
+        split_rows, content = in_parallel(
+            spark,
+            lambda: stratified_split(snapshot, seed=recipe.seed),
+            snapshot.selectExpr("count(*)", f"bit_xor(xxhash64({', '.join(SNAPSHOT_COLUMNS)}))").first,
+        )
+        settings = {"models": list(specs), "cross_validate": cross_validate, "recipe": repr(recipe)}
+        progress.resume_or_begin({"content": list(content), **settings})
+
+        if due := [spec for spec in list(specs.values())[:stop_after] if spec.name not in progress.trials]:
+            _benchmark(split_rows, due, cross_validate, recipe, parallelism, progress)
+        if len(progress.trials) == len(specs):
+            _publish_champion(snapshot, history, specs[progress.status["best_model_name"]], source, recipe, progress)
     return read_leaderboard(spark, output)
 
 
@@ -123,6 +99,7 @@ def quick_train(
 
     def classify() -> Bundle:
         drawn = stratified_sample(history.select(*SNAPSHOT_COLUMNS), QUICK_TRAINING_ROWS, recipe.seed)
+        # So few rows are not worth a task per input file on every pass.
         sample = materialize(drawn.repartition(1))
         with evaluation.holdout_trials(stratified_split(sample, seed=recipe.seed), recipe) as run:
             trials = in_parallel(spark, *(partial(run, spec) for spec in specs.values()))
@@ -223,7 +200,22 @@ def _benchmark(
             progress.add(trial, means.get(trial.result["model_name"]))
 
 
-def _segment_and_enrich(snapshot: DataFrame, history: DataFrame, output: str) -> SegmentModel:
-    model = segment_guests(derive(snapshot, ["total_guests"]), output).model
-    publish_enriched(history, model, output)
-    return model
+def _publish_champion(
+    snapshot: DataFrame, history: DataFrame, champion: ModelSpec, source: str, recipe: Recipe, progress: Progress
+) -> None:
+    def segment() -> SegmentModel:
+        model = segment_guests(derive(snapshot, ["total_guests"]), progress.output).model
+        publish_enriched(history, model, progress.output)
+        return model
+
+    progress.report("calibrating and segmenting")
+    fit, segments = in_parallel(progress.spark, lambda: catalog.fit_calibrated(snapshot, champion, recipe), segment)
+
+    progress.report("publishing")
+    metadata = _metadata(source, recipe, progress.trials[champion.name]["result"]) | {
+        **fit.metadata,
+        "cv_summary": {name: trial["cv"] for name, trial in progress.trials.items() if trial["cv"]},
+        "segmentation_features": list(segments.inputs),
+    }
+    publish_bundle(progress.spark, Bundle(fit.calibrated, fit.raw, segments, metadata), f"{progress.output}/{BUNDLE}")
+    progress.report("done", COMPLETED)

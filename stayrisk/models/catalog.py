@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import replace
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -51,6 +51,12 @@ class CalibratedFit(NamedTuple):
     fit_rows: int
     calibration_rows: int
 
+    @property
+    def metadata(self) -> dict[str, Any]:
+        """What run metadata records about the calibration."""
+        sizes = {"fit_rows": self.fit_rows, "calibration_rows": self.calibration_rows}
+        return {"calibrated": True, "calibration": sizes | self.calibrated.calibration._asdict()}
+
 
 def resolve(models: Iterable[str | ModelSpec]) -> list[ModelSpec]:
     """Specs for a non-empty list of model names or specs, each name once."""

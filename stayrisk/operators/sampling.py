@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,18 +105,24 @@ def sample_rows(rows: DataFrame, size: int, seed: int = SEED, key: str = "bookin
     return rows.where(f"{draw} < {literal(highest_needed)}").orderBy(F.expr(draw), key).limit(size)
 
 
+class _Bucket(NamedTuple):
+    """The ``size`` draws of one label that share a ``prefix`` of bits, after ``below`` lower draws."""
+
+    label: int
+    prefix: int
+    size: int
+    below: int
+
+
 def _part_number(rows: DataFrame, draw: str, cuts: Callable[[ClassSizes], list[list[int]]]) -> str:
     """An expression for how many cuts a row lies behind when its label's rows are ordered by draw.
 
     ``cuts`` gives, from the class sizes, each label's numbers of rows before each cut.
     """
     draws = rows.selectExpr("label", f"{draw} AS draw").where("label IN (0, 1)")
-    histogram = _histogram(draws, 64 - _BITS_PER_PASS)
-    sizes = Counter()
-    for (label, _), size in histogram.items():
-        sizes[label] += size
-    ranks = cuts((sizes[0], sizes[1]))
-    last = _draws_at(draws, histogram, {(label, rank) for label in (0, 1) for rank in ranks[label] if rank})
+    buckets = _histogram(draws, 64 - _BITS_PER_PASS)
+    ranks = cuts(tuple(sum(bucket.size for bucket in buckets if bucket.label == label) for label in (0, 1)))
+    last = _draws_at(draws, buckets, {(label, rank) for label in (0, 1) for rank in ranks[label] if rank})
     behind = [
         total(f"int({draw} > {literal(last[label, rank])})" if rank else "1" for rank in ranks[label])
         for label in (0, 1)
@@ -123,44 +130,35 @@ def _part_number(rows: DataFrame, draw: str, cuts: Callable[[ClassSizes], list[l
     return f"int(CASE label WHEN 0 THEN {behind[0]} WHEN 1 THEN {behind[1]} END)"
 
 
-def _histogram(draws: DataFrame, shift: int) -> dict[tuple[int, int], int]:
-    """Row counts by label and the leading bits of the draw, in ascending order."""
-    counts = draws.groupBy("label", F.expr(f"shiftright(draw, {shift})")).count()
-    return {(label, prefix): size for label, prefix, size in sorted(counts.collect())}
+def _histogram(draws: DataFrame, open_bits: int) -> list[_Bucket]:
+    """The buckets of draws that differ only in their last bits, in ascending order."""
+    counts = draws.groupBy("label", F.expr(f"shiftright(draw, {open_bits})")).count()
+    buckets, below = [], Counter()
+    for label, prefix, size in sorted(counts.collect()):
+        buckets.append(_Bucket(label, prefix, size, below[label]))
+        below[label] += size
+    return buckets
 
 
 def _draws_at(
-    draws: DataFrame, histogram: Mapping[tuple[int, int], int], targets: set[tuple[int, int]]
+    draws: DataFrame, buckets: Sequence[_Bucket], targets: set[tuple[int, int]], open_bits: int = 64 - _BITS_PER_PASS
 ) -> dict[tuple[int, int], int]:
-    """The draw at each ``(label, rank from 1)``, found by fixing more of its bits with every pass."""
-    shift = 64 - _BITS_PER_PASS
-    found = {
-        (label, rank): _step_into({prefix: size for (of, prefix), size in histogram.items() if of == label}, rank)
+    """The draw at each ``(label, rank from 1)``. Each pass looks closer at only the buckets holding one."""
+    holders = {
+        (label, rank): next(b for b in buckets if b.label == label and rank <= b.below + b.size)
         for label, rank in targets
     }
-    while shift and found:
-        buckets = {(label, prefix) for (label, _), (prefix, _) in found.items()}
-        few_left = max(histogram[bucket] for bucket in buckets) <= _FETCH_LIMIT
-        bits = shift if few_left else min(shift, _BITS_PER_PASS)
-        inside = " OR ".join(
-            f"(label = {label} AND shiftright(draw, {shift}) = {prefix})" for label, prefix in sorted(buckets)
-        )
-        shift -= bits
-        histogram = _histogram(draws.where(inside), shift)
-        found = {
-            (label, rank): _step_into(
-                {prefix: size for (of, prefix), size in histogram.items() if (of, prefix >> bits) == (label, parent)},
-                remaining,
-            )
-            for (label, rank), (parent, remaining) in found.items()
-        }
-    return {target: draw for target, (draw, _) in found.items()}
-
-
-def _step_into(sizes: Mapping[int, int], rank: int) -> tuple[int, int]:
-    """The bucket that holds a rank, and the rank within it."""
-    for prefix, size in sizes.items():
-        if rank <= size:
-            return prefix, rank
-        rank -= size
-    raise RuntimeError("The rows changed while they were being split.")
+    if not (open_bits and holders):
+        return {target: bucket.prefix for target, bucket in holders.items()}
+
+    kept = sorted(set(holders.values()))
+    tests = (f"(label = {bucket.label} AND shiftright(draw, {open_bits}) = {bucket.prefix})" for bucket in kept)
+    inside = draws.where(" OR ".join(tests))
+    ranks_inside = {
+        (label, rank): (label, rank - holder.below + sum(b.size for b in kept if b.label == label and b < holder))
+        for (label, rank), holder in holders.items()
+    }
+    few_left = max(bucket.size for bucket in kept) <= _FETCH_LIMIT
+    open_bits = 0 if few_left else max(0, open_bits - _BITS_PER_PASS)
+    found = _draws_at(inside, _histogram(inside, open_bits), set(ranks_inside.values()), open_bits)
+    return {target: found[ranks_inside[target]] for target in targets}

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -97,11 +98,14 @@ def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[ClassSizes, dict[
         "mean": "IF(min(value) = max(value), min(value), avg(value))",
         "variance": "IF(min(value) = max(value), 0D, var_pop(value))",
     }
+    # A constant in the first place counts the rows.
     values = ["0D", *(as_number(quoted(name), types[name]) for name in columns)]
     groups = melt(rows, values, ["label"]).where("value IS NOT NULL").groupBy("place", "label").agg(*named(measures))
-    found = {(row.place, row.label): Moments(row.size, row.mean, row.variance) for row in groups.collect()}
-    every_row, *pairs = (tuple(found.get((at, label), Moments()) for label in (0, 1)) for at in range(len(values)))
-    return (every_row[0].count, every_row[1].count), dict(zip(columns, pairs))
+    found = defaultdict(Moments)
+    for row in groups.collect():
+        found[row.place, row.label] = Moments(row.size, row.mean, row.variance)
+    sizes = found[0, 0].count, found[0, 1].count
+    return sizes, {name: (found[place, 0], found[place, 1]) for place, name in enumerate(columns, 1)}
 
 
 def _leading_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, np.ndarray]]:

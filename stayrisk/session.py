@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import threading
 import uuid
@@ -13,11 +12,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from stayrisk.sources import files
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -109,11 +106,11 @@ def ship_package(spark: SparkSession) -> None:
         # A package that is not a folder came in an archive that Spark already distributes.
         if context in _contexts_with_package or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        # Spark serves the archive from its own folder, also to executors that join later.
+        path = Path(SparkFiles.getRootDirectory(), "archives", f"{package.name}.zip")
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{fresh_folder(spark, package.name)}.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(files.qualified(spark, path))
+        context.addPyFile(str(path))
         _contexts_with_package.add(context)

@@ -128,6 +128,19 @@ def test_block_sums_are_merged_in_a_tree(spark, monkeypatch):
         assert cached.sum(lambda block: [len(block), block["id"].sum()]) == [70_000, sum(range(70_000))]
 
 
+def test_a_large_table_is_fitted_where_it_lies_and_survives_losing_its_cache(split_rows, training, monkeypatch):
+    expected = catalog.LOGISTIC_REGRESSION.fit(training).classifier.weights
+    monkeypatch.setattr(blocks, "SMALL_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 600)
+    with training_set(split_rows.where("split = 'train'").repartition(7), REAL_ROWS_ONLY) as large:
+        assert (large.blocks.tasks, large.blocks.shuffled) == (3, False)
+        scored = catalog.MLP.fit(large).transform(split_rows.where("split = 'test'")).toPandas()
+        assert pairwise_auc(scored.label, scored.probability) >= 0.74
+        assert large.blocks.sum(lambda block: [len(block)]) == [1_600]
+        large.blocks.table.unpersist(blocking=True)
+        np.testing.assert_allclose(catalog.LOGISTIC_REGRESSION.fit(large).classifier.weights, expected, atol=1e-8)
+
+
 def test_neighbor_votes_match_brute_force(spark, data_dir, history, forms):
     encoder = fit_encoder(history, MODEL_INPUTS)
     true = dict(zip(column(forms, "form_id"), distances(slots_of(forms, encoder), slots_of(history, encoder))))

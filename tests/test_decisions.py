@@ -70,6 +70,34 @@ def test_decision(decided, case):
     assert tuple(decided[case]) == pytest.approx(CASES[case][2])
 
 
+def test_everyday_direct_bookings(spark):
+    committed = {"repeated_guest": 1, "required_car_parking_space": 1, "no_of_special_requests": 2}
+    speculative = {"lead_time": 220.0, "market_segment_type": "Online TA", "no_of_special_requests": 0}
+    cases = [
+        (committed, 0.49, 0.12, "Low Risk"),
+        (speculative, 0.44, 0.68, "High Risk"),
+        ({"deposit_type": "Non Refund"}, 0.44, 0.33, "Low Risk"),
+        ({"deposit_type": "Refundable", "avg_price_per_room": 220.0}, 0.49, 0.59, "Manual Review"),
+        ({"deposit_type": "Refundable", CANCELS: 1}, 0.90, 0.90, "High Risk"),
+        ({"deposit_type": "Refundable", CANCELS: 1, "avg_price_per_room": 260.0}, 0.90, 0.99, "High Risk"),
+        ({"booking_changes": 0}, 0.52, 0.47, "Manual Review"),
+        ({"booking_changes": 4}, 0.52, 0.53, "Manual Review"),
+        ({CANCELS: 5, STAYS: 4}, 0.52, 0.62, "Manual Review"),
+        ({CANCELS: 2}, 0.80, 0.83, "High Risk"),
+        ({CANCELS: 6}, 0.80, 0.93, "High Risk"),
+    ]
+    direct = PLAIN_BOOKING | {"market_segment_type": "Direct"}
+    rows = spark.createDataFrame([direct | changes | {"probability": score} for changes, score, *_ in cases])
+    found = decisions.decide(rows).select("adjusted_probability", "band").collect()
+    assert found == [(pytest.approx(adjusted), band) for *_, adjusted, band in cases]
+
+
+def test_risk_never_falls_with_more_cancellations(spark):
+    rows = spark.createDataFrame([PLAIN_BOOKING | {CANCELS: count, "probability": 0.7} for count in range(12)])
+    risks = [row.adjusted_probability for row in decisions.decide(rows).collect()]
+    assert risks == sorted(risks)
+
+
 def test_absent_facts_count_as_zero_and_no_working_column_is_left(spark):
     result = decisions.decide(spark.createDataFrame([(0.5,)], "probability double"))
     assert result.columns == ["probability", "adjusted_probability", "band", "reasons"]

@@ -139,6 +139,8 @@ def test_training_stops_on_bad_input(spark, data_dir, tmp_path):
     spark.createDataFrame([("No-Show",)], "booking_status string").write.parquet(f"{tmp_path}/odd")
     with pytest.raises(InvalidStatusError):
         training.train_and_publish(spark, f"{tmp_path}/odd", str(tmp_path))
+    status = progress.read_status(spark, str(tmp_path))
+    assert (status["state"], status["stage"]) == ("failed", "preparing") and "No-Show" in status["error"]
 
 
 def test_holdout_result_is_consistent(spark, data_dir):

@@ -77,6 +77,13 @@ def test_a_table_without_ids_gets_unique_ones(spark, data_dir, tmp_path):
     assert len(set(ids)) == len(ids) > 0
 
 
+def test_an_ingested_table_is_a_source_with_the_same_ids(spark, tmp_path):
+    (tmp_path / "short.csv").write_text(SHORT_EXPORT)
+    direct = ingest.read_source(spark, f"{tmp_path}/short.csv", f"{tmp_path}/out")
+    again = ingest.read_source(spark, f"{tmp_path}/out/{ingest.BOOKINGS}", f"{tmp_path}/unused")
+    assert direct.collect() == again.collect() and len(set(column(again, "booking_id"))) == 2
+
+
 def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
     output = str(tmp_path / "table")
     outputs.publish_table(spark.range(5), output)
