@@ -10,6 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 
 from stayrisk.models import catalog, trees
 from stayrisk.models.bundle import Bundle, load_bundle, publish_bundle
+from stayrisk.models.network import NetworkSettings
 from stayrisk.models.spark_ml import fit_spark_ml
 from stayrisk.models.stages import BookingFeatures, CancellationClassifier
 from stayrisk.models.training_set import REAL_ROWS_ONLY, Recipe, SingleLabelError, training_set
@@ -122,6 +123,10 @@ def test_a_forest_is_the_same_however_its_counts_are_merged(training, monkeypatc
         np.testing.assert_array_equal(getattr(direct, name), getattr(shuffled, name))
 
 
+def test_larger_tables_get_fewer_network_passes():
+    assert [NetworkSettings().passes_allowed(size) for size in (1_200, 200_000, 10**12)] == [500, 50, 12]
+
+
 def test_block_sums_are_merged_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
     with blocks.Blocks.of(spark.range(70_000).selectExpr("id", "hash(id) AS draw"), 70_000) as cached:
