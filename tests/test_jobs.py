@@ -14,6 +14,7 @@ from stayrisk.plans import training as queries
 from stayrisk.schema import MODEL_INPUTS
 from stayrisk.sources import outputs
 from stayrisk.sources.tables import load
+from stayrisk.streaming.exports import ingested_bookings
 from tests.helpers import column
 
 
@@ -159,3 +160,15 @@ def test_cross_validation_tests_every_training_row_once(spark, data_dir, tmp_pat
         assert (sorted(folds.fold), folds["size"].sum()) == ([0, 1, 2, 3, 4], 1_600)
         assert summary[name]["cv_f1"] == pytest.approx(folds.f1_score.mean())
     assert summary["Logistic Regression"]["cv_accuracy"] > 0.7
+
+
+def test_exports_are_ingested_and_segmented_from_the_command_line(spark, tmp_path, capsys):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    (landing / "long.csv").write_text("lead_time\n" + "3\n" * 6 + "200\n" * 4)
+    cli.main(["ingest", str(landing), output])
+    cli.main(["segment", f"{output}/{ingest.BOOKINGS}", output])
+    cli.main(["stream-exports", str(landing), output])
+    printed = capsys.readouterr().out
+    assert "10 bookings ingested" in printed and "Early Uncertain Bookers" in printed
+    assert ingested_bookings(output).read(spark).count() == 10
