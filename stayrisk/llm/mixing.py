@@ -59,7 +59,7 @@ MARGINS = (Margin("source", max_values=399), Margin("lang", exponent=0.7), Margi
 
 @dataclass(frozen=True)
 class Mixture:
-    """Per margin, its listed values and the factors: first that of all unlisted values, then one for each.
+    """Per margin, its listed values and the logarithms of the factors: first for all unlisted values, then for each.
 
     ``gap`` is the largest difference between an expected share and its target. It is near 0 unless the
     targets contradict each other.
@@ -67,7 +67,7 @@ class Mixture:
 
     margins: Sequence[Margin]
     values: Sequence[Sequence[str]]
-    factors: Sequence[Sequence[float]]
+    log_factors: Sequence[Sequence[float]]
     gap: float
 
     def draw(self, documents: DataFrame, seed: int = SEED) -> DataFrame:
@@ -75,9 +75,9 @@ class Mixture:
 
         The draw is a hash of ``doc_id``: it survives retries, and is shared by rows with equal or null ids.
         """
-        parts = zip(self.margins, self.values, self.factors, strict=True)
-        product = " * ".join(pick(factors, position(margin.value, values)) for margin, values, factors in parts)
-        weighted = with_columns(documents, {"probability": f"least(1D, {product})"})
+        parts = zip(self.margins, self.values, self.log_factors, strict=True)
+        logarithm = " + ".join(pick(logs, position(margin.value, values)) for margin, values, logs in parts)
+        weighted = with_columns(documents, {"probability": f"exp(least(0D, {logarithm}))"})
         return with_columns(weighted, {"sampled": f"{random_share('doc_id', 'mixture', seed)} < probability"})
 
 
@@ -114,35 +114,36 @@ def fit_mixture(documents: DataFrame, margins: Sequence[Margin] = MARGINS, keep_
     available = [np.bincount(code, tokens, len(listed) + 1) for code, listed in zip(codes, values)]
     wishes = [_wishes(*parts) for parts in zip(margins, values, available)]
     budget = min(keep_share * tokens.sum(), *(there[wish > 0].sum() for there, wish in zip(available, wishes)))
-    factors, gap = rake(codes, tokens, [_attainable(wish, there, budget) for wish, there in zip(wishes, available)])
+    logs, gap = rake(codes, tokens, [_attainable(wish, there, budget) for wish, there in zip(wishes, available)])
     if gap > 1e-3:
         _log.warning("The targets of the mix cannot all be met; a share is off by %.4f.", gap)
-    return Mixture(tuple(margins), values, [factor.tolist() for factor in factors], gap)
+    return Mixture(tuple(margins), values, [part.tolist() for part in logs], gap)
 
 
 def rake(
     codes: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.ndarray]
 ) -> tuple[list[np.ndarray], float]:
-    """Factors per value that bring the cells' margins to their targets, and the gap left as a share of the total.
+    """Log factors per value that bring the cells' margins to their targets, and the gap left as a share.
 
-    ``codes`` holds each cell's value in each margin. No cell gives more than its ``tokens``.
+    ``codes`` holds each cell's value in each margin. No cell gives more than its ``tokens``. Under
+    contradictory targets the factors drift apart without bound, which only their logarithms can follow.
     """
-    factors, total = [np.ones(len(target)) for target in targets], targets[0].sum() or 1.0
+    logs, total = [np.zeros(len(target)) for target in targets], targets[0].sum() or 1.0
 
     def reached(place: int) -> np.ndarray:
-        probabilities = np.minimum(1, math.prod(factor[code] for factor, code in zip(factors, codes)))
+        probabilities = np.exp(np.minimum(0, sum(part[code] for part, code in zip(logs, codes))))
         return np.bincount(codes[place], tokens * probabilities, len(targets[place]))
 
     for _ in range(_MAX_SWEEPS):
         # The first margin is adjusted last, and so prevails where targets contradict each other.
         for place, target in reversed(list(enumerate(targets))):
             sums = reached(place)
-            corrected = factors[place] * np.divide(target, sums, out=np.ones(len(target)), where=sums > 0)
-            factors[place] = np.where(corrected > 0, np.clip(corrected, 1e-30, 1e30), 0)
+            with np.errstate(divide="ignore"):
+                logs[place][sums > 0] += np.log(target[sums > 0]) - np.log(sums[sums > 0])
         gap = max(np.abs(reached(place) - target).max() for place, target in enumerate(targets)) / total
         if gap <= _TOLERANCE:
             break
-    return factors, float(gap)
+    return logs, float(gap)
 
 
 def _listed_values(combinations: DataFrame, names: Sequence[str], margins: Sequence[Margin]) -> list[list[str]]:
@@ -166,7 +167,7 @@ def _attainable(wishes: np.ndarray, available: np.ndarray, budget: float) -> np.
     """Divide the budget in proportion to the wishes, giving no value more than it has."""
     targets, growing = np.zeros(len(wishes)), wishes > 0
     while growing.any():
-        targets[growing] = wishes[growing] / wishes[growing].sum() * (budget - targets[~growing].sum())
+        targets[growing] = wishes[growing] / wishes[growing].sum() * max(0, budget - targets[~growing].sum())
         exhausted = growing & (targets >= available)
         if not exhausted.any():
             break
