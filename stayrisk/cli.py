@@ -8,11 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayrisk.jobs import ingest, segmentation, serving, training
+from stayrisk.jobs import enrichment, ingest, segmentation, serving, training
 from stayrisk.models.bundle import load_bundle
 from stayrisk.models.catalog import ALL_MODELS, LOGISTIC_REGRESSION
+from stayrisk.models.training_set import Recipe
 from stayrisk.operators.history import prepare_history
-from stayrisk.schema import SEGMENT_INPUTS
+from stayrisk.operators.summary import CategoryRules
 from stayrisk.session import build_session
 from stayrisk.sources.tables import SCHEMAS, stream_forms
 from stayrisk.streaming import exports, forms
@@ -28,30 +29,41 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Benchmark models, then publish the calibrated champion and guest segments."""
-    training.train_and_publish(spark, args.source, args.output, args.models, args.cross_validate).show(truncate=False)
+    ranked = training.train_and_publish(spark, args.source, args.output, args.models, args.cross_validate, args.recipe)
+    ranked.show(truncate=False)
 
 
 def _quick_train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a first bundle from samples, unless there is one."""
-    bootstrap = training.quick_train(spark, args.source, args.output, args.models, args.force)
+    bootstrap = training.quick_train(spark, args.source, args.output, args.models, args.force, args.recipe)
     print(json.dumps(bootstrap._asdict(), indent=2))
 
 
 def _train_from_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and publish one model, quarantining what cannot be used."""
-    print(json.dumps(training.train_from_exports(spark, args.source, args.output, args.model, args.strict), indent=2))
+    metadata = training.train_from_exports(spark, args.source, args.output, args.model, args.strict, args.recipe)
+    print(json.dumps(metadata, indent=2))
 
 
 def _segment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Choose, name and publish guest segments."""
-    history = prepare_history(ingest.read_source(spark, args.source, args.output), ("booking_id", *SEGMENT_INPUTS))
-    profiles = segmentation.segment_guests(history, args.output).profiles
+    bookings = ingest.read_source(spark, args.source, args.output)
+    recipe = args.recipe.fitted_to(bookings.columns)
+    history = prepare_history(bookings, ("booking_id", *recipe.segment_inputs))
+    profiles = segmentation.segment_guests(history, args.output, recipe=recipe).profiles
     profiles.select("cluster", "segment_name", "cluster_size", "cluster_share").show(truncate=False)
 
 
+def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn CSV exports into the enriched table, keeping each row's file, line and extra columns."""
+    segments, _ = segmentation.load_segments(spark, args.deployment)
+    print(f"{enrichment.enrich_exports(spark, args.source, segments, args.output).count()} bookings enriched")
+
+
 def _review(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, score, decide and segment a table of forms."""
-    serving.review_with_deployment(_forms(spark, args), args.deployment, args.output).groupBy("band").count().show()
+    review = serving.review_in_full if args.full else serving.review_with_deployment
+    review(_forms(spark, args), args.deployment, args.output).groupBy("band").count().show()
 
 
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,7 +86,14 @@ def _forms(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(SCHEMAS["intake_forms"]).parquet(args.source)
 
 
+def _recipe(text: str) -> Recipe:
+    settings = json.loads(text)
+    return Recipe(**{**settings, "categories": CategoryRules(**settings.get("categories", {}))})
+
+
 _OPTIONS = {
+    "--recipe": {"type": _recipe, "default": "{}", "help": 'settings as JSON, such as {"test_share": 0.25}'},
+    "--full": {"action": "store_true", "help": "also publish rationale, price what-ifs and risk drivers"},
     "--models": {"nargs": "+", "choices": _MODEL_NAMES, "default": _MODEL_NAMES, "help": "the models to compare"},
     "--model": {"choices": _MODEL_NAMES, "default": LOGISTIC_REGRESSION.name, "help": "the model to train"},
     "--cross-validate": {"action": "store_true", "help": "also record five-fold means for every model"},
@@ -87,11 +106,12 @@ _OPTIONS = {
 
 _JOBS = {
     "ingest": (_ingest, []),
-    "train": (_train, ["--models", "--cross-validate"]),
-    "quick-train": (_quick_train, ["--models", "--force"]),
-    "train-from-exports": (_train_from_exports, ["--model", "--strict"]),
-    "segment": (_segment, []),
-    "review": (_review, ["--deployment"]),
+    "train": (_train, ["--models", "--cross-validate", "--recipe"]),
+    "quick-train": (_quick_train, ["--models", "--force", "--recipe"]),
+    "train-from-exports": (_train_from_exports, ["--model", "--strict", "--recipe"]),
+    "segment": (_segment, ["--recipe"]),
+    "enrich": (_enrich, ["--deployment"]),
+    "review": (_review, ["--deployment", "--full"]),
     "explain": (_explain, ["--deployment"]),
     "stream-forms": (_stream_forms, ["--deployment", "--table", "--every"]),
     "stream-exports": (_stream_exports, ["--every"]),

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stayrisk.functions.sql import literal, literals, named, pick
+from stayrisk.functions.values import clamped
 from stayrisk.jobs.segmentation import load_segments
-from stayrisk.jobs.training import BUNDLE, SNAPSHOT
+from stayrisk.jobs.training import BUNDLE, train_if_needed, training_history_of
 from stayrisk.models.base import Model
-from stayrisk.models.bundle import load_bundle
-from stayrisk.operators import attribution, decisions, intake
-from stayrisk.operators.history import prepare_history
+from stayrisk.models.bundle import Bundle, load_bundle
+from stayrisk.operators import attribution, decisions, intake, scenarios
+from stayrisk.operators.frames import spread
 from stayrisk.operators.segments import SegmentModel, attach_segment
-from stayrisk.session import in_parallel
+from stayrisk.session import in_parallel, materialize
 from stayrisk.sources import outputs
 
 SCORES = "scores"
 DECISIONS = "decisions"
+RATIONALE = "rationale"
+SCENARIOS = "scenarios"
+DRIVERS = "drivers"
 EXPLANATIONS = "explanations"
 INVALID_FORMS = "quarantine/invalid_forms"
 
@@ -54,8 +60,7 @@ def review_forms(
     deliveries: DataFrame, model: Model, segments: SegmentModel, profiles: DataFrame, output: str
 ) -> DataFrame:
     """Publish the full desk review of every valid form, and quarantine the invalid ones."""
-    decided = decisions.with_warnings(decisions.with_labels(decide_with(valid_forms(deliveries), model)))
-    reviewed = attach_segment(segments.assign(decided), profiles).select(*REVIEW_COLUMNS)
+    reviewed = _reviewed(valid_forms(deliveries), model, segments, profiles).select(*REVIEW_COLUMNS)
     return _publish(reviewed, f"{output}/{DECISIONS}", deliveries, output)
 
 
@@ -66,23 +71,97 @@ def review_with_deployment(deliveries: DataFrame, deployment: str, output: str)
     return review_forms(deliveries, model, *load_segments(spark, deployment), output)
 
 
-def explain_with_deployment(
-    deliveries: DataFrame, deployment: str, output: str, raw_bookings: DataFrame | None = None
-) -> DataFrame:
-    """Publish the twelve strongest contributions behind each form's uncalibrated score.
+def review_in_full(deliveries: DataFrame, deployment: str, output: str) -> DataFrame:
+    """Publish all that a desk sees of each valid form: decision, rationale, price what-ifs and risk drivers.
 
-    The background comes from the deployment's snapshot, else from ``raw_bookings``, else there is none.
+    Only the ``deployment`` folder is needed, with any champion. Invalid forms are quarantined, and a rerun
+    replaces every table. Returns one row per form, with its ``scenarios`` and ``drivers`` as lists.
     """
-    spark, history = deliveries.sparkSession, None
-    if outputs.is_published(spark, f"{deployment}/{SNAPSHOT}"):
-        history = outputs.read_table(spark, f"{deployment}/{SNAPSHOT}")
-    elif raw_bookings is not None:
-        history = prepare_history(raw_bookings)
+    spark = deliveries.sparkSession
     bundle = load_bundle(spark, f"{deployment}/{BUNDLE}")
-    explanation = attribution.explain(valid_forms(deliveries), bundle.raw_or_served, history, "form_id", bundle.inputs)
+    forms = materialize(spread(valid_forms(deliveries), "form_id"))
+
+    def decide() -> DataFrame:
+        reviewed = decisions.with_rationale(_reviewed(forms, bundle.model, *load_segments(spark, deployment)))
+        reviewed = materialize(reviewed.select(*REVIEW_COLUMNS, "cluster", "risk_up", "risk_down"))
+        _publish(reviewed.select(*REVIEW_COLUMNS), f"{output}/{DECISIONS}", deliveries, output)
+        outputs.publish_table(reviewed.select("form_id", "risk_up", "risk_down"), f"{output}/{RATIONALE}")
+        return reviewed
+
+    def vary() -> DataFrame:
+        varied = outputs.publish_table(scenarios.price_table(forms, bundle.model, "form_id"), f"{output}/{SCENARIOS}")
+        entries = F.collect_list(F.struct(*varied.drop("form_id").columns))
+        return varied.groupBy("form_id").agg(F.sort_array(entries).alias("scenarios"))
+
+    def attribute() -> DataFrame:
+        explanation = _explained(forms, bundle, deployment)
+        found = attribution.strongest_by_direction(explanation, bundle.raw_or_served.encoder, "form_id")
+        origin = {"method": literal(explanation.method), "base_value": f"double({literal(explanation.base_value)})"}
+        stored = outputs.publish_table(found.select("*", *named(origin)), f"{output}/{DRIVERS}")
+        entries = F.collect_list(F.struct(F.expr("contribution < 0"), F.struct(*found.columns[1:]).alias("entry")))
+        return stored.groupBy("form_id").agg(F.sort_array(entries)["entry"].alias("drivers"))
+
+    decided, varied, attributed = in_parallel(spark, decide, vary, attribute)
+    joined = decided.join(varied, "form_id").join(attributed, "form_id", "left")
+    champion = F.lit(bundle.metadata.get("best_model_name", type(bundle.model.classifier).__name__))
+    return joined.withColumns({"model_name": champion, "drivers": F.coalesce("drivers", F.array())})
+
+
+def train_and_review(source: str, deliveries: DataFrame, deployment: str) -> DataFrame:
+    """``review_in_full``, after training on the history in ``source`` if the deployment has no model yet."""
+    train_if_needed(deliveries.sparkSession, source, deployment)
+    return review_in_full(deliveries, deployment, deployment)
+
+
+def explain_with_deployment(deliveries: DataFrame, deployment: str, output: str) -> DataFrame:
+    """Publish the twelve strongest contributions behind each form's uncalibrated score.
+
+    The background comes from the deployment's snapshot, else from its source, else there is none.
+    """
+    bundle = load_bundle(deliveries.sparkSession, f"{deployment}/{BUNDLE}")
+    explanation = _explained(valid_forms(deliveries), bundle, deployment)
     return outputs.publish_table(explanation.strongest("form_id"), f"{output}/{EXPLANATIONS}")
 
 
+def explain_in_full(deliveries: DataFrame, deployment: str, output: str) -> DataFrame:
+    """Every slot's sampled Shapley value for each valid form, against 40 random bookings that the result names.
+
+    It suits any published classifier, and publishes each form's twelve strongest contributions on the way.
+    """
+    spark = deliveries.sparkSession
+    model, history = load_bundle(spark, f"{deployment}/{BUNDLE}").raw_or_served, training_history_of(spark, deployment)
+    if history is None:
+        raise FileNotFoundError(f"The deployment in {deployment} has no snapshot, and its source is gone.")
+    background = attribution.draw_background(history, model.encoder)
+    explanation = attribution.estimated_shap(valid_forms(deliveries), model, background, "form_id")
+    rows = materialize(explanation.rows.select("form_id", "feature_values", "contributions"))
+    outputs.publish_table(explanation._replace(rows=rows).strongest("form_id"), f"{output}/{EXPLANATIONS}")
+
+    base_value = literal(explanation.base_value)
+    # Every walk ends at the form itself, so the steps lead from the base value to its score.
+    score = clamped(f"aggregate(contributions, {base_value}, (sum, step) -> sum + step)", 0.0, 1.0)
+    entries = rows.withColumn("probability", F.expr(score)).selectExpr("*", "posexplode(contributions)")
+    return entries.selectExpr(
+        "form_id",
+        f"{pick(explanation.names, 'pos')} AS slot",
+        "feature_values[pos] AS slot_value",
+        "col AS contribution",
+        "probability",
+        f"{base_value} AS base_value",
+        f"CAST(array({literals(background.ids)}) AS array<bigint>) AS background_ids",
+    )
+
+
+def _reviewed(forms: DataFrame, model: Model, segments: SegmentModel, profiles: DataFrame) -> DataFrame:
+    decided = decisions.with_warnings(decisions.with_labels(decide_with(forms, model)))
+    return attach_segment(segments.assign(decided), profiles)
+
+
+def _explained(forms: DataFrame, bundle: Bundle, deployment: str) -> attribution.Explanation:
+    history = training_history_of(forms.sparkSession, deployment)
+    return attribution.explain(forms, bundle.raw_or_served, history, "form_id", bundle.inputs)
+
+
 def _publish(results: DataFrame, table: str, deliveries: DataFrame, output: str) -> DataFrame:
     published, _ = in_parallel(
         results.sparkSession,

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
-from functools import partial
+from dataclasses import asdict
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayrisk.functions.sql import quoted
+from stayrisk.jobs.enrichment import extra_columns, publish_enriched
 from stayrisk.jobs.ingest import read_source
 from stayrisk.jobs.progress import COMPLETED, LEADERBOARD, Progress, read_leaderboard
 from stayrisk.jobs.segmentation import segment_guests
@@ -18,21 +19,19 @@ from stayrisk.models.catalog import ALL_MODELS, LOGISTIC_REGRESSION, ModelSpec
 from stayrisk.models.training_set import BALANCED, Recipe
 from stayrisk.operators import metrics
 from stayrisk.operators.cleaning import encode_label
-from stayrisk.operators.features import derive
 from stayrisk.operators.frames import spread
-from stayrisk.operators.history import ENRICHED_COLUMNS, SNAPSHOT_COLUMNS, prepare_history
-from stayrisk.operators.sampling import TEST_SHARE, sample_rows, stratified_sample, stratified_split
+from stayrisk.operators.history import ENRICHED_COLUMNS, available_inputs, prepare_history
+from stayrisk.operators.sampling import sample_rows, stratified_sample, stratified_split
 from stayrisk.operators.segments import SegmentModel
-from stayrisk.schema import SEGMENT_INPUTS, TEXT_INPUTS
-from stayrisk.session import in_order, in_parallel, materialize
+from stayrisk.schema import TEXT_INPUTS
+from stayrisk.session import in_parallel, materialize
 from stayrisk.sources import files, outputs
 
 BUNDLE = "bundle"
 SNAPSHOT = "snapshot"
-ENRICHED = "enriched"
 INVALID_LABELS = "quarantine/invalid_labels"
 
-QUICK_TRAINING_ROWS = 1_500
+QUICK_ROWS = 1_500
 QUICK_SEGMENT_ROWS = 10_000
 
 
@@ -51,35 +50,41 @@ def train_and_publish(
     cross_validate: bool = False,
     recipe: Recipe = BALANCED,
     stop_after: int | None = None,
-    parallelism: int = 4,
+    strict: bool = True,
 ) -> DataFrame:
     """Benchmark classifiers, calibrate the champion, segment the guests and publish it all.
 
-    ``source`` is Parquet or CSV in either layout; a missing source or an unknown status stops the job.
+    ``source`` is Parquet or CSV in either layout, and only the inputs that it has are used. A missing source
+    stops the job. So does an unknown status, unless ``strict`` is off, which quarantines such rows.
     Progress is saved after every model, and starting the job again on the same folder carries on from
-    there. ``stop_after`` ends the call once that many models are done. Up to ``parallelism`` models share
-    the cluster at a time; 1 gives undisturbed timings. Returns the leaderboard.
+    there. ``stop_after`` ends the call once that many models are done. Returns the leaderboard.
     """
     specs = {spec.name: spec for spec in catalog.resolve(models)}
     files.require(spark, source)
     with Progress(spark, output) as progress:
-        history = _labelled_history(spark, source, output, strict=True)
-        snapshot = outputs.publish_table(spread(history.select(*SNAPSHOT_COLUMNS), recipe.key), f"{output}/{SNAPSHOT}")
+        history, recipe, _ = _labelled_history(spark, source, output, recipe, strict)
+        snapshot = outputs.publish_table(spread(_snapshot(history, recipe), recipe.key), f"{output}/{SNAPSHOT}")
         split_rows, content = in_parallel(
             spark,
-            lambda: stratified_split(snapshot, seed=recipe.seed),
-            snapshot.selectExpr("count(*)", f"bit_xor(xxhash64({', '.join(SNAPSHOT_COLUMNS)}))").first,
+            lambda: stratified_split(snapshot, recipe.test_share, recipe.seed),
+            snapshot.selectExpr("count(*)", "bit_xor(xxhash64(*))").first,
         )
         settings = {"models": list(specs), "cross_validate": cross_validate, "recipe": repr(recipe)}
         progress.resume_or_begin({"content": list(content), **settings})
 
         if due := [spec for spec in list(specs.values())[:stop_after] if spec.name not in progress.trials]:
-            _benchmark(split_rows, due, cross_validate, recipe, parallelism, progress)
+            _benchmark(split_rows, due, cross_validate, recipe, progress)
         if len(progress.trials) == len(specs):
             _publish_champion(snapshot, history, specs[progress.status["best_model_name"]], source, recipe, progress)
     return read_leaderboard(spark, output)
 
 
+def train_if_needed(spark: SparkSession, source: str, output: str) -> None:
+    """Run ``train_and_publish`` unless the folder holds a model already."""
+    if not outputs.is_published(spark, f"{output}/{BUNDLE}"):
+        train_and_publish(spark, source, output)
+
+
 def quick_train(
     spark: SparkSession,
     source: str,
@@ -95,27 +100,27 @@ def quick_train(
     if not force and (existing := read_metadata(spark, f"{output}/{BUNDLE}")):
         return Bootstrap(existing, reused=True)
     specs = {spec.name: spec for spec in catalog.resolve(models)}
-    history = _labelled_history(spark, source, output, strict=True)
-
-    def classify() -> Bundle:
-        drawn = stratified_sample(history.select(*SNAPSHOT_COLUMNS), QUICK_TRAINING_ROWS, recipe.seed)
-        # So few rows are not worth a task per input file on every pass.
-        sample = materialize(drawn.repartition(1))
-        with evaluation.holdout_trials(stratified_split(sample, seed=recipe.seed), recipe) as run:
-            trials = in_parallel(spark, *(partial(run, spec) for spec in specs.values()))
-        results = {trial.result["model_name"]: trial.result for trial in trials}
-        ranked = outputs.publish_report(evaluation.leaderboard(spark, results.values()), f"{output}/{LEADERBOARD}")
-        leader = ranked.where("rank = 1").first().model_name
-        model = catalog.fit_model(sample, specs[leader], recipe)
-        return Bundle(model, metadata=_metadata(source, recipe, results[leader]) | {"sample_rows": sample.count()})
-
-    def segment() -> SegmentModel:
-        inputs = history.select("booking_id", *SEGMENT_INPUTS)
-        return segment_guests(inputs, output, materialize(sample_rows(inputs, QUICK_SEGMENT_ROWS, recipe.seed))).model
+    history, recipe, _ = _labelled_history(spark, source, output, recipe, strict=True)
+    behavior = history.select("booking_id", *recipe.segment_inputs)
+    # So few rows are not worth a task per input file on every pass.
+    sample, segment_sample = in_parallel(
+        spark,
+        lambda: materialize(stratified_sample(_snapshot(history, recipe), QUICK_ROWS, recipe.seed).repartition(1)),
+        lambda: materialize(sample_rows(behavior, QUICK_SEGMENT_ROWS, recipe.seed)),
+    )
+    with evaluation.holdout_trials(stratified_split(sample, recipe.test_share, recipe.seed), recipe) as run:
+        results = {trial.result["model_name"]: trial.result for trial in run(*specs.values())}
+    ranked = outputs.publish_report(evaluation.leaderboard(spark, results.values()), f"{output}/{LEADERBOARD}")
+    leader = ranked.where("rank = 1").first()
 
-    bundle, segments = in_parallel(spark, classify, segment)
-    metadata = {**bundle.metadata, "segmentation_features": list(segments.inputs)}
-    publish_bundle(spark, replace(bundle, segments=segments, metadata=metadata), f"{output}/{BUNDLE}")
+    model, segments = in_parallel(
+        spark,
+        lambda: catalog.fit_model(sample, specs[leader.model_name], recipe),
+        lambda: segment_guests(behavior, output, segment_sample, recipe).model,
+    )
+    metadata = _metadata(source, recipe, results[leader.model_name])
+    metadata["sample_rows"] = leader.train_rows + leader.test_rows
+    publish_bundle(spark, Bundle(model, segments=segments, metadata=metadata), f"{output}/{BUNDLE}")
     return Bootstrap(metadata, reused=False)
 
 
@@ -127,41 +132,43 @@ def train_from_exports(
     strict: bool = False,
     recipe: Recipe = BALANCED,
 ) -> dict[str, Any]:
-    """Train one model on a folder of raw exports, measure it on a hold-out fifth and publish it.
+    """Train one model on a folder of raw exports, measure it on held-out rows and publish it.
 
     Malformed lines and rows with an invalid status are quarantined; in strict mode an invalid status
     stops the job instead. Returns the run metadata.
     """
     (spec,) = catalog.resolve([model])
-    history = _labelled_history(spark, source, output, strict)
-    valid = history.where("label IS NOT NULL").select(*SNAPSHOT_COLUMNS)
-    split_rows, invalid = in_parallel(
-        spark,
-        lambda: stratified_split(valid, seed=recipe.seed),
-        lambda: outputs.publish_table(history.where("label IS NULL"), f"{output}/{INVALID_LABELS}").count(),
-    )
+    history, recipe, invalid = _labelled_history(spark, source, output, recipe, strict)
+    split_rows = stratified_split(_snapshot(history, recipe), recipe.test_share, recipe.seed)
     with evaluation.holdout_trials(split_rows, recipe) as run:
-        fitted, result = run(spec)
+        ((fitted, result),) = run(spec)
     counts = {"rows_read": result["train_rows"] + result["test_rows"] + invalid, "invalid_labels": invalid}
     metadata = _metadata(source, recipe, result) | counts
     publish_bundle(spark, Bundle(fitted, metadata=metadata), f"{output}/{BUNDLE}")
     return metadata
 
 
-def publish_enriched(history: DataFrame, segments: SegmentModel, output: str) -> DataFrame:
-    """Publish all cleaned columns, all features and the ``guest_cluster``; return them as read back."""
-    enriched = segments.assign(spread(history, "booking_id")).selectExpr(*ENRICHED_COLUMNS, "cluster AS guest_cluster")
-    return outputs.publish_table(enriched, f"{output}/{ENRICHED}")
+def training_history_of(spark: SparkSession, deployment: str) -> DataFrame | None:
+    """The prepared bookings behind a deployment: its snapshot, else the source that its metadata names, else none."""
+    if outputs.is_published(spark, f"{deployment}/{SNAPSHOT}"):
+        return outputs.read_table(spark, f"{deployment}/{SNAPSHOT}")
+    source = read_metadata(spark, f"{deployment}/{BUNDLE}").get("source")
+    if source and files.exists(spark, source):
+        return prepare_history(read_source(spark, source, files.scratch_folder(spark, "source")))
+    return None
 
 
 def describe_inputs(source: str, recipe: Recipe) -> dict[str, Any]:
     """The part of run metadata that says what a model was trained from."""
     return {
         "source": source,
-        "target_column": "booking_status",
+        "target_column": recipe.target,
         "feature_columns": list(recipe.inputs),
         "categorical_columns": [name for name in recipe.inputs if name in TEXT_INPUTS],
         "oversampling": recipe.oversample_to and {"ratio": recipe.oversample_to, "neighbors": recipe.neighbors},
+        "categories": asdict(recipe.categories),
+        "segmentation_features": list(recipe.segment_inputs),
+        "segment_counts": list(recipe.segment_counts),
         "seed": recipe.seed,
     }
 
@@ -171,23 +178,30 @@ def _metadata(source: str, recipe: Recipe, result: Mapping[str, Any]) -> dict[st
     return describe_inputs(source, recipe) | {
         "best_model_name": result["model_name"],
         "calibrated": False,
-        "holdout": {"test_share": TEST_SHARE} | {name: result[name] for name in measured},
+        "holdout": {"test_share": recipe.test_share} | {name: result[name] for name in measured},
     }
 
 
-def _labelled_history(spark: SparkSession, source: str, output: str, strict: bool) -> DataFrame:
+def _labelled_history(
+    spark: SparkSession, source: str, output: str, recipe: Recipe, strict: bool
+) -> tuple[DataFrame, Recipe, int]:
+    """The enriched rows that have a valid label, the recipe fitted to them, and how many others were quarantined."""
     bookings = read_source(spark, source, output)
-    origin = ["row_key"] if "row_key" in bookings.columns else []
-    return encode_label(prepare_history(bookings, [*origin, *ENRICHED_COLUMNS]), strict)
+    if recipe.target not in bookings.columns:
+        raise ValueError(f"The source has no column {recipe.target} to learn from.")
+    columns = [*available_inputs(bookings.columns, ENRICHED_COLUMNS), *extra_columns(bookings.columns)]
+    history, invalid = encode_label(prepare_history(bookings, columns), strict, recipe.target), 0
+    if not strict:
+        invalid = outputs.publish_table(history.where("label IS NULL"), f"{output}/{INVALID_LABELS}").count()
+    return history.where("label IS NOT NULL") if invalid else history, recipe.fitted_to(bookings.columns), invalid
+
+
+def _snapshot(history: DataFrame, recipe: Recipe) -> DataFrame:
+    return history.select("booking_id", "label", *map(quoted, recipe.inputs))
 
 
 def _benchmark(
-    split_rows: DataFrame,
-    specs: Sequence[ModelSpec],
-    cross_validate: bool,
-    recipe: Recipe,
-    parallelism: int,
-    progress: Progress,
+    split_rows: DataFrame, specs: Sequence[ModelSpec], cross_validate: bool, recipe: Recipe, progress: Progress
 ) -> None:
     means = {}
     if cross_validate:
@@ -196,16 +210,17 @@ def _benchmark(
         means = evaluation.fold_means(report)
     progress.report("benchmarking")
     with evaluation.holdout_trials(split_rows, recipe) as run:
-        for trial in in_order(split_rows.sparkSession, [partial(run, spec) for spec in specs], parallelism):
-            progress.add(trial, means.get(trial.result["model_name"]))
+        for spec in specs:
+            progress.add(*run(spec), means.get(spec.name))
 
 
 def _publish_champion(
     snapshot: DataFrame, history: DataFrame, champion: ModelSpec, source: str, recipe: Recipe, progress: Progress
 ) -> None:
     def segment() -> SegmentModel:
-        model = segment_guests(derive(snapshot, ["total_guests"]), progress.output).model
-        publish_enriched(history, model, progress.output)
+        behavior = history.select("booking_id", *recipe.segment_inputs)
+        model = segment_guests(behavior, progress.output, recipe=recipe).model
+        publish_enriched(spread(history, "booking_id").drop("label"), model, progress.output)
         return model
 
     progress.report("calibrating and segmenting")
@@ -215,7 +230,6 @@ def _publish_champion(
     metadata = _metadata(source, recipe, progress.trials[champion.name]["result"]) | {
         **fit.metadata,
         "cv_summary": {name: trial["cv"] for name, trial in progress.trials.items() if trial["cv"]},
-        "segmentation_features": list(segments.inputs),
     }
     publish_bundle(progress.spark, Bundle(fit.calibrated, fit.raw, segments, metadata), f"{progress.output}/{BUNDLE}")
     progress.report("done", COMPLETED)

@@ -16,7 +16,7 @@ from stayrisk.functions.sql import total, with_columns
 from stayrisk.functions.values import predicted_class
 from stayrisk.operators.blocks import vectorized
 from stayrisk.operators.calibration import Sigmoid
-from stayrisk.operators.encoding import Encoder
+from stayrisk.operators.encoding import NUMBER, Encoder, Slot
 from stayrisk.operators.newton import sigmoid
 from stayrisk.sources import files
 
@@ -37,6 +37,12 @@ class Classifier(ABC):
     def with_score(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
         """Add ``score``, which rises with the chance of cancellation."""
 
+    def with_slot_score(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
+        """``with_score`` for rows with an array of encoded ``slots``, which need not be those of any booking."""
+        columns = {f"_slot_{place}": f"slots[{place}]" for place in range(len(encoder.slots))}
+        as_they_are = Encoder([Slot(name, NUMBER, name) for name in columns])
+        return self.with_score(with_columns(rows, columns), as_they_are).drop(*columns)
+
     @abstractmethod
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted state into a new folder."""

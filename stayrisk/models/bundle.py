@@ -63,8 +63,8 @@ def publish_bundle(spark: SparkSession, bundle: Bundle, output: str) -> None:
             files.write_json(spark, f"{folder}/metadata.json", bundle.metadata)
 
 
-def load_bundle(spark: SparkSession, output: str, expected_inputs: Sequence[str] = MODEL_INPUTS) -> Bundle:
-    """Load the current bundle, needing nothing but its folder. One made for other inputs is refused."""
+def load_bundle(spark: SparkSession, output: str, known_inputs: Sequence[str] = MODEL_INPUTS) -> Bundle:
+    """Load the current bundle, needing nothing but its folder. One that needs unknown inputs is refused."""
     folder = outputs.current(spark, output)
     raw, segments, metadata = (f"{folder}/{name}" for name in ("raw_model", "segments.json", "metadata.json"))
     bundle = Bundle(
@@ -73,7 +73,7 @@ def load_bundle(spark: SparkSession, output: str, expected_inputs: Sequence[str]
         SegmentModel.from_document(files.read_json(spark, segments)) if files.exists(spark, segments) else None,
         files.read_json(spark, metadata) if files.exists(spark, metadata) else {},
     )
-    if bundle.inputs != list(expected_inputs):
+    if not set(bundle.model.encoder.inputs) <= set(bundle.inputs) <= set(known_inputs):
         raise StaleModelError(f"The bundle at {output} was trained on other inputs and must be trained again.")
     return bundle
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
-from functools import cache, cached_property
-from typing import Self
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -13,6 +13,23 @@ from stayrisk.models.base import MatrixClassifier
 from stayrisk.operators.arrays import at, pieces
 
 _TREES_AT_ONCE = 16
+_EXPLAINED_AT_ONCE = 192
+
+
+class _Level(NamedTuple):
+    """The nodes at one depth of a tree, left children first, each with the split that leads to it.
+
+    A row *agrees* with a node if its ``slot`` lies within the ``bounds`` that all splits on that slot have
+    set so far: first without this split, then with it. Per integration point, ``factors`` turns these two
+    flags and a constant into the change of a path's weight, and ``credits`` into the slot's part of it.
+    """
+
+    slot: np.ndarray
+    bounds: np.ndarray
+    factors: np.ndarray
+    credits: np.ndarray
+    splits: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,60 +106,63 @@ class Forest(MatrixClassifier):
     def contributions(self, slots: np.ndarray) -> np.ndarray:
         """Exact path-dependent Shapley values (Lundberg et al. 2020), a column per slot.
 
-        What a leaf contributes depends only on which of the slots on its path a row agrees with. Where
-        there are fewer such patterns than rows, each is worked out once and looked up (Yang 2021).
-        """
-        columns = np.ascontiguousarray(slots.T)
-        result = np.zeros(columns.shape)
-        none_yet = np.zeros(len(slots), np.min_scalar_type(2 ** min(self.depth, len(columns))))
-        for root in self.roots[self.is_split[self.roots]]:
-            for leaf, path, strays in self._leaves(root, columns, {}, none_yet):
-                value, shares = self.cancel_share[leaf], np.array(list(path.values()))
-                if 2 ** len(path) < len(slots):
-                    every_pattern, patterns = np.arange(2 ** len(path), dtype=strays.dtype), strays.astype(np.intp)
-                    credits = (at(table, patterns) for table in _leaf_credits(value, every_pattern, shares))
-                else:
-                    credits = _leaf_credits(value, strays, shares)
-                for slot, credit in zip(path, credits):
-                    result[slot] += credit
-        return result.T / len(self.roots)
-
-    def _leaves(
-        self, node: int, columns: np.ndarray, path: dict[int, float], strays: np.ndarray
-    ) -> Iterator[tuple[int, dict[int, float], np.ndarray]]:
-        """Each leaf below a node, with its ``path`` and ``strays``.
-
-        A path gives for each slot on the way the share of cover that its splits let through. A row's
-        ``strays`` has one bit for each of these slots, set if the row fails one of its splits.
+        If each slot is known with chance t, a leaf's weight is a product of one factor per slot on its path,
+        linear in t. A slot's Shapley value is the integral over t of its part of the derivative (Owen 1972).
+        Weights are carried down a tree and their sums back up, a whole level and many rows at a time.
         """
-        if not self.is_split[node]:
-            yield node, path, strays
-            return
-        slot, left, right = self.slot[node], self.left[node], self.right[node]
-        bit = np.array(1 << [*path, slot].index(slot), strays.dtype)
-        goes_left = columns[slot] <= self.threshold[node]
-        for child, leaves_path in ((left, ~goes_left), (right, goes_left)):
-            share = path.get(slot, 1.0) * self.cover[child] / (self.cover[left] + self.cover[right])
-            yield from self._leaves(child, columns, {**path, slot: share}, strays | leaves_path.view(np.uint8) * bit)
+        result = np.zeros(slots.shape)
+        for part in pieces(len(slots), _EXPLAINED_AT_ONCE):
+            columns = np.ascontiguousarray(slots[part].T)
+            for levels in self._levels:
+                result[part] += _tree_contributions(levels, columns).T
+        return result / len(self.roots)
 
-
-@cache
-def _quadrature(degree: int) -> tuple[np.ndarray, np.ndarray]:
-    """Points and weights that integrate polynomials of this degree over [0, 1] exactly."""
-    points, weights = np.polynomial.legendre.leggauss(degree // 2 + 1)
-    return (points[:, None] + 1) / 2, weights[:, None] / 2
-
-
-def _leaf_credits(value: float, strays: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """What a leaf adds to the Shapley value of each slot on its path, a column per entry of ``strays``.
-
-    If each slot is known with chance t, the leaf's weight is a product of one factor per slot, linear
-    in t. A slot's Shapley value is the integral over t of its part of the derivative (Owen 1972).
-    """
-    chance, weights = _quadrature(len(shares) - 1)
-    if_strayed = shares * (1 - chance)
-    if_agreed = if_strayed + chance
-    strayed = (strays & (1 << np.arange(len(shares), dtype=strays.dtype)[:, None])) != 0
-    reached = np.exp(np.log(if_strayed / if_agreed) @ strayed.astype(float))
-    reached *= value * weights * if_agreed.prod(axis=1, keepdims=True)
-    return np.where(strayed, (1 / (chance - 1)).T @ reached, ((1 - shares) / if_agreed).T @ reached)
+    @cached_property
+    def _levels(self) -> list[list[_Level]]:
+        # Gauss-Legendre points integrate the weights, polynomials of a degree below the depth, exactly.
+        points, weights = np.polynomial.legendre.leggauss(max(1, (self.depth + 1) // 2))
+        return [list(self._descend(root, (points + 1) / 2, weights / 2)) for root in self.roots]
+
+    def _descend(self, root: int, chances: np.ndarray, weights: np.ndarray) -> Iterator[_Level]:
+        # Per node and slot: the lower and upper bound so far, and the share of cover that they let through.
+        nodes, known = np.array([root]), np.tile([-np.inf, np.inf, 1.0], (1, self.slot.max() + 1, 1))
+        while len(splits := np.flatnonzero(self.is_split[nodes])):
+            parents, is_left = np.tile(nodes[splits], 2), np.arange(2 * len(splits)) < len(splits)
+            nodes, known = np.where(is_left, self.left[parents], self.right[parents]), known[np.tile(splits, 2)]
+            entry = np.arange(len(nodes)), self.slot[parents]
+            before = known[entry]
+            low = np.where(is_left, before[:, 0], np.maximum(before[:, 0], self.threshold[parents]))
+            high = np.where(is_left, np.minimum(before[:, 1], self.threshold[parents]), before[:, 1])
+            passed = self.cover[nodes] / (self.cover[self.left[parents]] + self.cover[self.right[parents]])
+            after = known[entry] = np.column_stack([low, high, before[:, 2] * passed])
+
+            old, new = before[:, 2:], after[:, 2:]
+            old_factor, new_factor = old + (1 - old) * chances, new + (1 - new) * chances
+            on_straying, strayed = new * (1 - chances) / old_factor, np.broadcast_to(passed[:, None], old_factor.shape)
+            factors = np.stack([on_straying - strayed, chances / old_factor, strayed], axis=2)
+            credits = [1 / (chances - 1) - (1 - old) / old_factor, (1 - new) / new_factor - 1 / (chances - 1)]
+            bounds = np.stack([before[:, :2].T, after[:, :2].T], axis=2)[..., None]
+            inner, values = np.flatnonzero(self.is_split[nodes]), self.cancel_share[nodes, None, None]
+            yield _Level(entry[1], bounds, factors, np.stack(credits, axis=1) * weights, inner, values)
+
+
+def _tree_contributions(levels: Sequence[_Level], columns: np.ndarray) -> np.ndarray:
+    """One tree's Shapley values; like ``columns``, they have a row per slot."""
+    reached, visited = np.ones((1, 1, 1)), []
+    for level in levels:
+        values, agrees = columns[level.slot, None], np.ones((len(level.slot), 3, columns.shape[1]))
+        agrees[:, :2] = (values > level.bounds[0]) & (values <= level.bounds[1])
+        weights = level.factors @ agrees
+        weights[: len(reached)] *= reached
+        weights[len(reached) :] *= reached
+        reached = weights[level.splits]
+        visited.append((level, agrees[:, :2], weights))
+
+    result, below = np.zeros(columns.shape), 0.0
+    for level, agrees, sums in reversed(visited):
+        sums *= level.values
+        sums[level.splits] = below
+        below = sums[: len(sums) // 2] + sums[len(sums) // 2 :]
+        used, places = np.unique(level.slot, return_inverse=True)
+        result[used] += np.eye(len(used))[:, places] @ np.einsum("nsr,nsr->nr", level.credits @ sums, agrees)
+    return result

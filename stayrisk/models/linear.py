@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,13 @@ from stayrisk.operators.newton import cross_entropy, linear_terms, minimize
 from stayrisk.operators.sampling import class_weights
 from stayrisk.operators.summary import Moments
 
+Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+
 _TOLERANCE = 1e-5
 
+# Newton's method needs curvature, so the hinge's corner is rounded, less at each stage: widths and tolerances.
+_HINGE_STAGES = ((2.0, 0.5), (0.5, 1e-2), (0.1, 1e-4))
+
 
 @dataclass(frozen=True, eq=False)
 class Logistic(AdditiveClassifier):
@@ -59,12 +65,13 @@ class KernelMachine(MatrixClassifier):
 def fit_logistic(training: TrainingSet, c: float = 1.0, max_iterations: int = 1200) -> Model:
     """Minimize ``c`` times the class-balanced log loss plus half the squared coefficients."""
     encoder = training.encoder
-    solution = _fit(training, encoder.expand, cross_entropy, np.eye(len(encoder.slots)) / c, max_iterations)
+    penalty = np.eye(len(encoder.slots)) / c
+    solution = _fit(training, encoder.expand, [(cross_entropy, _TOLERANCE)], penalty, max_iterations)
     return Model(encoder, Logistic(solution[-1], solution[:-1]))
 
 
 def fit_svm(training: TrainingSet, c: float = 2.0, landmarks: int = 256, max_iterations: int = 50) -> Model:
-    """A class-balanced support vector machine with a radial kernel and the squared hinge loss.
+    """A class-balanced support vector machine with a radial kernel and the hinge loss.
 
     An exact kernel machine is quadratic in rows. This one is trained on all rows but expressed over
     about ``landmarks`` random ones (Williams and Seeger 2001), and solved in the primal (Chapelle 2007).
@@ -78,7 +85,8 @@ def fit_svm(training: TrainingSet, c: float = 2.0, landmarks: int = 256, max_ite
     def features(compact: np.ndarray) -> np.ndarray:
         return _radial_kernel(encoder.expand(compact), points, gamma)
 
-    solution = _fit(training, features, _squared_hinge, _radial_kernel(points, points, gamma) / c, max_iterations)
+    stages = [(partial(_rounded_hinge, width), tolerance) for width, tolerance in _HINGE_STAGES]
+    solution = _fit(training, features, stages, _radial_kernel(points, points, gamma) / c, max_iterations)
     machine = KernelMachine(points, gamma, solution[:-1], solution[-1])
 
     def margins(block: np.ndarray) -> pa.RecordBatch:
@@ -95,25 +103,31 @@ def _radial_kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> n
     return np.exp(np.maximum(exponents, -100, out=exponents), out=exponents).T
 
 
-def _squared_hinge(margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...]:
+def _rounded_hinge(width: float, margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hinge loss and its derivatives, with a parabola in place of it within ``width`` of its corner."""
     sign = 2.0 * label - 1
-    shortfall = np.maximum(0, 1 - sign * margin)
-    return shortfall**2, -2 * sign * shortfall, 2.0 * (shortfall > 0)
+    shortfall = 1 - sign * margin
+    steepness = np.clip((shortfall + width) / (2 * width), 0, 1)
+    loss = np.maximum(shortfall, width * steepness**2)
+    return loss, -sign * steepness, (np.abs(shortfall) < width) / (2 * width)
 
 
 def _fit(
     training: TrainingSet,
     features: Callable[[np.ndarray], np.ndarray],
-    loss: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]],
+    stages: Sequence[tuple[Loss, float]],
     penalty: np.ndarray,
     max_iterations: int,
 ) -> np.ndarray:
-    """Coefficients, then the unpenalized intercept, for the balanced loss plus a quadratic penalty."""
+    """Coefficients, then the unpenalized intercept, for the last stage's balanced loss plus a quadratic penalty.
+
+    Each stage has a loss and a tolerance, and starts from the solution of the one before.
+    """
     training.require_both_labels()
     balance = np.array(class_weights(training.summary.sizes))
     penalty = np.pad(penalty, (0, 1))
 
-    def evaluate(point: np.ndarray) -> tuple[np.ndarray, ...]:
+    def evaluate(loss: Loss, point: np.ndarray) -> tuple[np.ndarray, ...]:
         def of_block(block: np.ndarray) -> list[np.ndarray]:
             values, label = features(block["vector"]), block["label"]
             return linear_terms(values, balance[label], *loss(values @ point[:-1] + point[-1], label))
@@ -121,4 +135,7 @@ def _fit(
         total, gradient, hessian = training.blocks.sum(of_block)
         return total + point @ penalty @ point / 2, gradient + penalty @ point, hessian + penalty
 
-    return minimize(evaluate, np.zeros(len(penalty)), max_iterations, _TOLERANCE)
+    solution = np.zeros(len(penalty))
+    for loss, tolerance in stages:
+        solution = minimize(partial(evaluate, loss), solution, max_iterations, tolerance)
+    return solution

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from stayrisk.functions.sql import named, quoted
-from stayrisk.functions.values import random_long, random_share
+from stayrisk.functions.values import random_share
 from stayrisk.operators import oversampling
 from stayrisk.operators.blocks import Blocks
 from stayrisk.operators.encoding import Encoder, build_encoder
+from stayrisk.operators.history import available_inputs
+from stayrisk.operators.kmeans import CLUSTER_COUNTS
 from stayrisk.operators.preparation import fit_preparer
-from stayrisk.operators.summary import Summary, summarize
-from stayrisk.schema import MODEL_INPUTS, SEED
+from stayrisk.operators.sampling import TEST_SHARE
+from stayrisk.operators.summary import USUAL_RULES, CategoryRules, Summary, summarize
+from stayrisk.schema import MODEL_INPUTS, SEED, SEGMENT_INPUTS, STATUS
 from stayrisk.session import materialize
 
+# Synthetic rows are numbered up from the lowest id there is, far from those of any booking system.
+_SYNTHETIC_ID = f"synthetic_id - {(1 << 63) - 1}L"
+
 
 class SingleLabelError(ValueError):
     """The training rows do not include both canceled and kept bookings."""
@@ -25,14 +32,28 @@ class SingleLabelError(ValueError):
 
 @dataclass(frozen=True)
 class Recipe:
-    """How rows become a training set. ``oversample_to=None`` switches oversampling off."""
+    """The settings of a training job. ``oversample_to=None`` switches oversampling off.
+
+    A ``target`` other than the booking status is read as whole numbers, 1 for canceled and 0 for kept.
+    """
 
     inputs: Sequence[str] = MODEL_INPUTS
     key: str = "booking_id"
+    target: str = STATUS
+    test_share: float = TEST_SHARE
+    categories: CategoryRules = USUAL_RULES
     oversample_to: float | None = oversampling.RATIO
     neighbors: int = oversampling.NEIGHBORS
+    segment_inputs: Sequence[str] = SEGMENT_INPUTS
+    segment_counts: Sequence[int] = CLUSTER_COUNTS
     seed: int = SEED
 
+    def fitted_to(self, columns: Collection[str]) -> Self:
+        """The recipe with only the inputs that a source with these columns has, and that do not read the target."""
+        usable = set(columns) - {self.target}
+        inputs, segment_inputs = available_inputs(usable, self.inputs), available_inputs(usable, self.segment_inputs)
+        return replace(self, inputs=inputs, segment_inputs=segment_inputs)
+
 
 BALANCED = Recipe()
 REAL_ROWS_ONLY = Recipe(oversample_to=None)
@@ -62,7 +83,7 @@ class TrainingSet:
 @contextmanager
 def training_set(labelled: DataFrame, recipe: Recipe = BALANCED) -> Iterator[TrainingSet]:
     """Fill and fold, oversample, then learn the encoding, all from the given rows alone."""
-    preparer, summary = fit_preparer(labelled, recipe.inputs)
+    preparer, summary = fit_preparer(labelled, recipe.inputs, recipe.categories)
     if not summary.size:
         raise ValueError("Training needs at least one labelled row.")
 
@@ -71,11 +92,10 @@ def training_set(labelled: DataFrame, recipe: Recipe = BALANCED) -> Iterator[Tra
         synthetic = oversampling.synthesize(
             preparer.transform(rows), summary, recipe.oversample_to, recipe.neighbors, recipe.seed, key="id"
         )
-        own_id = random_long("synthetic_id", "synthetic", recipe.seed)
-        synthetic = materialize(synthetic.selectExpr(f"{own_id} AS id", "label", *map(quoted, recipe.inputs)))
-        rows, summary = rows.union(synthetic), summary + summarize(synthetic, recipe.inputs)
+        synthetic = materialize(synthetic.selectExpr(f"{_SYNTHETIC_ID} AS id", "label", *map(quoted, recipe.inputs)))
+        rows, summary = rows.union(synthetic), summary + summarize(synthetic, recipe.inputs, recipe.categories)
 
-    encoder = build_encoder(preparer, summary)
+    encoder = build_encoder(preparer, summary, recipe.categories)
     extras = {"draw": random_share("id", "training", recipe.seed), "vector": encoder.compact(rows)}
     compact = rows.select("id", "label", *named(extras))
     with Blocks.of(compact, summary.size) as blocks:

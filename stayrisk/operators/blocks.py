@@ -49,6 +49,11 @@ def vectorized(
     return F.arrow_udf(apply, returns)(F.expr(vector))
 
 
+def _task_count(rows: DataFrame, size: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, size // MIN_ROWS_PER_TASK), size // MAX_ROWS_PER_TASK + 1)
+
+
 def _add(left: Sums, right: Sums) -> Sums:
     return [a + b for a, b in zip(left, right, strict=True)]
 
@@ -73,22 +78,33 @@ class Blocks:
     which releases the cache. Spark rebuilds lost blocks from their source.
     """
 
-    def __init__(self, table: DataFrame, size: int, tasks: int, shuffled: bool = False) -> None:
-        self.table, self.size, self.tasks, self.shuffled = table, size, tasks, shuffled
+    def __init__(self, table: DataFrame, size: int, tasks: int) -> None:
+        self.table, self.size, self.tasks = table, size, tasks
 
     @classmethod
-    def of(cls, rows: DataFrame, size: int, shuffle: bool = False) -> Self:
+    def of(cls, rows: DataFrame, size: int) -> Self:
         """Pack ``size`` rows, which have a random ``draw`` column.
 
-        A large table is packed where it lies. A small one, or any with ``shuffle``, is first dealt over
-        the tasks in the order of its draws, which makes every block a fair sample.
+        A large table is packed where it lies. A small one is first dealt over the tasks by its draws.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, size // MIN_ROWS_PER_TASK), size // MAX_ROWS_PER_TASK + 1)
-        if not shuffle and size > cores * SMALL_ROWS_PER_CORE:
-            return cls(cls._pack(rows), size, tasks)
-        dealt = rows.repartition(tasks, "draw").sortWithinPartitions("draw")
-        return cls(cls._pack(dealt), size, tasks, shuffled=True)
+        tasks = _task_count(rows, size)
+        if size <= cores * SMALL_ROWS_PER_CORE:
+            rows = rows.repartition(tasks, "draw").sortWithinPartitions("draw")
+        return cls(cls._pack(rows), size, tasks)
+
+    @classmethod
+    def sharded(cls, rows: DataFrame, size: int, shard_rows: int) -> Self:
+        """One block per range of ``draw`` with about ``shard_rows`` rows, in draw order: the same on any cluster."""
+        ship_package(rows.sparkSession)
+        shards = math.ceil(size / shard_rows)
+        tasks = min(shards, _task_count(rows, size))
+
+        def pack(shard: pa.Table) -> pa.Table:
+            return pa.table({"data": [dump(to_block(shard.sort_by("draw").combine_chunks().to_batches()[0]))]})
+
+        dealt = rows.withColumn("shard", F.expr(f"int(draw * {shards})")).repartitionById(tasks, "shard")
+        return cls(dealt.groupBy("shard").applyInArrow(pack, "data binary"), size, tasks)
 
     @staticmethod
     def _pack(rows: DataFrame) -> DataFrame:

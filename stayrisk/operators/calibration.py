@@ -27,7 +27,7 @@ _FITS = "scored_rows bigint, slope double, intercept double, brier_before double
 _BIN = f"floor(asinh({clamped('slope * score + intercept', -1e4, 1e4)}) * 2048)"
 _WIDEST_BIN = 0.02
 _FLAT_BEYOND = 35.0
-_MAX_PASSES = 8
+_MAX_PASSES = 32
 
 
 class Sigmoid(NamedTuple):
@@ -53,7 +53,7 @@ def fit_sigmoids(rows: DataFrame, by: Sequence[str], informative_only: bool = Tr
     """Per group: ``scored_rows``, ``slope``, ``intercept``, and the Brier score before and after.
 
     A group with one label or one score has no slope to learn. It is left out, or gets a flat sigmoid
-    if ``informative_only`` is off.
+    if ``informative_only`` is off. A fit that will not settle raises ``ArithmeticError``.
     """
     ship_package(rows.sparkSession)
     rows, by = rows.select(*by, "score", "label"), list(by)
@@ -73,15 +73,15 @@ def fit_sigmoids(rows: DataFrame, by: Sequence[str], informative_only: bool = Tr
         return pa.table({name: bins[name][:1] for name in by} | {k: [v] for k, v in _solve(**columns).items()})
 
     finished, pending = [], with_columns(rows, {"slope": "1D", "intercept": "0D"})
-    for passes in range(1, _MAX_PASSES + 1):
+    for _ in range(_MAX_PASSES):
         bins = pending.groupBy(*by, "label", F.expr(f"{_BIN} AS bin")).agg(*named(measures))
         fits = materialize(bins.groupBy(*by).applyInArrow(solve, schema))
         rough = fits.where("NOT settled").select(*by, "slope", "intercept")
-        if passes == _MAX_PASSES or rough.isEmpty():
-            break
+        if rough.isEmpty():
+            return union_all([*finished, fits]).drop("settled")
         finished.append(fits.where("settled"))
         pending = rows.join(broadcast_if_small(rough), by)
-    return union_all([*finished, fits]).drop("settled")
+    raise ArithmeticError(f"A sigmoid has not settled after {_MAX_PASSES} passes.")
 
 
 def _solve(

@@ -23,16 +23,23 @@ NO_DIVISION = pa.table({})
 
 _BLOCKS = pa.schema({"cell": pa.int64(), "size": pa.int64(), "extent": pa.float64(), "data": pa.binary()})
 _LLOYD_STEPS = 4
+_NEARLY_ALL = 0.9
 _SLACK = 1e-6
 
 
 def divide(cell: int, sample: np.ndarray, embed: Embedding, least: int, samples_per_cell: int) -> pa.Table:
-    """Children for a cell, learned from a sample of its points; each holds at least ``least`` of them."""
+    """Children for a cell, learned from a sample of its points; each holds at least ``least`` of them.
+
+    A child that would take nearly all points becomes twins, who share its center and deal its points
+    between them by id. So every division makes cells smaller, even where the points cannot be told apart.
+    """
     points = np.ascontiguousarray(embed(sample["vector"][np.argsort(sample["draw"])]))
     centers = np.unique(points[: max(2, len(points) // samples_per_cell)], axis=0)
     centers = settled_centers(points, centers, _LLOYD_STEPS)
     members = np.bincount(nearest_center(points, centers), minlength=len(centers))
     centers = centers[members >= min(least, members.max())]
+    members = np.bincount(nearest_center(points, centers), minlength=len(centers))
+    centers = np.repeat(centers, 1 + (members > _NEARLY_ALL * len(points)), axis=0)
     return pa.table(
         {
             "cell": [cell] * len(centers),
@@ -66,7 +73,10 @@ def route(cell: int, block: np.ndarray, division: pa.Table, embed: Embedding, re
         return _block_table([(cell, block, 0.0)])
     division = division.sort_by("child")
     children, extents = division["child"].to_numpy(), division["extent"].to_numpy()
-    centers = to_matrix(division["center"].combine_chunks())
+    centers, places = np.unique(to_matrix(division["center"].combine_chunks()), axis=0, return_inverse=True)
+    by_center, counts = np.argsort(places, kind="stable"), np.bincount(places)
+    twins = by_center[np.array([np.cumsum(counts) - counts, np.cumsum(counts) - 1])]
+    coins = (block["id"].astype(np.uint64) * np.uint64(int(children[0]) % (1 << 64) | 1) >> 63).astype(np.intp)
     origin = np.median(centers, axis=0)
     centers = centers - origin
     gaps = None if reach is None else np.sqrt(squared_distances(centers, centers))
@@ -74,16 +84,18 @@ def route(cell: int, block: np.ndarray, division: pa.Table, embed: Embedding, re
     visits = []
     for part in pieces(len(block), min(BLOCK_ROWS, PAIRS_AT_ONCE // len(centers))):
         squared = squared_distances(embed(block["vector"][part]) - origin, centers)
-        row, child = np.arange(len(squared)), squared.argmin(axis=1)
-        if reach is not None:
+        row, nearest = np.arange(len(squared)), squared.argmin(axis=1)
+        if reach is None:
+            child = twins[coins[part], nearest]
+        else:
             distance = np.sqrt(squared)
             limit = reach * block["radius"][part, None] + _SLACK * distance
             # A child's points lie beyond the plane that halves the way from the nearest center to its
             # own, and within its extent of its own.
-            close = squared - squared[row, child, None] <= 2 * gaps[child] * limit
-            close &= (distance - extents <= limit) & (block["home"][part, None] != children)
-            row, child = np.nonzero(close)
-        visits.append((row + part.start, child, squared[row, child]))
+            beyond = (squared - squared[row, nearest, None]) / np.maximum(2 * gaps[nearest], _SLACK)
+            close = (beyond <= limit)[:, places] & ((distance - limit)[:, places] <= extents)
+            row, child = np.nonzero(close & (block["home"][part, None] != children))
+        visits.append((row + part.start, child, squared[row, places[child]]))
 
     row, child, squared = map(np.concatenate, zip(*visits))
     order = np.argsort(child, kind="stable")
@@ -102,8 +114,13 @@ def _block_table(parts: list[tuple[int, np.ndarray, float]]) -> pa.Table:
     return pa.Table.from_pylist(records, _BLOCKS)
 
 
-def search(cell: int, queries: np.ndarray, residents: pa.Table, embed: Embedding, k: int, payload: slice) -> pa.Table:
-    """Match queries with a cell's points. Queries in their own cell come back with the radius found."""
+def search(
+    cell: int, queries: np.ndarray, residents: pa.Table, embed: Embedding, locate: Embedding, k: int, payload: slice
+) -> pa.Table:
+    """Match queries with a cell's points. Queries in their own cell come back with the radius found.
+
+    ``embed`` gives the coordinates of the points, and ``locate`` those of the queries.
+    """
     points = np.concatenate(list(loaded(residents["data"])))
     points = points[np.argsort(points["id"])]
     coordinates = np.ascontiguousarray(embed(points["vector"]))
@@ -111,7 +128,7 @@ def search(cell: int, queries: np.ndarray, residents: pa.Table, embed: Embedding
     points, coordinates = points[eligible], coordinates[eligible]
     at_home = "radius" not in queries.dtype.names
     radius = np.full(len(queries), np.inf) if at_home else queries["radius"]
-    query, point, distance = _closest(queries["vector"], radius, coordinates, embed, k)
+    query, point, distance = _closest(queries["vector"], radius, coordinates, locate, k)
     matches = make_block(
         query_id=queries["id"][query],
         neighbor_id=points["id"][point],

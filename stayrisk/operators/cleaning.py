@@ -12,7 +12,7 @@ from stayrisk.functions.sql import array, literal, lookup, named, pick, quoted,
 from stayrisk.functions.values import WHITE_SPACE, as_number, deposit_policy, non_empty, ratio, trimmed
 from stayrisk.operators.profiling import split_by_type, top_values
 from stayrisk.operators.quantiles import exact_medians
-from stayrisk.schema import BOOKING_COLUMNS, CANCELED, CANONICAL_NAMES, NOT_CANCELED, TEXT_COLUMNS, UNKNOWN
+from stayrisk.schema import BOOKING_COLUMNS, CANCELED, CANONICAL_NAMES, NOT_CANCELED, STATUS, TEXT_COLUMNS, UNKNOWN
 from stayrisk.session import in_parallel
 
 Fills = Mapping[str, str | float]
@@ -144,18 +144,18 @@ def missing_value_report(canonical: DataFrame) -> DataFrame:
     )
 
 
-def encode_label(rows: DataFrame, strict: bool = False, target: str = "booking_status") -> DataFrame:
+def encode_label(rows: DataFrame, strict: bool = False, target: str = STATUS) -> DataFrame:
     """Add ``label``: 1 for Canceled, 0 for Not_Canceled, and null for any other trimmed status.
 
-    A ``target`` that is not text must hold 0 and 1 itself. In strict mode a row without a label
+    Another ``target`` is read as whole numbers, which must be 0 or 1. In strict mode a row without a label
     raises ``InvalidStatusError``.
     """
     value = quoted(target)
-    if dict(rows.dtypes)[target] == "string":
+    if target == STATUS:
         rows = with_columns(rows, {target: trimmed(value)})
         label = lookup(value, {CANCELED: 1, NOT_CANCELED: 0})
     else:
-        label = f"CASE double({value}) WHEN 1 THEN 1 WHEN 0 THEN 0 END"
+        label = f"CASE try_cast(try_cast({value} AS DOUBLE) AS INT) WHEN 1 THEN 1 WHEN 0 THEN 0 END"
     if strict and (offender := rows.where(f"{label} IS NULL").selectExpr(value).first()):
         raise InvalidStatusError(f"Cannot tell whether a booking with {target} {offender[0]!r} was canceled.")
     return with_columns(rows, {"label": label})

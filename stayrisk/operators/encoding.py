@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
@@ -13,17 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stayrisk.functions.sql import array, literal, lookup, pick, position, quoted
 from stayrisk.operators.cleaning import Fills, present_values
 from stayrisk.operators.features import absent_value
+from stayrisk.operators.newton import sigmoid
 from stayrisk.operators.preparation import Preparer, fit_preparer
-from stayrisk.operators.summary import Moments, Summary
+from stayrisk.operators.summary import USUAL_RULES, CategoryRules, Moments, Summary
 from stayrisk.schema import OTHER, UNKNOWN
 from stayrisk.sources import outputs
 
 NUMBER, FLAG, CODE = "num", "low_cat", "high_cat"
 
-# A category's own cancellation rate gets half the weight at this many rows, on a curve this wide.
-TARGET_MIDPOINT = 20
-TARGET_SMOOTHING = 10.0
-
 
 @dataclass(frozen=True)
 class Slot:
@@ -181,16 +177,16 @@ class Encoder:
         return cls.from_document(outputs.read_document(spark, output))
 
 
-def target_code(kept: int, canceled: int, prior: float) -> float:
+def target_code(kept: int, canceled: int, prior: float, rules: CategoryRules = USUAL_RULES) -> float:
     """A category's cancellation rate, drawn towards the prior if it has few rows (Micci-Barreca 2001)."""
     rows = kept + canceled
     if not rows:
         return prior
-    trust = 1 / (1 + math.exp(-(rows - TARGET_MIDPOINT) / TARGET_SMOOTHING))
+    trust = sigmoid((rows - rules.target_midpoint) / rules.target_smoothing)
     return float(trust * (canceled / rows) + (1 - trust) * prior)
 
 
-def build_encoder(preparer: Preparer, summary: Summary) -> Encoder:
+def build_encoder(preparer: Preparer, summary: Summary, rules: CategoryRules = USUAL_RULES) -> Encoder:
     """The encoder for prepared rows with this summary: numbers first, then flags, then codes.
 
     Folding and closing are built into the slots' fallbacks, so it takes unprepared rows.
@@ -207,7 +203,7 @@ def build_encoder(preparer: Preparer, summary: Summary) -> Encoder:
     prior = summary.sizes[1] / (summary.size or 1)
     for name, frequent in preparer.frequent.items():
         counts = summary.categories[name]
-        codes = {value: target_code(*counts.get(value, (0, 0)), prior) for value in (*counts, *frequent, OTHER)}
+        codes = {value: target_code(*counts.get(value, (0, 0)), prior, rules) for value in (*counts, *frequent, OTHER)}
         slots.append(Slot(f"{CODE}__{name}", CODE, name, codes=codes, fallback=codes[OTHER]))
     return Encoder(slots, preparer.fills)
 

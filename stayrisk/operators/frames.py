@@ -12,14 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stayrisk.functions.sql import array, quoted
-from stayrisk.session import fresh_folder
 from stayrisk.sources import files
 
 BROADCAST_ROWS = 200_000
 
 # Spark does not cut a file into splits smaller than this.
 _SMALLEST_SPLIT = 4 << 20
-_WORTH_REWRITING = 1 << 20
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -93,18 +91,24 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if _small_input(rows) else rows
 
 
-def spread_for_reuse(rows: DataFrame, key: str) -> DataFrame:
-    """``spread`` for rows that are read many times: they are dealt once, into a scratch table."""
+def stored_for_reuse(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that are read many times, as a columnar scratch table. It is removed when this process ends."""
     spark = rows.sparkSession
-    if _small_input(rows) < _WORTH_REWRITING:
-        return rows
-    folder = fresh_folder(spark, "spread")
+    folder = files.scratch_folder(spark, "reused")
     spread(rows, key).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _small_input(rows: DataFrame) -> int:
-    """The bytes behind rows whose files give fewer splits than there are cores; 0 for any other rows."""
+def pinned(rows: DataFrame) -> DataFrame:
+    """A file scan whose division into tasks is the same on every read, even if the cluster changes size.
+
+    Nothing is stored: a lost task reads its part of the files again.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
+def _small_input(rows: DataFrame) -> bool:
+    """Whether the rows come from files that give fewer splits than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = sum(files.source_sizes(rows, most=cores - 1))
-    return size if size < cores * _SMALLEST_SPLIT else 0
+    return 0 < sum(files.source_sizes(rows, most=cores - 1)) < cores * _SMALLEST_SPLIT

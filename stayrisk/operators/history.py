@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from stayrisk.functions.sql import with_columns
+from stayrisk.functions.sql import quoted, with_columns
 from stayrisk.operators.cleaning import canonicalize, clean
 from stayrisk.operators.features import FEATURES, align, derive, source_columns
 from stayrisk.schema import BOOKING_COLUMNS, CANCELED, MODEL_INPUTS
@@ -19,6 +19,12 @@ ENRICHED_COLUMNS = ("booking_id", *BOOKING_COLUMNS, *FEATURES)
 _REBUILT_FROM = {"label": "booking_status", "arrival_month_name": "arrival_month"}
 
 
+def available_inputs(columns: Collection[str], wanted: Sequence[str]) -> tuple[str, ...]:
+    """Those of ``wanted`` that a source with these canonical columns has once it is cleaned, in the same order."""
+    cleaned = {*columns, "deposit_type", *(name for name, origin in _REBUILT_FROM.items() if origin in columns)}
+    return tuple(name for name in wanted if cleaned >= source_columns([name]))
+
+
 def prepare_history(raw: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
     """Cleaned and derived ``columns`` of raw bookings in either layout.
 
@@ -27,8 +33,8 @@ def prepare_history(raw: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS) -
     """
     canonical = canonicalize(raw)
     needed = {_REBUILT_FROM.get(name, name) for name in source_columns(columns)}
-    rows = derive(clean(canonical.select(*(name for name in canonical.columns if name in needed))), columns)
-    if "label" in columns:
+    rows = derive(clean(canonical.select(*(quoted(name) for name in canonical.columns if name in needed))), columns)
+    if "label" in columns and "booking_status" in rows.columns:
         rows = with_columns(rows, {"label": f"int(booking_status = '{CANCELED}')"})
     return align(rows, columns)
 

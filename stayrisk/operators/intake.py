@@ -31,7 +31,8 @@ _BAD_FIELDS = "concat_ws(',', " + ", ".join(f"IF({test}, NULL, '{name}')" for na
 def once_each(deliveries: DataFrame) -> DataFrame:
     """One row per form; repeated deliveries are exact copies. A stream remembers only the ids."""
     if not deliveries.isStreaming:
-        return deliveries.distinct()
+        # Unlike comparing whole rows, this lets Spark skip the columns that no later step reads.
+        return deliveries.dropDuplicates(["form_id"])
     # Streaming deduplication has no map-side step, so a form resent in a loop would flood one task.
     ship_package(deliveries.sparkSession)
     return deliveries.mapInArrow(_without_local_repeats, deliveries.schema).dropDuplicates(["form_id"])

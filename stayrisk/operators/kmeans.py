@@ -1,8 +1,8 @@
 """K-means for several cluster counts and starts at once.
 
-Fitting seven counts with ten starts one by one would take a thousand passes. Here every start first
-settles on a small importance sample (Bachem et al. 2018), one pass compares the starts on all rows,
-and the winners of all counts then share each further pass of Lloyd's algorithm over all rows.
+Fitting seven counts with ten starts one by one would take a thousand passes. Here all starts of all
+counts share each pass of Lloyd's algorithm over all rows, and the best is chosen once all have settled.
+A small importance sample (Bachem et al. 2018) only gives them good first centers, which saves passes.
 """
 
 from __future__ import annotations
@@ -39,8 +39,6 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 
 _SEEDING_ROWS = 4_096
-# Clusterings that are measured together lend each other their anchors, so each needs fewer.
-_SHARED_ANCHORS = 200
 
 
 class Refinement(NamedTuple):
@@ -88,7 +86,7 @@ def compare_cluster_counts(
     scaling, size = _standardize(rows, inputs)
     with scaled_blocks(rows, scaling, size, seed, key) as blocks:
         clusterings = _fit_centers(blocks, counts, seed)
-        measured = measure_separation(blocks, clusterings, _SHARED_ANCHORS)
+        measured = measure_separation(blocks, clusterings)
     return [Candidate(replace(scaling, centers=centers), result) for centers, result in zip(clusterings, measured)]
 
 
@@ -122,6 +120,23 @@ def _standardize(rows: DataFrame, inputs: Sequence[str]) -> tuple[SegmentModel,
 
 
 def _fit_centers(blocks: Blocks, counts: Sequence[int], seed: int) -> list[np.ndarray]:
+    """Per count, the settled start with the lowest total squared distance."""
+    settled = [centers for centers, _, _ in _refine(blocks, _first_centers(blocks, counts, seed))]
+
+    def costs(block: np.ndarray) -> list[float]:
+        vectors = np.ascontiguousarray(block["vector"])
+        return [squared_distances(centers, vectors).min(axis=0).sum() for centers in settled]
+
+    cheapest_first = [settled[place] for place in np.argsort(blocks.sum(costs), kind="stable")]
+    return [_in_order(next(centers for centers in cheapest_first if len(centers) == k)) for k in counts]
+
+
+def _in_order(centers: np.ndarray) -> np.ndarray:
+    return centers[np.lexsort(centers.T[::-1])]
+
+
+def _first_centers(blocks: Blocks, counts: Sequence[int], seed: int) -> list[np.ndarray]:
+    """The starts of all counts. Equal starts would end alike, so each is given once."""
     rate = _SEEDING_ROWS / blocks.size
 
     def chance(block: np.ndarray) -> np.ndarray:
@@ -134,16 +149,10 @@ def _fit_centers(blocks: Blocks, counts: Sequence[int], seed: int) -> list[np.nd
 
     def settle(k: int, start: int) -> np.ndarray:
         first = _spread_out_centers(points, weights, k, np.random.default_rng([seed, k, start]))
-        return settled_centers(points, first, MAX_ITERATIONS, weights, TOLERANCE)
-
-    starts = [[settle(k, start) for start in range(STARTS)] for k in counts]
-
-    def costs(block: np.ndarray) -> list[np.ndarray]:
-        vectors = np.ascontiguousarray(block["vector"])
-        return [np.array([squared_distances(start, vectors).min(axis=0).sum() for start in group]) for group in starts]
+        return _in_order(settled_centers(points, first, MAX_ITERATIONS, weights, TOLERANCE))
 
-    winners = [group[cost.argmin()] for group, cost in zip(starts, blocks.sum(costs))]
-    return [centers[np.lexsort(centers.T[::-1])] for centers, _, _ in _refine(blocks, winners)]
+    starts = (settle(k, start) for k in counts for start in range(STARTS))
+    return list({centers.tobytes(): centers for centers in starts}.values())
 
 
 def _spread_out_centers(points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
@@ -174,4 +183,8 @@ def _refine(blocks: Blocks, starts: Sequence[np.ndarray]) -> list[Refinement]:
 
 
 def _totals(blocks: Blocks, clusterings: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
-    return blocks.sum(lambda block: [cluster_totals(block["vector"], centers) for centers in clusterings])
+    def of_block(block: np.ndarray) -> list[np.ndarray]:
+        vectors = np.ascontiguousarray(block["vector"])
+        return [cluster_totals(vectors, centers) for centers in clusterings]
+
+    return blocks.sum(of_block)

@@ -7,7 +7,8 @@ their number. ``reach = 1`` is exact. A lower value visits far fewer cells and s
 no neighbor is more than ``1 / reach`` times as far as the true one of its rank (Arya et al. 1998).
 
 Hot spots are handled on both sides: of identical points only as many are indexed as could ever be
-returned, and a cell that draws many rows is served by several tasks.
+returned, points too close to be told apart are dealt over twin cells, and a cell that draws many queries
+is served by several tasks.
 """
 
 from __future__ import annotations
@@ -44,7 +45,6 @@ class Layout:
     fan_out: int = 1_024
     samples_per_cell: int = 32
     group_rows: int = 65_536
-    max_depth: int = 12
 
     def sampling_rate(self, size: str) -> str:
         """An expression for the share of a cell's points from which its division is learned."""
@@ -70,8 +70,9 @@ class NeighborIndex:
         self._levels: list[DataFrame] = []
 
         points = points.selectExpr("id", f"{random_share('id', 'cells', SEED)} AS draw", "vector")
-        if size <= self.layout.max_cell_points:
-            self._cells = materialize(self._enter(points))
+        # There is a cell for every ``cell_points`` at any size, and a single cell needs no center.
+        if size <= self.layout.cell_points:
+            self._cells = materialize(self._enter(points, embed))
             return
         drawn = points.where(f"draw < {self.layout.sampling_rate(str(size))}")
         sample = to_block(drawn.toArrow().combine_chunks().to_batches()[0])
@@ -80,32 +81,41 @@ class NeighborIndex:
         most_copies = cells.copy_numbers(sample["vector"][:, :measured]).max() + _UNSAMPLED_COPIES
         if most_copies * size / len(sample) > self.layout.max_cell_points / 2:
             points = _without_surplus_copies(points, measured, k)
-        blocks = materialize(self._enter(points))
+        blocks = materialize(self._enter(points, embed))
         sizes = _cell_sizes(blocks)
         fetched = sizes.toArrow()
         self._top = cells.with_extents(self._top, fetched)
         too_large = max(fetched["points"].to_pylist()) > self.layout.max_cell_points
         self._cells = self._divide_large_cells(blocks, sizes) if too_large else blocks
 
-    def search(self, queries: DataFrame, size: int, payload: slice = slice(0), reach: float = REACH) -> DataFrame:
-        """The nearest points of ``size`` queries, each with a unique ``id`` and a ``vector``.
+    def search(
+        self,
+        queries: DataFrame,
+        size: int,
+        payload: slice = slice(0),
+        reach: float = REACH,
+        embed: cells.Embedding | None = None,
+    ) -> DataFrame:
+        """The nearest points of at most ``size`` queries, each with a unique ``id`` and a ``vector``.
 
         Returns ``query_id``, ``neighbor_id``, their exact ``distance``, the ``payload`` part of the
-        neighbor's vector, and ``rank`` from 1; the smaller id comes first on ties.
+        neighbor's vector, and ``rank`` from 1; the smaller id comes first on ties. Queries in another
+        form than the points bring their own ``embed``.
         """
-        search = partial(cells.search, embed=self.embed, k=self.k, payload=payload)
-        at_home = self._descend(self._enter(queries.select("id", "vector")), size)
+        embed = embed or self.embed
+        search = partial(cells.search, embed=self.embed, locate=embed, k=self.k, payload=payload)
+        at_home = self._descend(queries.select("id", "vector"), size, embed)
         found = self._meet(at_home, size, self._cells, search, cells.SEARCHED)
         if self._top.num_rows:
             found = materialize(found)
-            away = self._descend(self._enter(found.select("data"), reach), size, reach)
+            away = self._descend(found.select("data"), size, embed, reach)
             found = found.union(self._meet(away, size, self._cells, search, cells.SEARCHED))
         matches = found.select("matches").mapInArrow(_match_rows, _MATCHES)
         return top_per_group(matches, ["query_id"], "distance, neighbor_id", self.k)
 
-    def _enter(self, rows: DataFrame, reach: float | None = None) -> DataFrame:
+    def _enter(self, rows: DataFrame, embed: cells.Embedding, reach: float | None = None) -> DataFrame:
         """Route rows, or blocks of queries that know their radius, through the first division."""
-        route = partial(cells.route, cells.ROOT, division=self._top, embed=self.embed, reach=reach)
+        route = partial(cells.route, cells.ROOT, division=self._top, embed=embed, reach=reach)
         group_rows = self.layout.group_rows
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +125,11 @@ class NeighborIndex:
 
         return rows.mapInArrow(task, cells.BLOCKS)
 
-    def _descend(self, blocks: DataFrame, size: int, reach: float | None = None) -> DataFrame:
+    def _descend(self, rows: DataFrame, size: int, embed: cells.Embedding, reach: float | None = None) -> DataFrame:
+        """``_enter``, and on through all deeper divisions."""
+        blocks = self._enter(rows, embed, reach)
         for level in self._levels:
-            blocks = self._meet(blocks, size, level, partial(cells.route, embed=self.embed, reach=reach), cells.BLOCKS)
+            blocks = self._meet(blocks, size, level, partial(cells.route, embed=embed, reach=reach), cells.BLOCKS)
         return blocks
 
     def _meet(
@@ -148,17 +160,17 @@ class NeighborIndex:
         return blocks.groupBy(*keys).cogroup(residents.groupBy(*keys)).applyInArrow(group, schema)
 
     def _divide_large_cells(self, blocks: DataFrame, sizes: DataFrame) -> DataFrame:
-        """Add levels until no large cell can be divided further, and return the blocks of all final cells."""
-        layout, divide, finished, remaining = self.layout, self._divide, [], None
+        """Add levels until no cell is large, and return the blocks of all final cells."""
+        layout, divide, finished = self.layout, self._divide, []
 
         def learn(key: tuple, samples: pa.Table) -> pa.Table:
             return divide(key[0].as_py(), np.concatenate(list(loaded(samples["data"]))))
 
-        while len(self._levels) < layout.max_depth:
+        while True:
             large = materialize(sizes.where(f"points > {layout.max_cell_points}").select("cell", "points"))
-            before, remaining = remaining, large.selectExpr("count(*)", "sum(points)", "max(points) AS largest").first()
-            if remaining.largest is None or remaining == before:
-                break
+            (largest,) = large.selectExpr("max(points)").first()
+            if largest is None:
+                return union_all([*finished, blocks])
             large = broadcast_if_small(large)
             finished.append(blocks.join(large, "cell", "anti"))
             inside = blocks.join(large, "cell")
@@ -166,11 +178,10 @@ class NeighborIndex:
             samples = rated.mapInArrow(_sample_blocks, "cell bigint, data binary")
             level = materialize(samples.groupBy("cell").applyInArrow(learn, cells.DIVISION))
             route = partial(cells.route, embed=self.embed, reach=None)
-            blocks = materialize(self._meet(inside.drop("points"), remaining.largest, level, route, cells.BLOCKS))
+            blocks = materialize(self._meet(inside.drop("points"), largest, level, route, cells.BLOCKS))
             sizes = materialize(_cell_sizes(blocks))
             extents = sizes.selectExpr("cell AS child", "extent")
             self._levels.append(materialize(level.drop("extent").join(extents, "child")))
-        return union_all([*finished, blocks])
 
 
 def _without_surplus_copies(points: DataFrame, measured: int, k: int) -> DataFrame:

@@ -27,7 +27,8 @@ def linear_terms(
     """The weighted loss, gradient and Hessian of a linear model whose last coefficient is the intercept."""
     design = np.vstack([features.T, np.ones(len(features))])
     gradient = design @ (weights * slope)
-    design *= np.sqrt(weights * curvature)
+    curved = slice(None) if curvature.all() else curvature > 0
+    design = design[:, curved] * np.sqrt(weights * curvature)[curved]
     return [weights @ loss, gradient, design @ design.T]
 
 

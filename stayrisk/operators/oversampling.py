@@ -123,21 +123,25 @@ def synthesize(
         raise TooFewMinorityRowsError(f"Oversampling needs more than {k} minority rows; there are {minority.size}.")
 
     points = minority.points(prepared, key)
+    # Each new row draws a position among the numbered minority rows, and each row drawn is searched for once.
+    seat = f"pmod({random_long('id', 'base', seed)}, {minority.size}) + 1 AS position"
+    draws = prepared.sparkSession.range(1, needed + 1).selectExpr("id", seat)
     index, bases = in_parallel(
         prepared.sparkSession,
         lambda: minority.index(points, k),
-        lambda: materialize(_draw_bases(points, minority.size, needed, seed)),
+        lambda: materialize(_numbered(points, minority.size).join(draws, "position", "left_semi")),
     )
-    nearest = index.search(bases, needed, payload=slice(None)).groupBy(F.col("query_id").alias("id"))
+    nearest = index.search(bases, min(needed, minority.size), payload=slice(None))
     voters = [f"voter_{number}" for number in range(k)]
+    others = f"slice(filter(nearest, other -> other.neighbor_id != id), 1, {k})"
     drawn = (
-        nearest.agg(F.expr("sort_array(collect_list(struct(rank, neighbor_id, payload))) AS nearest"))
+        nearest.groupBy(F.col("query_id").alias("id"))
+        .agg(F.expr("sort_array(collect_list(struct(rank, neighbor_id, payload))) AS nearest"))
         .join(bases, "id")
+        .selectExpr("position", "id AS base_id", "vector", f"{others} AS neighbors")
+        .join(draws, "position")
         .selectExpr(
-            "id",
-            "base_id",
-            "vector",
-            f"slice(filter(nearest, other -> other.neighbor_id != base_id), 1, {k}) AS neighbors",
+            "*",
             f"int(pmod({random_long('id', 'partner', seed)}, {k})) AS choice",
             f"{random_share('id', 'gap', seed)} AS gap",
         )
@@ -160,13 +164,9 @@ def synthesize(
     return with_columns(drawn, votes).select(*named(origin | {name: values[name] for name in summary.inputs}))
 
 
-def _draw_bases(points: DataFrame, size: int, needed: int, seed: int) -> DataFrame:
-    """``needed`` draws with replacement: each picks a position among the numbered minority rows."""
+def _numbered(points: DataFrame, size: int) -> DataFrame:
     buckets = min(BROADCAST_ROWS, math.ceil(size / _ROWS_PER_BUCKET))
-    bucketed = points.selectExpr("id AS base_id", "vector", f"pmod(xxhash64(id), {buckets}) AS bucket")
-    picks = points.sparkSession.range(1, needed + 1)
-    picks = picks.selectExpr("id", f"pmod({random_long('id', 'base', seed)}, {size}) + 1 AS position")
-    return picks.join(number_rows(bucketed, [], "base_id"), "position").drop("position")
+    return number_rows(points.selectExpr("*", f"pmod(xxhash64(id), {buckets}) AS bucket"), [], "id")
 
 
 def _most_frequent(votes: str, bound: int) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -12,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from stayrisk.functions.sql import literal, literals, quoted, with_columns
 from stayrisk.operators.cleaning import Fills, fill_gaps
-from stayrisk.operators.profiling import LOW_CARDINALITY_LIMIT, split_by_type
+from stayrisk.operators.profiling import split_by_type
 from stayrisk.operators.quantiles import exact_medians
-from stayrisk.operators.summary import FREQUENT_COUNT, FREQUENT_SHARE, Moments, Summary, summarize
+from stayrisk.operators.summary import USUAL_RULES, CategoryRules, Moments, Summary, summarize
 from stayrisk.schema import OTHER, UNKNOWN
 from stayrisk.session import in_parallel
 
@@ -63,13 +62,15 @@ class Preparer:
         return replace(summary, numbers=numbers, categories=categories)
 
 
-def fit_preparer(rows: DataFrame, inputs: Sequence[str]) -> tuple[Preparer, Summary]:
+def fit_preparer(
+    rows: DataFrame, inputs: Sequence[str], rules: CategoryRules = USUAL_RULES
+) -> tuple[Preparer, Summary]:
     """Learn a preparer from labelled rows; also return the summary of the prepared rows."""
     numeric, _ = split_by_type(rows, inputs)
     summary, medians = in_parallel(
-        rows.sparkSession, lambda: summarize(rows, inputs), lambda: exact_medians(rows, numeric)
+        rows.sparkSession, lambda: summarize(rows, inputs, rules), lambda: exact_medians(rows, numeric)
     )
-    threshold = max(FREQUENT_COUNT, math.floor(FREQUENT_SHARE * summary.size))
+    threshold = rules.frequent_from(summary.size)
     fills, vocabularies, frequent = {}, {}, {}
     for name in inputs:
         if name in numeric:
@@ -79,7 +80,7 @@ def fit_preparer(rows: DataFrame, inputs: Sequence[str]) -> tuple[Preparer, Summ
         missing = counts.pop(None, 0)
         mode = fills[name] = next(iter(counts), UNKNOWN)
         counts[mode] = counts.get(mode, 0) + missing
-        if len(counts) <= LOW_CARDINALITY_LIMIT:
+        if len(counts) <= rules.low_cardinality:
             vocabularies[name] = sorted(counts)
         else:
             frequent[name] = sorted({UNKNOWN, *(value for value, count in counts.items() if count >= threshold)})

@@ -15,20 +15,46 @@ from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stayrisk.functions.sql import named, quoted
+from stayrisk.functions.sql import array, named, quoted
 from stayrisk.functions.values import as_number, non_empty
-from stayrisk.operators.frames import melt, top_per_group
-from stayrisk.operators.profiling import split_by_type, value_counts
+from stayrisk.operators.frames import top_per_group
+from stayrisk.operators.profiling import LOW_CARDINALITY_LIMIT, split_by_type, value_counts
 from stayrisk.operators.sampling import ClassSizes
 from stayrisk.session import in_parallel
 
-# A category is frequent from this many rows and this share of all rows.
-FREQUENT_COUNT = 10
-FREQUENT_SHARE = Fraction(3, 1000)
 
-# The threshold is rounded down, by less than one part in FREQUENT_COUNT, so no more can reach it.
-MOST_FREQUENT_CATEGORIES = math.ceil((1 + Fraction(1, FREQUENT_COUNT)) / FREQUENT_SHARE)
+@dataclass(frozen=True)
+class CategoryRules:
+    """How text inputs are encoded.
+
+    An input with more than ``low_cardinality`` values keeps those that have ``frequent_count`` rows and
+    ``frequent_share`` of all rows. Such a value's own cancellation rate gets half the weight in its code
+    at ``target_midpoint`` rows, on a curve that is ``target_smoothing`` wide.
+    """
+
+    low_cardinality: int = LOW_CARDINALITY_LIMIT
+    frequent_count: int = 10
+    frequent_share: float = 0.003
+    target_midpoint: float = 20.0
+    target_smoothing: float = 10.0
+
+    def __post_init__(self) -> None:
+        if min(self.frequent_count, self.frequent_share, self.target_smoothing) <= 0:
+            raise ValueError("The frequent count and share and the smoothing must be positive.")
+
+    def frequent_from(self, size: int) -> int:
+        """How many of ``size`` rows a value needs to be kept."""
+        return max(self.frequent_count, math.floor(Fraction(str(self.frequent_share)) * size))
+
+    @property
+    def most_categories(self) -> int:
+        """How many values can matter. The threshold is rounded down by less than one part in ``frequent_count``."""
+        return max(self.low_cardinality + 1, math.ceil((1 + 1 / self.frequent_count) / self.frequent_share))
+
+
+USUAL_RULES = CategoryRules()
 
 
 @dataclass(frozen=True)
@@ -81,34 +107,35 @@ class Summary:
         return Summary(self.inputs, sizes, numbers, categories)
 
 
-def summarize(rows: DataFrame, inputs: Sequence[str]) -> Summary:
+def summarize(rows: DataFrame, inputs: Sequence[str], rules: CategoryRules = USUAL_RULES) -> Summary:
     """Summarize rows with a 0/1 ``label``, reading each input once."""
     numeric, text = split_by_type(rows, inputs)
     (sizes, numbers), categories = in_parallel(
-        rows.sparkSession, lambda: _moments(rows, numeric), lambda: _leading_categories(rows, text)
+        rows.sparkSession, lambda: _moments(rows, numeric), lambda: _leading_categories(rows, text, rules)
     )
     return Summary(tuple(inputs), sizes, numbers, categories)
 
 
 def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[ClassSizes, dict[str, tuple[Moments, Moments]]]:
     types = dict(rows.dtypes)
-    # A constant column gets its moments from its extremes, free of rounding noise.
-    measures = {
-        "size": "count(*)",
-        "mean": "IF(min(value) = max(value), min(value), avg(value))",
-        "variance": "IF(min(value) = max(value), 0D, var_pop(value))",
-    }
     # A constant in the first place counts the rows.
     values = ["0D", *(as_number(quoted(name), types[name]) for name in columns)]
-    groups = melt(rows, values, ["label"]).where("value IS NOT NULL").groupBy("place", "label").agg(*named(measures))
+    numbers = {f"value_{place}": value for place, value in enumerate(values)}
+    measures = array(f"array(count({x}), min({x}), max({x}), sum({x}), var_pop({x}))" for x in numbers)
     found = defaultdict(Moments)
-    for row in groups.collect():
-        found[row.place, row.label] = Moments(row.size, row.mean, row.variance)
+    for label, measured in rows.select("label", *named(numbers)).groupBy("label").agg(F.expr(measures)).collect():
+        for place, (count, low, high, total, variance) in enumerate(measured):
+            if count:
+                # A constant column gets its moments from its extremes, free of rounding noise.
+                mean, variance = (low, 0.0) if low == high else (total / count, variance)
+                found[place, label] = Moments(int(count), mean, variance)
     sizes = found[0, 0].count, found[0, 1].count
     return sizes, {name: (found[place, 0], found[place, 1]) for place, name in enumerate(columns, 1)}
 
 
-def _leading_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, np.ndarray]]:
+def _leading_categories(
+    rows: DataFrame, columns: Sequence[str], rules: CategoryRules
+) -> dict[str, dict[str | None, np.ndarray]]:
     categories = {name: {} for name in columns}
     if columns:
         present = rows.select("label", *named({name: non_empty(quoted(name)) for name in columns}))
@@ -116,7 +143,7 @@ def _leading_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, di
             value_counts(present, columns, summed=["label"]),
             ["feature"],
             "category IS NOT NULL, bookings DESC, category",
-            MOST_FREQUENT_CATEGORIES + 1,
+            rules.most_categories + 1,
         )
         for row in sorted(leading.collect(), key=lambda row: row.rank):
             categories[row.feature][row.category] = np.array([row.bookings - row.label, row.label])

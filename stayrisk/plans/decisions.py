@@ -57,13 +57,7 @@ def input_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form's risk under three deposit policies and up to four nightly prices."""
-    return scenarios.price_scenarios(inputs.forms(spark, data_dir), inputs.saved_logistic(spark, data_dir)).selectExpr(
-        "form_id",
-        "deposit_type",
-        "avg_price_per_room",
-        "probability AS raw_probability",
-        "adjusted_probability AS final_probability",
-    )
+    return scenarios.price_table(inputs.forms(spark, data_dir), inputs.saved_logistic(spark, data_dir), "form_id")
 
 
 def review_bookings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from stayrisk.jobs.serving import valid_forms
 from stayrisk.jobs.training import SNAPSHOT
 from stayrisk.models import tabular
 from stayrisk.models.base import Model
-from stayrisk.operators.frames import spread_for_reuse
+from stayrisk.operators.frames import stored_for_reuse
 from stayrisk.operators.history import SNAPSHOT_COLUMNS, prepare_history, snapshot_or_history
 from stayrisk.operators.segments import SegmentModel
 from stayrisk.schema import SEGMENT_INPUTS
@@ -24,7 +24,7 @@ def history(spark: SparkSession, data_dir: str, columns: Sequence[str] = SNAPSHO
 
 def training_history(spark: SparkSession, data_dir: str, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
     """The cleaned bookings, laid out for the many passes of a training job."""
-    return spread_for_reuse(history(spark, data_dir, columns), "booking_id")
+    return stored_for_reuse(history(spark, data_dir, columns), "booking_id")
 
 
 def snapshot(spark: SparkSession, data_dir: str, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:

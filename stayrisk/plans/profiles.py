@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayrisk.operators import profiling
+from stayrisk.operators import exploration, profiling
 from stayrisk.operators.frames import spread
 from stayrisk.plans import inputs
 from stayrisk.schema import MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
@@ -54,3 +54,14 @@ def distinct_values(
 def intake_support_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many new bookings fall outside what the history covers, per input."""
     return profiling.support_check(inputs.history(spark, data_dir), inputs.forms(spark, data_dir), MODEL_INPUTS)
+
+
+def cancellation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model input is distributed, and how the cancellation rate changes across its values."""
+    return exploration.cancellation_patterns(inputs.history(spark, data_dir), MODEL_INPUTS)
+
+
+def input_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the numeric inputs go with each other and with cancellation, to find the telling and the redundant."""
+    columns = ("label", *NUMERIC_INPUTS)
+    return exploration.correlations(inputs.history(spark, data_dir, ("booking_id", *columns)), columns)

@@ -61,3 +61,27 @@ UNION ALL
 SELECT feature, count(*), count(*) FILTER (rank IS NULL OR rank > 10), count(*) FILTER (rank IS NULL)
 FROM new_texts LEFT JOIN ranked USING (feature, category) GROUP BY feature
 """
+
+CANCELLATION_PATTERNS = f"""
+WITH {LONG_INPUTS}, grouped AS (
+    SELECT feature, '' AS category, number, label,
+           10 * (rank() OVER (PARTITION BY feature ORDER BY number) - 1) // (SELECT count(*) FROM history) AS bin
+    FROM past_numbers
+    UNION ALL
+    SELECT feature, coalesce(category, ''), NULL, label, 0 FROM past_texts
+)
+SELECT feature, category, bin::INT AS bin, min(number) AS min_value, max(number) AS max_value, count(*) AS bookings,
+       sum(label)::BIGINT AS canceled, count(*) / (SELECT count(*) FROM history) AS booking_share,
+       avg(label) AS cancel_rate, avg(label) / (SELECT nullif(avg(label), 0) FROM history) AS lift
+FROM grouped GROUP BY feature, category, bin
+"""
+
+INPUT_CORRELATIONS = f"""
+WITH {LONG_INPUTS}, cells AS (
+    SELECT booking_id, feature, number FROM past_numbers UNION ALL SELECT booking_id, 'label', label FROM history
+)
+SELECT a.feature AS feature_a, b.feature AS feature_b,
+       IF(min(a.number) < max(a.number) AND min(b.number) < max(b.number), corr(a.number, b.number), NULL)
+           AS correlation
+FROM cells a JOIN cells b ON a.booking_id = b.booking_id AND a.feature < b.feature GROUP BY ALL
+"""

@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrisk.jobs import segmentation, training
+from stayrisk.jobs import enrichment, segmentation
 from stayrisk.operators import kmeans, reports, segments
-from stayrisk.operators.frames import small_table
+from stayrisk.operators.frames import small_table, spread
 from stayrisk.operators.history import ENRICHED_COLUMNS
 from stayrisk.plans import inputs
 from stayrisk.schema import SEGMENT_INPUTS, UNKNOWN
@@ -105,4 +105,4 @@ def write_enriched(spark: SparkSession, data_dir: str, output: str | None = None
     """Publish the history with all features and its guest cluster, and read it back."""
     history = inputs.history(spark, data_dir, ENRICHED_COLUMNS)
     output = output or fresh_folder(spark, "features")
-    return training.publish_enriched(history, inputs.saved_segments(spark, data_dir), output)
+    return enrichment.publish_enriched(spread(history, "booking_id"), inputs.saved_segments(spark, data_dir), output)

@@ -5,6 +5,7 @@ SEED = 42
 UNKNOWN = "Unknown"
 OTHER = "Other"
 
+STATUS = "booking_status"
 CANCELED = "Canceled"
 NOT_CANCELED = "Not_Canceled"
 

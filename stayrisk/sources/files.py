@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
+from contextlib import suppress
 from typing import Any
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from stayrisk.session import fresh_folder
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder, which this process removes again when it ends."""
+    folder = fresh_folder(spark, purpose)
+    system, location = _locate(spark, folder)
+
+    def remove() -> None:
+        with suppress(Py4JError, ConnectionError):
+            system.delete(location, True)
+
+    atexit.register(remove)
+    return folder
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, location = _locate(spark, path)

@@ -7,6 +7,7 @@ one stream checkpoint, so the two are kept in the same output folder.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,28 +19,47 @@ from stayrisk.sources import outputs
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """A table that holds the rows of all batches."""
+    """A table that holds the rows of all batches.
+
+    Every ``fan_in`` batches are merged into one folder, every ``fan_in`` of those again, and so on. The
+    number of folders that a reader opens thus grows only with the logarithm of the number of batches.
+    """
 
     path: str
     schema: str
+    fan_in: int = 16
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch unless it is stored already."""
-        spark = rows.sparkSession
-        if not outputs.is_published(spark, self.path, batch_id):
-            with outputs.new_version(spark, self.path, batch_id) as folder:
-                self._content(rows, batch_id).write.parquet(folder)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as of its last finished batch."""
-        return spark.read.schema(self.schema).parquet(*outputs.versions(spark, self.path).values())
-
-    def _content(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows
+        spark, span = rows.sparkSession, self._span(batch_id)
+        _publish_once(spark, self.path, batch_id, lambda: rows)
+        if span > 1:
+            _publish_once(spark, self._merged, batch_id, lambda: self.read(spark, batch_id + 1 - span))
+
+    def read(self, spark: SparkSession, since: int = 0) -> DataFrame:
+        """The table as of its last finished batch, or its rows from batch ``since`` on."""
+        merged, folders, covered_from = outputs.versions(spark, self._merged), [], math.inf
+        for number, folder in reversed(outputs.versions(spark, self.path).items()):
+            if since <= number < covered_from:
+                first = number + 1 - self._span(number)
+                covered_from = first if number in merged and first >= since else number
+                folders.append(merged[number] if covered_from < number else folder)
+        return spark.read.schema(self.schema).parquet(*folders)
+
+    @property
+    def _merged(self) -> str:
+        return f"{self.path}/merged-by-{self.fan_in}"
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches are merged after this one."""
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
 
 
 @dataclass(frozen=True)
-class KeyedTable(AppendedTable):
+class KeyedTable:
     """A table with one row per key, into which batches are merged.
 
     ``combine`` reduces rows to one per key, and must not care in which portions they come. A batch
@@ -47,18 +67,30 @@ class KeyedTable(AppendedTable):
     batch stores the whole merged table, so readers never combine more versions than that.
     """
 
+    path: str
+    schema: str
     combine: Callable[[DataFrame], DataFrame]
     compact_every: int = 32
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of its last finished batch."""
         stored = outputs.versions(spark, self.path)
         since = max((number for number in stored if number % self.compact_every == 0), default=0)
         folders = [folder for number, folder in stored.items() if number >= since]
         return self.combine(spark.read.schema(self.schema).parquet(*folders))
 
-    def _content(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        compact = batch_id and batch_id % self.compact_every == 0
-        return self.combine(rows.unionByName(self.read(rows.sparkSession)) if compact else rows)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch in unless that has been done already."""
+        spark = rows.sparkSession
+        if batch_id and batch_id % self.compact_every == 0:
+            rows = rows.unionByName(self.read(spark))
+        _publish_once(spark, self.path, batch_id, lambda: self.combine(rows))
+
+
+def _publish_once(spark: SparkSession, path: str, number: int, content: Callable[[], DataFrame]) -> None:
+    if not outputs.is_published(spark, path, number):
+        with outputs.new_version(spark, path, number) as folder:
+            content().write.parquet(folder)
 
 
 def start(

@@ -41,9 +41,28 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest set of tables, with 2,000 bookings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_dir(data_dir) -> str:
+    """The set of tables with 20,000 bookings."""
+    return str(Path(data_dir).with_name("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def export_folder(data_dir, tmp_path_factory) -> str:
+    """The table of export lines as a folder of CSV files."""
+    folder = tmp_path_factory.mktemp("exports")
+    lines = pq.read_table(f"{data_dir}/export_lines.parquet").sort_by("line_no").to_pandas()
+    for name, own in lines.groupby("file_name"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in own.line_text), encoding="utf-8")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def rough_dir(data_dir, tmp_path_factory) -> str:
     """The same tables with many gaps and awkward values, and a third of the rows alike in all but their key."""

@@ -44,6 +44,19 @@ def column(rows, name: str) -> list:
     return [row[0] for row in rows.select(name).collect()]
 
 
+def slots_of(rows, encoder) -> np.ndarray:
+    """The encoded rows as a matrix."""
+    return np.array(column(rows.selectExpr(f"{encoder.vector(rows)} AS slots"), "slots"))
+
+
+def neighbor_votes(queries: np.ndarray, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The distance-weighted vote of each query's eleven nearest points; the earlier point wins a tie."""
+    norms = (points**2).sum(axis=1) + 1e-11 * np.arange(len(points))
+    nearest = (norms - 2 * queries @ points.T).argpartition(11, axis=1)[:, :11]
+    gaps = np.linalg.norm(points[nearest] - queries[:, None], axis=2)
+    return np.average(labels[nearest], axis=1, weights=1 / np.maximum(gaps, 1e-100))
+
+
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """All Euclidean distances, a row per point."""
     return np.array([np.sqrt(((others - point) ** 2).sum(axis=1)) for point in points])

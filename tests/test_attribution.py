@@ -1,19 +1,26 @@
 """Shapley values against enumeration, local effects, and the choice of method."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
+from stayrisk.jobs import serving, training
 from stayrisk.models import catalog
 from stayrisk.models.base import Model
 from stayrisk.models.forest import Forest
 from stayrisk.models.network import Network
+from stayrisk.models.spark_ml import fit_spark_ml
 from stayrisk.models.training_set import REAL_ROWS_ONLY
 from stayrisk.operators import attribution
-from stayrisk.operators.encoding import NUMBER, Encoder, Slot
+from stayrisk.operators.encoding import NUMBER, Encoder, Slot, fit_encoder
 from stayrisk.operators.newton import sigmoid
-from stayrisk.plans import explanations, inputs
-from tests.helpers import column, exact_shapley
+from stayrisk.plans import decisions, explanations, inputs
+from stayrisk.schema import MODEL_INPUTS
+from stayrisk.sources import outputs
+from tests.helpers import column, exact_shapley, neighbor_votes, slots_of
 
 
 def random_tree(generator, depth, slots):
@@ -144,8 +151,60 @@ def test_local_effects_by_rescoring_equal_the_additive_shortcut(spark, data_dir,
     np.testing.assert_array_equal(np.equal(rescored, 0), np.equal(shortcut, 0))
 
 
-def test_a_neighbor_model_gets_local_effects(history, forms):
-    model = catalog.fit_model(history, catalog.KNN, REAL_ROWS_ONLY)
-    explanation = attribution.explain(forms, model, history, "form_id")
-    assert explanation.method == attribution.LOCAL_EFFECT
-    assert explanation.strongest("form_id").where("contribution BETWEEN -1 AND 1").count() == 12 * forms.count()
+def shapley_by_many_orders(predict, booking, starts):
+    """A close estimate of the exact values: one more random order of the slots for each of many starts."""
+    turns = np.random.default_rng(0).random(starts.shape).argsort(axis=1)
+    walk, slot = np.nonzero(starts != booking)
+    order = np.lexsort((turns[walk, slot], walk))
+    walk, slot = walk[order], slot[order]
+    after = predict(np.where(turns[walk] <= turns[walk, slot, None], booking, starts[walk]))
+    before = np.where(np.diff(walk, prepend=-1) > 0, predict(starts)[walk], np.roll(after, 1))
+    return np.bincount(slot, after - before, len(booking)) / len(starts)
+
+
+def test_a_condensed_background_stands_in_for_the_whole_history(spark, data_dir, history, forms):
+    model = inputs.saved_logistic(spark, data_dir)
+    explained = attribution.explain(forms, model, history, "form_id").rows.orderBy("form_id").collect()[::10]
+    starts = slots_of(history, model.encoder)
+    true = np.array([shapley_by_many_orders(model.classifier.probabilities, row.feature_values, starts) for row in explained])
+    assert np.abs([row.contributions for row in explained] - true).sum() <= 0.3 * np.abs(true).sum()
+
+
+def test_the_review_queue_is_explained_by_a_published_neighbor_model(spark, data_dir, history, tmp_path):
+    table = explanations.explain_review_queue(spark, data_dir, str(tmp_path)).toPandas()
+    encoder, history = fit_encoder(history, MODEL_INPUTS), history.orderBy("booking_id")
+    points = slots_of(history, encoder)
+    predict = partial(neighbor_votes, points=points, labels=np.array(column(history, "label")))
+    starts = points[np.isin(column(history, "booking_id"), table.background_ids[0])]
+    values, found = (
+        table.pivot(index="form_id", columns="slot", values=name)[encoder.names] for name in ("slot_value", "contribution")
+    )
+    assert values.index.tolist() == sorted(column(decisions.input_warnings(spark, data_dir), "form_id"))
+    assert len(starts) == 40 and table.base_value.tolist() == pytest.approx([predict(starts).mean()] * len(table))
+    scores = table.groupby("form_id").probability.first()
+    np.testing.assert_allclose(table.base_value[0] + found.sum(axis=1), scores, atol=1e-9)
+    assert np.isclose(scores, predict(values.to_numpy())).mean() >= 0.8
+
+    true = np.array([shapley_by_many_orders(predict, row, np.tile(starts, (16, 1))) for row in values.to_numpy()[:4]])
+    assert np.abs(found.to_numpy()[:4] - true).sum() <= 0.5 * np.abs(true).sum()
+    published = outputs.read_table(spark, f"{tmp_path}/{serving.EXPLANATIONS}").dropna()
+    assert published.groupBy("method").count().collect() == [("kernel_shap", 12 * len(values))]
+    assert not outputs.is_published(spark, f"{tmp_path}/{training.SNAPSHOT}")
+
+
+def test_a_model_that_only_scores_tables_gets_the_same_estimate(history, forms):
+    spec = catalog.ModelSpec("Spark ML", "Low", partial(fit_spark_ml, estimator=LogisticRegression(maxIter=5)))
+    model, some = catalog.fit_model(history, spec, REAL_ROWS_ONLY), forms.where("lead_time < 3")
+    by_table = attribution.explain(some, model, history, "form_id")
+    (fitted,) = model.classifier.fitted.stages
+    weights, intercept = fitted.coefficients.toArray(), fitted.intercept
+
+    def predict(slots):
+        return sigmoid(slots @ weights + intercept)
+
+    background = attribution.draw_background(history, model.encoder, attribution.BACKGROUND_POOL).condensed(40)
+    in_tasks = attribution.sampled_shap(some, model.encoder, predict, background, "form_id")
+    assert (by_table.method, by_table.base_value) == (attribution.KERNEL_SHAP, pytest.approx(in_tasks.base_value))
+    found, expected = (column(each.rows.orderBy("form_id"), "contributions") for each in (by_table, in_tasks))
+    assert found
+    np.testing.assert_allclose(found, expected, atol=1e-12)

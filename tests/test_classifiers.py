@@ -1,25 +1,25 @@
 """Each classifier learns, is what it claims to be, and survives saving."""
 
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
-from stayrisk.models import catalog, trees
+from stayrisk.models import catalog, linear, trees
 from stayrisk.models.bundle import Bundle, load_bundle, publish_bundle
-from stayrisk.models.network import NetworkSettings
+from stayrisk.models.cut_points import cut_points
+from stayrisk.models.network import NetworkSettings, fit_network
 from stayrisk.models.spark_ml import fit_spark_ml
 from stayrisk.models.stages import BookingFeatures, CancellationClassifier
 from stayrisk.models.training_set import REAL_ROWS_ONLY, Recipe, SingleLabelError, training_set
 from stayrisk.operators import blocks
 from stayrisk.operators.encoding import fit_encoder
 from stayrisk.operators.sampling import class_weights, stratified_split
-from stayrisk.plans import classifiers
+from stayrisk.plans import classifiers, inputs
 from stayrisk.schema import MODEL_INPUTS
-from tests.helpers import column, distances, pairwise_auc
+from tests.helpers import column, distances, pairwise_auc, slots_of
 
 
 @pytest.fixture(scope="module")
@@ -33,10 +33,6 @@ def training(split_rows):
         yield prepared
 
 
-def slots_of(rows, encoder):
-    return np.array(column(rows.selectExpr(f"{encoder.vector(rows)} AS slots"), "slots"))
-
-
 @pytest.mark.parametrize("spec", catalog.ALL_MODELS, ids=lambda spec: spec.name)
 def test_model_beats_chance_and_scores_alike_after_saving(spark, tmp_path, split_rows, training, spec):
     model, test = spec.fit(training), split_rows.where("split = 'test'")
@@ -67,8 +63,8 @@ def test_flexible_models_learn_a_ring(spark, spec):
         (classifiers.kernel_svm, 0.77),
     ],
 )
-def test_held_out_quality_on_twenty_thousand_bookings(spark, data_dir, query, least_auc):
-    test = query(spark, str(Path(data_dir).with_name("sf0.01"))).where("split = 'test'").toPandas()
+def test_held_out_quality_on_twenty_thousand_bookings(spark, medium_dir, query, least_auc):
+    test = query(spark, medium_dir).where("split = 'test'").toPandas()
     assert len(test) == 4_000 and pairwise_auc(test.label, test.probability) >= least_auc
 
 
@@ -115,6 +111,7 @@ def test_a_forest_is_the_same_however_its_counts_are_merged(training, monkeypatc
     fit = partial(trees.fit_forest, trees=30, settings=shallow)
     direct = fit(training).classifier
     monkeypatch.setattr(trees, "_FETCHED_COUNTS", 0)
+    monkeypatch.setattr(trees, "_COUNTS_PER_PASS", 6_000)
     monkeypatch.setattr(trees, "_DRAWS_PER_TASK", 10_000)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
     shuffled = fit(training).classifier
@@ -123,8 +120,46 @@ def test_a_forest_is_the_same_however_its_counts_are_merged(training, monkeypatc
         np.testing.assert_array_equal(getattr(direct, name), getattr(shuffled, name))
 
 
-def test_larger_tables_get_fewer_network_passes():
-    assert [NetworkSettings().passes_allowed(size) for size in (1_200, 200_000, 10**12)] == [500, 50, 12]
+def test_a_tree_finds_every_rare_decisive_flag(spark):
+    flags = {f"flag_{number}": f"double(id % 20000 = {number}) AS flag_{number}" for number in range(10)}
+    rows = spark.range(400_000).selectExpr("id AS booking_id", "int(id % 20000 < 10) AS label", *flags.values())
+    model = catalog.fit_model(rows, catalog.DECISION_TREE, Recipe(inputs=list(flags), oversample_to=None))
+    assert model.transform(rows).where("prediction = 1").groupBy("label").count().collect() == [(1, 200)]
+
+
+def test_cut_points_divide_all_rows_evenly_beside_a_frequent_value(spark):
+    rows = spark.range(60_000).selectExpr("id AS booking_id", "1 AS label", "sqrt(id) AS x", "greatest(id, 57000) AS y")
+    with training_set(rows, Recipe(inputs=["x", "y"], oversample_to=None)) as prepared:
+        even, lopsided = cut_points(prepared.blocks, prepared.encoder.unscaled(), bins=20)
+    np.testing.assert_allclose(even**2, np.arange(1, 20) * 3_000, rtol=0.02)
+    assert lopsided[0] == 57_000.5 and len(lopsided) >= 10
+
+
+def test_the_network_is_the_same_on_any_number_of_tasks(training, monkeypatch):
+    fitted = []
+    for rows_per_task in (800, 400):
+        monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", rows_per_task)
+        fitted.append(fit_network(training, NetworkSettings(shard_rows=400, max_passes=4)).classifier.parameters)
+    np.testing.assert_allclose(*fitted, atol=1e-7)
+
+
+def test_the_support_vector_machine_is_close_to_the_exact_hinge_solution(spark):
+    points = spark.range(0, 200, 1, 1).selectExpr("id AS booking_id", "randn(1) AS x", "randn(2) AS y")
+    rows = points.selectExpr("*", "int(x * x + y + randn(3) > 1.5) AS label")
+    with training_set(rows, Recipe(inputs=["x", "y"], oversample_to=None)) as prepared:
+        machine, slots = linear.fit_svm(prepared).classifier, slots_of(rows, prepared.encoder)
+    labels = np.array(column(rows, "label"))
+    signs, limits = 2 * labels - 1, 2 * np.take(class_weights(np.bincount(labels)), labels)
+    kernel = np.exp(-machine.gamma * distances(slots, slots) ** 2)
+
+    # The dual problem, solved one most-violating pair at a time.
+    low, high, dual = np.minimum(0, signs * limits), np.maximum(0, signs * limits), np.zeros(200)
+    for _ in range(10_000):
+        slopes = signs - kernel @ dual
+        up, down = np.where(dual < high, slopes, -np.inf).argmax(), np.where(dual > low, slopes, np.inf).argmin()
+        step = min(high[up] - dual[up], dual[down] - low[down], (slopes[up] - slopes[down]) / (2.001 - 2 * kernel[up, down]))
+        dual[[up, down]] += step, -step
+    assert np.abs(machine.scores(slots) - (kernel @ dual + slopes[up])).mean() < 0.05
 
 
 def test_block_sums_are_merged_in_a_tree(spark, monkeypatch):
@@ -138,7 +173,7 @@ def test_a_large_table_is_fitted_where_it_lies_and_survives_losing_its_cache(spl
     monkeypatch.setattr(blocks, "SMALL_ROWS_PER_CORE", 1)
     monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 600)
     with training_set(split_rows.where("split = 'train'").repartition(7), REAL_ROWS_ONLY) as large:
-        assert (large.blocks.tasks, large.blocks.shuffled) == (3, False)
+        assert (large.blocks.tasks, large.blocks.table.rdd.getNumPartitions()) == (3, 7)
         scored = catalog.MLP.fit(large).transform(split_rows.where("split = 'test'")).toPandas()
         assert pairwise_auc(scored.label, scored.probability) >= 0.74
         assert large.blocks.sum(lambda block: [len(block)]) == [1_600]
@@ -151,7 +186,7 @@ def test_neighbor_votes_match_brute_force(spark, data_dir, history, forms):
     true = dict(zip(column(forms, "form_id"), distances(slots_of(forms, encoder), slots_of(history, encoder))))
     places = {key: at for at, key in enumerate(column(history, "booking_id"))}
     labels = np.array(column(history, "label"))
-    votes = classifiers.knn_classify(spark, data_dir).collect()
+    votes = classifiers.knn_classify(spark, data_dir, reach=1.0).collect()
     assert sorted(row.form_id for row in votes) == sorted(true)
     for row in votes:
         listed = [places[key] for key in row.neighbor_ids]
@@ -159,6 +194,16 @@ def test_neighbor_votes_match_brute_force(spark, data_dir, history, forms):
         assert row.probability == pytest.approx(np.average(labels[listed], weights=1 / true[row.form_id][listed]))
 
 
+def test_neighbor_votes_have_high_recall_among_twenty_thousand_bookings(spark, medium_dir):
+    history, forms = inputs.history(spark, medium_dir), inputs.forms(spark, medium_dir).orderBy("form_id")
+    encoder = fit_encoder(history, MODEL_INPUTS)
+    places = {key: at for at, key in enumerate(column(history, "booking_id"))}
+    listed = column(classifiers.knn_classify(spark, medium_dir).orderBy("form_id"), "neighbor_ids")[::20]
+    true = distances(slots_of(forms, encoder)[::20], slots_of(history, encoder))
+    hits = [own[[places[key] for key in ids]] <= np.sort(own)[10] + 1e-9 for ids, own in zip(listed, true, strict=True)]
+    assert np.mean(hits) >= 0.98
+
+
 def test_exact_matches_take_the_whole_vote(spark):
     records = [(1, 1, 5.0), (2, 0, 5.0), (3, 1, 5.0), (4, 0, 5.1)]
     rows = spark.createDataFrame(records, "booking_id bigint, label int, x double")

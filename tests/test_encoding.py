@@ -7,7 +7,7 @@ import pytest
 
 from stayrisk.operators.encoding import Encoder, fit_encoder, target_code
 from stayrisk.operators.preparation import fit_preparer
-from stayrisk.operators.summary import MOST_FREQUENT_CATEGORIES, summarize
+from stayrisk.operators.summary import USUAL_RULES, summarize
 from stayrisk.schema import MODEL_INPUTS
 from tests.helpers import column
 
@@ -35,7 +35,7 @@ def test_rare_and_unseen_values_are_replaced(spark, training_rows):
 
 
 def test_a_summary_stays_small_and_predicts_that_of_the_prepared_rows(training_rows):
-    assert len(summarize(training_rows, INPUTS).categories["agent"]) == MOST_FREQUENT_CATEGORIES + 1
+    assert len(summarize(training_rows, INPUTS).categories["agent"]) == USUAL_RULES.most_categories + 1
     preparer, predicted = fit_preparer(training_rows, INPUTS)
     measured = summarize(preparer.transform(training_rows), INPUTS)
     np.testing.assert_equal(predicted.categories, measured.categories)

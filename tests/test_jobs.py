@@ -2,20 +2,26 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from stayrisk import cli
-from stayrisk.jobs import ingest, progress, serving, training
+from stayrisk.functions.sql import with_columns
+from stayrisk.jobs import enrichment, ingest, progress, segmentation, serving, training
 from stayrisk.models import tabular
 from stayrisk.models.bundle import StaleModelError, load_bundle, publish_bundle
+from stayrisk.models.training_set import Recipe
+from stayrisk.operators import decisions
 from stayrisk.operators.cleaning import InvalidStatusError
+from stayrisk.operators.features import derive
+from stayrisk.plans import preparation
 from stayrisk.plans import training as queries
 from stayrisk.schema import MODEL_INPUTS
 from stayrisk.sources import outputs
 from stayrisk.sources.tables import load
 from stayrisk.streaming.exports import ingested_bookings
-from tests.helpers import column
+from tests.helpers import column, pairwise_auc
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +44,8 @@ def test_training_publishes_everything(spark, deployment):
     assert sum(bundle.metadata["holdout"][name] for name in ("tn", "fp", "fn", "tp")) == 400
     assert [bundle.metadata["calibration"][name] for name in ("fit_rows", "calibration_rows")] == [1_700, 300]
     assert outputs.read_table(spark, f"{deployment}/{training.SNAPSHOT}").count() == 2_000
-    enriched = bundle.segments.assign(outputs.read_table(spark, f"{deployment}/{training.ENRICHED}"))
-    assert enriched.where("guest_cluster = cluster").count() == 2_000
+    enriched = bundle.segments.assign(outputs.read_table(spark, f"{deployment}/{enrichment.ENRICHED}"))
+    assert enriched.where("guest_cluster = cluster").count() == 2_000 and "is_canceled" in enriched.columns
 
 
 def test_a_deployment_reviews_and_explains_forms(spark, data_dir, deployment, forms, tmp_path):
@@ -54,6 +60,59 @@ def test_a_deployment_reviews_and_explains_forms(spark, data_dir, deployment, fo
     assert explained.groupBy("method").count().collect() == [("kernel_shap", 12 * forms.count())]
 
 
+def test_a_deployment_serves_the_whole_desk_review(spark, data_dir, deployment, forms):
+    reviews = queries.train_and_review(spark, data_dir, deployment).orderBy("form_id").collect()
+    assert len(outputs.versions(spark, f"{deployment}/{training.BUNDLE}")) == 1
+    bundle = load_bundle(spark, f"{deployment}/{training.BUNDLE}")
+    expected = bundle.segments.assign(decisions.with_rationale(serving.decide_with(forms, bundle.model)))
+    shown = ["form_id", "model_probability", "band", "reasons", "risk_up", "risk_down", "cluster"]
+    assert [tuple(row[name] for name in shown) for row in reviews] == sorted(expected.select(shown).collect())
+
+    changes = {"deposit_type": "'Refundable'", "avg_price_per_room": "greatest(20D, rint(1.5D * avg_price_per_room))"}
+    dearest = bundle.model.transform(derive(with_columns(forms, changes))).orderBy("form_id")
+    assert [row.scenarios[-1].raw_probability for row in reviews] == pytest.approx(column(dearest, "probability"))
+
+    slots = {slot.label: slot for slot in bundle.raw.encoder.slots}
+    for row, form in zip(reviews, forms.orderBy("form_id").collect()):
+        assert row.model_name == "Logistic Regression" and None not in row and 5 <= len(row.drivers) <= 10
+        assert row.drivers == sorted(row.drivers, key=lambda entry: (entry.contribution < 0, -abs(entry.contribution)))
+        for entry in row.drivers:
+            if (slot := slots[entry.driver]).kind == "num":
+                assert entry.slot_value == pytest.approx((form[slot.feature] - slot.mean) / slot.scale)
+    (origin,) = outputs.read_table(spark, f"{deployment}/{serving.DRIVERS}")[["method", "base_value"]].distinct().collect()
+    assert origin.method == "kernel_shap" and 0 < origin.base_value < 1
+
+
+def test_the_short_layout_is_trained_on_its_own_inputs_and_settings(spark, medium_dir, tmp_path):
+    rows = queries.train_short_layout(spark, medium_dir, output=str(tmp_path)).toPandas()
+    valid = preparation.encode_label(spark, medium_dir).where("is_valid").select("booking_ref", "label")
+    assert sorted(zip(rows.booking_ref, rows.label)) == sorted(valid.collect())
+    assert (set(rows.model_inputs), set(rows.segment_inputs)) == ({27}, {12}) and 3 <= rows.cluster.nunique() <= 5
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    assert len(test) == -(-len(rows) // 4) and pairwise_auc(test.label, test.probability) >= 0.75
+
+    counts = train.room_type_reserved.value_counts()
+    assert len(counts) > 6
+    rooms = rows.room_type_reserved.where(rows.room_type_reserved.map(counts) >= max(25, len(train) // 50), "Other")
+    seen = train.label.groupby(rooms).agg(["size", "mean"])
+    trust = 1 / (1 + np.exp((100 - seen["size"]) / 50))
+    np.testing.assert_allclose(rows.room_code, rooms.map(trust * seen["mean"] + (1 - trust) * train.label.mean()))
+
+    metadata = load_bundle(spark, f"{tmp_path}/{training.BUNDLE}").metadata
+    assert (metadata["oversampling"], metadata["segment_counts"]) == (None, [3, 4, 5])
+    assert metadata["holdout"]["roc_auc"] == pytest.approx(pairwise_auc(test.label, test.probability), abs=1e-4)
+    assert "hotel" not in outputs.read_table(spark, f"{tmp_path}/{training.SNAPSHOT}").columns
+    assert "booking_changes" not in segmentation.load_segments(spark, str(tmp_path))[1].columns
+
+
+def test_another_target_is_learned_without_being_an_input(spark, export_folder, tmp_path):
+    recipe = Recipe(target="repeated_guest", oversample_to=None, seed=7)
+    metadata = training.train_from_exports(spark, export_folder, str(tmp_path), "Naive Bayes", recipe=recipe)
+    assert (metadata["target_column"], metadata["seed"]) == ("repeated_guest", 7)
+    assert metadata["feature_columns"] == [name for name in MODEL_INPUTS if name != "repeated_guest"]
+    assert metadata["rows_read"] == outputs.read_table(spark, f"{tmp_path}/{ingest.BOOKINGS}").count()
+
+
 def test_models_made_for_other_inputs_are_refused(spark, data_dir, deployment, tmp_path):
     bundle = load_bundle(spark, f"{deployment}/{training.BUNDLE}")
     publish_bundle(spark, replace(bundle, metadata={"feature_columns": ["lead_time"]}), str(tmp_path))
@@ -95,19 +154,28 @@ def test_the_champion_of_all_models_is_explained_by_a_method_that_suits_it(spark
     explained = queries.explain_champion(spark, data_dir, str(tmp_path))
     board = progress.read_leaderboard(spark, str(tmp_path)).collect()
     assert [row.rank for row in board] == list(range(1, 8)) and board[0].roc_auc > 0.75
-    methods = {"Decision Tree": "tree_shap", "Random Forest": "tree_shap", "KNN": "local_effect"}
+    methods = {"Decision Tree": "tree_shap", "Random Forest": "tree_shap"}
     method = methods.get(board[0].model_name, "kernel_shap")
     assert explained.dropna().groupBy("method").count().collect() == [(method, 12 * forms.count())]
 
 
-def test_quick_training_reuses_its_bundle_and_serves_the_desk(spark, data_dir, forms, tmp_path):
+def test_quick_training_reuses_its_bundle(spark, data_dir, tmp_path):
     first, second = queries.quick_train(spark, data_dir, str(tmp_path)).collect()
     assert first[:8] == (1, False, 1_500, 1_200, 300, 2_000, 2_000, False)
     assert second == (2, True, *first[2:])
-    assert queries.bootstrap_and_review(spark, data_dir, str(tmp_path)).dropna().count() == forms.count()
     assert len(outputs.versions(spark, f"{tmp_path}/{training.BUNDLE}")) == 1
 
 
+def test_a_bootstrapped_desk_reviews_forms_and_explains_them_against_its_source(spark, data_dir, forms, tmp_path):
+    reviewed = queries.bootstrap_and_review(spark, data_dir, str(tmp_path), ["Naive Bayes"]).dropna()
+    expected = serving.decide_with(forms, load_bundle(spark, f"{tmp_path}/{training.BUNDLE}").model)
+    shown = ["form_id", "model_probability", "band", "reasons"]
+    assert sorted(reviewed.select(shown).collect()) == sorted(expected.select(shown).collect())
+    explained = serving.explain_with_deployment(load(spark, data_dir, "intake_forms"), str(tmp_path), str(tmp_path))
+    assert explained.dropna().groupBy("method").count().collect() == [("kernel_shap", 12 * forms.count())]
+    assert explained.columns[-2:] == ["feature_value", "base_value"]
+
+
 def test_quick_training_can_be_forced(spark, data_dir, deployment, tmp_path):
     publish_bundle(spark, load_bundle(spark, f"{deployment}/{training.BUNDLE}"), f"{tmp_path}/{training.BUNDLE}")
     assert training.quick_train(spark, "never read", str(tmp_path)).reused

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stayrisk.operators import oversampling
 from stayrisk.operators.neighbors import Layout, NeighborIndex
@@ -49,6 +50,36 @@ def test_half_reach_finds_nearly_all_and_keeps_its_guarantee(spark):
     assert (found <= 2 * true).all()
 
 
+def test_points_that_cannot_be_told_apart_still_end_in_small_cells(spark):
+    points = spark.range(0, 900, 1, 2).selectExpr("id", "array(1e6 + id * 1e-9D, 1e6D) AS vector")
+    index = NeighborIndex(points, 900, 3, np.asarray, 2, TINY_CELLS)
+    assert index._cells.groupBy("cell").sum("size").agg({"sum(size)": "max"}).first()[0] <= TINY_CELLS.max_cell_points
+    found = index.search(points.where("id = 0"), 1, reach=1.0).orderBy("rank").collect()
+    assert [row.neighbor_id for row in found] == [0, 1, 2]
+
+
+def test_minority_searches_have_high_recall_among_many_rows(spark, medium_dir):
+    history = inputs.history(spark, medium_dir).withColumn("label", F.expr("int(pmod(hash(booking_id), 100) < 43)"))
+    preparer, summary = fit_preparer(history, MODEL_INPUTS)
+    prepared = materialize(preparer.transform(history))
+    rows = prepared.where("label = 1").toPandas().set_index("booking_id")
+    numbers, texts = rows[list(NUMERIC_INPUTS)].to_numpy(float), rows[list(TEXT_INPUTS)].to_numpy()
+    assert len(rows) > 8_000
+
+    def recall(lists):
+        hits = []
+        for base, listed in sorted(lists.collect())[:100]:
+            at = rows.index.get_loc(base)
+            differing = (texts != texts[at]).sum(axis=1) * np.median(numbers.std(axis=0)) ** 2
+            squared = ((numbers - numbers[at]) ** 2).sum(axis=1) + differing
+            hits.append(squared[rows.index.get_indexer(listed)] <= np.sort(squared)[5] + 1e-9)
+        return np.mean(hits)
+
+    neighbors = oversampling.minority_neighbors(prepared, summary).groupBy("booking_id")
+    assert recall(neighbors.agg(F.collect_list("neighbor_id"))) >= 0.97
+    assert recall(oversampling.synthesize(prepared, summary).select("base_id", "neighbor_ids")) >= 0.97
+
+
 def test_fewer_points_than_neighbors_gives_them_all(spark):
     ids, _ = search(spark, np.array([[0.0], [5.0]]), np.array([[4.0], [1.0]]), 11, None, reach=0.5)
     assert ids.tolist() == [[1, 0], [0, 1]]

@@ -7,6 +7,7 @@ import pytest
 from stayrisk.jobs import segmentation
 from stayrisk.operators import kmeans
 from stayrisk.operators.segments import SegmentModel, attach_segment, with_names
+from stayrisk.operators.silhouette import measure_separation
 from stayrisk.plans import inputs, segments
 from stayrisk.schema import SEGMENT_INPUTS
 from stayrisk.sources import outputs
@@ -44,6 +45,24 @@ def test_every_cluster_count_is_measured_truly(spark, data_dir, standardized):
         assert row.silhouette_score == pytest.approx(exact, abs=0.005)
 
 
+def test_twenty_thousand_bookings_are_clustered_tightly(spark, medium_dir):
+    candidates = {row.k: row for row in segments.select_k(spark, medium_dir).collect()}
+    assert all(candidates[k].inertia / 20_000 <= bound for k, bound in {2: 13, 5: 9.9, 8: 8.3}.items())
+    assert max(row.silhouette_score for row in candidates.values()) >= 0.28
+    assert np.mean(column(segments.kmeans_fit(spark, medium_dir), "squared_distance")) <= 9.9
+
+
+def test_a_tighter_tolerance_gets_more_anchors(spark):
+    points = np.random.default_rng(9).standard_t(3, (3_000, 2))
+    rows = spark.createDataFrame(pd.DataFrame(points, columns=list("xy")).reset_index(names="booking_id"))
+    model = SegmentModel("xy", np.zeros(2), np.ones(2), np.array([[-1.0, 0], [1, 0]]))
+    exact = exact_silhouettes(points, (points[:, 0] > 0).astype(int)).mean()
+    with kmeans.scaled_blocks(rows, model, 3_000, 42, "booking_id") as blocks:
+        for tolerance in (1e-2, 2e-5):
+            (measured,) = measure_separation(blocks, [model.centers], tolerance)
+            assert measured.overall == pytest.approx(exact, abs=tolerance)
+
+
 def test_well_separated_groups_are_found(spark):
     rows = spark.range(900).selectExpr("id AS booking_id", "id % 3 * 20 + randn(1) AS x", "3D AS constant")
     best = kmeans.best_candidate(kmeans.compare_cluster_counts(rows, inputs=["x", "constant"]))

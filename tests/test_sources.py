@@ -1,14 +1,20 @@
 """Reading CSV exports, and publishing outputs."""
 
+import csv
 import gzip
+import shutil
+from collections import Counter, defaultdict
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from stayrisk.jobs import ingest
+from stayrisk.jobs import enrichment, ingest
+from stayrisk.operators.cleaning import canonical_name
+from stayrisk.plans import inputs, preparation_sql
 from stayrisk.session import shared_folder
 from stayrisk.sources import exports, outputs
-from tests.helpers import column
+from tests.helpers import assert_same_rows, column, run_sql
 
 # Made up for the test, including the broken lines.
 LONG_EXPORT = (
@@ -72,9 +78,44 @@ def test_a_missing_or_empty_source_is_an_error(spark, tmp_path):
         ingest.read_source(spark, str(tmp_path), str(tmp_path))
 
 
-def test_a_table_without_ids_gets_unique_ones(spark, data_dir, tmp_path):
-    ids = column(ingest.read_source(spark, f"{data_dir}/reservations.parquet", str(tmp_path)), "booking_id")
-    assert len(set(ids)) == len(ids) > 0
+def test_a_table_without_ids_gets_unique_ones_that_survive_a_move(spark, data_dir, tmp_path):
+    numbered = []
+    for folder in (tmp_path / "here", tmp_path / "there"):
+        folder.mkdir()
+        for name in ("a.parquet", "b.parquet"):
+            shutil.copyfile(f"{data_dir}/reservations.parquet", folder / name)
+        numbered.append(ingest.read_source(spark, str(folder), str(tmp_path)).orderBy("booking_id").collect())
+    assert numbered[0] == numbered[1] and [row.booking_id for row in numbered[0]] == list(range(1_000))
+
+
+def test_the_given_exports_are_read_from_a_folder(spark, data_dir, export_folder, tmp_path):
+    bookings = ingest.ingest_exports(spark, export_folder, str(tmp_path)).drop("row_key")
+    assert_same_rows(bookings.toArrow(), run_sql(preparation_sql.KEYED_EXPORT_ROWS, data_dir).drop_columns("row_key"))
+
+
+def test_enriched_exports_keep_their_line_and_extra_columns(spark, data_dir, export_folder, tmp_path):
+    landing = Path(shutil.copytree(export_folder, tmp_path / "landing"))
+    (landing / f"{'n' * 200}.csv").write_text("zeta,adults, blank \n b ,2,\n\nNA,3,\n")
+    extras, seen = {}, defaultdict(Counter)
+    for file in filter(Path.is_file, landing.rglob("*")):
+        header, *lines = csv.reader(file.read_text(encoding="utf-8").split("\n"))
+        names = [canonical_name(name) for name in header]
+        for number, fields in enumerate(lines, 2):
+            if len(fields) == len(names):
+                own = sorted(pair for pair in zip(names, fields) if pair[0] not in (*exports.EXPORT_COLUMNS, "is_canceled"))
+                extras[str(file.relative_to(landing)), number] = own
+                for name, value in own:
+                    seen[name][value] += value not in exports.MISSING_TOKENS
+    fills = {name: min(+counts, key=lambda v: (-counts[v], v), default="Unknown") for name, counts in seen.items()}
+
+    segments = inputs.saved_segments(spark, data_dir)
+    enriched = segments.assign(enrichment.enrich_exports(spark, str(landing), segments, str(tmp_path / "out"))).collect()
+    assert {(row.file_name, row.line_number): list(zip(row.extra_names, row.extra_values)) for row in enriched} == {
+        key: [(name, fills[name] if value in exports.MISSING_TOKENS else value) for name, value in own]
+        for key, own in extras.items()
+    }
+    assert all(row.guest_cluster == row.cluster and row.hotel for row in enriched)
+    assert all(row.total_guests == row.no_of_adults + row.no_of_children for row in enriched)
 
 
 def test_an_ingested_table_is_a_source_with_the_same_ids(spark, tmp_path):

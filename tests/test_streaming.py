@@ -9,7 +9,7 @@ import pytest
 from stayrisk.plans import decisions_sql, inputs, preparation_sql
 from stayrisk.sources.tables import stream_forms
 from stayrisk.streaming import exports, forms
-from stayrisk.streaming.sinks import KeyedTable
+from stayrisk.streaming.sinks import AppendedTable, KeyedTable
 from tests.helpers import assert_same_rows, column, run_sql
 
 
@@ -74,6 +74,14 @@ def test_a_keyed_table_merges_across_compactions_and_ignores_replays(spark, tmp_
         assert dict(table.read(spark).collect()) == {key: batch_id + 1 - key for key in range(batch_id + 1)}
 
 
+def test_an_appended_table_of_a_hundred_batches_is_read_from_a_few_folders(spark, tmp_path):
+    table = AppendedTable(str(tmp_path), "id bigint", fan_in=8)
+    for batch_id in sorted([*range(100), 7, 63, 64]):
+        table.write(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert sorted(column(table.read(spark), "id")) == list(range(100))
+    assert len({Path(file).parent for file in table.read(spark).inputFiles()}) == 1 + 4 + 4
+
+
 def test_each_export_is_ingested_once(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
