@@ -102,8 +102,9 @@ class Hashes:
 
 @dataclass(frozen=True)
 class Words(Hashes):
-    """The hashes of each text's words in order, with their lengths in bytes."""
+    """The hashes of each text's words in order, with the places and lengths of the words in bytes."""
 
+    starts: np.ndarray
     lengths: np.ndarray
 
 
@@ -155,9 +156,9 @@ class Texts:
         edge[self.bounds] = True
         starts = np.flatnonzero(edge[:-1] & inside)
         lengths = np.flatnonzero(edge[1:] & inside) + 1 - starts
-        return Words(self._hashed(starts, lengths), np.searchsorted(starts, self.bounds), lengths)
+        return Words(self.hashed(starts, lengths), np.searchsorted(starts, self.bounds), starts, lengths)
 
-    def _hashed(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def hashed(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A hash of each stretch of bytes, read eight at a time."""
         padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
         eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))

@@ -43,7 +43,7 @@ def test_recall_at_the_threshold_with_a_small_sample_and_no_link_below_it(spark)
     generator = np.random.default_rng(4)
     units = unit_vectors(generator.normal(size=(1_000, 64)))
     vectors = np.vstack([units, at_cosine(generator, units, np.repeat([[0.98001], [0.97999]], 500, axis=0))])
-    rows = spark.createDataFrame(pa.table({"vec_id": range(2_000), "embedding": vectors.tolist(), "label": [0] * 2_000}))
+    rows = small_table(spark, [(key, vector, 0) for key, vector in enumerate(vectors.tolist())], SCHEMA)
     links = np.array(column(embedding_groups(rows, sample_size=600).orderBy("vec_id"), "n_links")).reshape(4, 500)
     assert links[0].tolist() == links[2].tolist() and links.max() == 1
     assert links[0].mean() >= 0.97 and not links[1::2].any()
@@ -55,8 +55,8 @@ def test_crowded_buckets_give_the_counts_and_groups_of_all_pairs(spark, tmp_path
     vectors = generator.normal(size=(900, 32))
     vectors[::3] = vectors[0] + generator.normal(0, 0.04, (300, 32))
     vectors[1:300:3], vectors[2:100:3] = vectors[0], vectors[302:400:3] * 7
-    columns = {"vec_id": generator.permutation(900), "embedding": vectors.tolist(), "label": generator.integers(2, size=900)}
-    embeddings = pa.table(columns).cast(pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"}))
+    stored, labels = pa.array(vectors.tolist(), pa.list_(pa.float32())), generator.integers(2, size=900)
+    embeddings = pa.table({"vec_id": generator.permutation(900), "embedding": stored, "label": labels})
     pq.write_table(embeddings, tmp_path / "embeddings.parquet")
     with duckdb.connect() as connection:
         connection.register("embeddings", embeddings)

@@ -25,7 +25,8 @@ def plain_signatures(text, chain=3, distance=1):
 
 @pytest.mark.parametrize("spotting", [{}, {"chain": 2, "distance": 2}])
 def test_signatures_overlap_as_the_chains_of_words_do(spark, spotting):
-    texts = [*near_copies(1)[:40], "The cat, and THE dog\n\nfür Bären; the", "the cat and the dog", "the of", "?", None]
+    texts = ["The cat, and THE dog\n\nfür Bären; the", "the cat and the dog", "the of", "?", None]
+    texts += near_copies(1)[:40]
     signed = fingerprints.with_fingerprints(table(spark, texts), **spotting)
     found = list(map(set, column(signed.orderBy("doc_id"), "signatures")))
     expected = [plain_signatures(text, **spotting) for text in texts]

@@ -74,7 +74,8 @@ def test_the_query_flattens_the_given_sources(spark, large_dir):
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     def mixed(documents):
         profiled = mixing.with_tokens_and_topic(documents)
-        return fit_mixture(profiled).draw(profiled).select("doc_id", "tokens", "topic", "probability", "sampled").collect()
+        drawn = fit_mixture(profiled).draw(profiled)
+        return drawn.select("doc_id", "tokens", "topic", "probability", "sampled").collect()
 
     rows = mixed(odd_documents)
     assert len(rows) == 11 and len(set(rows)) == 10 and all(0 <= row.probability <= 1 for row in rows)

@@ -32,6 +32,7 @@ IDENTIFIERS = {
     "DE89 3704 0044 0532 0130 00": "iban",
     "078-05-1120": "ssn",
 }
+FRAGMENTS = [*IDENTIFIERS, *"@. -\nİßǅ²9", "Dr. ", "Anna ", "O'Neil", "Straße", "İz", "a"]
 
 
 def replaced(text):
@@ -104,7 +105,7 @@ def test_clean_text_is_left_alone(text):
     assert replace_in_text(SURROGATES, text) == (text, [])
 
 
-@given(st.lists(st.sampled_from([*IDENTIFIERS, *"@. -\nİßǅ²9", "Dr. ", "Anna ", "O'Neil", "Straße", "İz", "a"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 @settings(max_examples=300, deadline=None)
 def test_only_the_mentions_change(text):
     def between(text, spans):

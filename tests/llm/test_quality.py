@@ -61,7 +61,7 @@ def test_only_sound_labels_outside_the_held_out_part_are_learned_from(spark, dat
 
 def test_the_cut_is_an_exact_quantile_and_spares_a_clean_corpus(spark, large_dir, model):
     good = corpus.load(spark, large_dir, "labels").where("quality = 1")
-    clean = corpus.load(spark, large_dir, "documents").join(good, "doc_id").where("n_chars > 500").dropDuplicates(["text"])
+    clean = corpus.load(spark, large_dir, "documents").join(good, "doc_id").dropDuplicates(["text"])
     assert np.mean(column(model.classify(clean), "predicted")) > 0.995
     assert model.classify(clean, reject_share=0.2).where("predicted = 0").count() == round(0.2 * clean.count())
 

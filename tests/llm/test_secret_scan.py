@@ -21,7 +21,7 @@ PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "[ab]", "[^a]", ".", "(?i:A)", r"\x63", ""]),
     lambda inner: st.one_of(
         st.tuples(inner, st.sampled_from(["", "|"]), inner).map("".join),
-        st.tuples(inner.map("({})".format), st.sampled_from(["*", "+", "?", "{2}", "{0,2}", "{2,}", "{0}"])).map("".join),
+        st.tuples(inner.map("({})".format), st.sampled_from("* + ? {2} {0,2} {2,} {0}".split())).map("".join),
     ),
     max_leaves=5,
 )
