@@ -165,8 +165,8 @@ def shapley_by_many_orders(predict, booking, starts):
 def test_a_condensed_background_stands_in_for_the_whole_history(spark, data_dir, history, forms):
     model = inputs.saved_logistic(spark, data_dir)
     explained = attribution.explain(forms, model, history, "form_id").rows.orderBy("form_id").collect()[::10]
-    starts = slots_of(history, model.encoder)
-    true = np.array([shapley_by_many_orders(model.classifier.probabilities, row.feature_values, starts) for row in explained])
+    starts, predict = slots_of(history, model.encoder), model.classifier.probabilities
+    true = np.array([shapley_by_many_orders(predict, row.feature_values, starts) for row in explained])
     assert np.abs([row.contributions for row in explained] - true).sum() <= 0.3 * np.abs(true).sum()
 
 
@@ -176,9 +176,8 @@ def test_the_review_queue_is_explained_by_a_published_neighbor_model(spark, data
     points = slots_of(history, encoder)
     predict = partial(neighbor_votes, points=points, labels=np.array(column(history, "label")))
     starts = points[np.isin(column(history, "booking_id"), table.background_ids[0])]
-    values, found = (
-        table.pivot(index="form_id", columns="slot", values=name)[encoder.names] for name in ("slot_value", "contribution")
-    )
+    wide = table.pivot(index="form_id", columns="slot", values=["slot_value", "contribution"])
+    values, found = wide["slot_value"][encoder.names], wide["contribution"][encoder.names]
     assert values.index.tolist() == sorted(column(decisions.input_warnings(spark, data_dir), "form_id"))
     assert len(starts) == 40 and table.base_value.tolist() == pytest.approx([predict(starts).mean()] * len(table))
     scores = table.groupby("form_id").probability.first()

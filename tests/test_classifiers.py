@@ -157,7 +157,8 @@ def test_the_support_vector_machine_is_close_to_the_exact_hinge_solution(spark):
     for _ in range(10_000):
         slopes = signs - kernel @ dual
         up, down = np.where(dual < high, slopes, -np.inf).argmax(), np.where(dual > low, slopes, np.inf).argmin()
-        step = min(high[up] - dual[up], dual[down] - low[down], (slopes[up] - slopes[down]) / (2.001 - 2 * kernel[up, down]))
+        best = (slopes[up] - slopes[down]) / (2.001 - 2 * kernel[up, down])
+        step = min(best, high[up] - dual[up], dual[down] - low[down])
         dual[[up, down]] += step, -step
     assert np.abs(machine.scores(slots) - (kernel @ dual + slopes[up])).mean() < 0.05
 

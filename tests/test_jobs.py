@@ -79,7 +79,8 @@ def test_a_deployment_serves_the_whole_desk_review(spark, data_dir, deployment,
         for entry in row.drivers:
             if (slot := slots[entry.driver]).kind == "num":
                 assert entry.slot_value == pytest.approx((form[slot.feature] - slot.mean) / slot.scale)
-    (origin,) = outputs.read_table(spark, f"{deployment}/{serving.DRIVERS}")[["method", "base_value"]].distinct().collect()
+    stored = outputs.read_table(spark, f"{deployment}/{serving.DRIVERS}")
+    (origin,) = stored.select("method", "base_value").distinct().collect()
     assert origin.method == "kernel_shap" and 0 < origin.base_value < 1
 
 

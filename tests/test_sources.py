@@ -96,20 +96,20 @@ def test_the_given_exports_are_read_from_a_folder(spark, data_dir, export_folder
 def test_enriched_exports_keep_their_line_and_extra_columns(spark, data_dir, export_folder, tmp_path):
     landing = Path(shutil.copytree(export_folder, tmp_path / "landing"))
     (landing / f"{'n' * 200}.csv").write_text("zeta,adults, blank \n b ,2,\n\nNA,3,\n")
-    extras, seen = {}, defaultdict(Counter)
+    extras, seen, known = {}, defaultdict(Counter), (*exports.EXPORT_COLUMNS, "is_canceled")
     for file in filter(Path.is_file, landing.rglob("*")):
         header, *lines = csv.reader(file.read_text(encoding="utf-8").split("\n"))
         names = [canonical_name(name) for name in header]
         for number, fields in enumerate(lines, 2):
             if len(fields) == len(names):
-                own = sorted(pair for pair in zip(names, fields) if pair[0] not in (*exports.EXPORT_COLUMNS, "is_canceled"))
+                own = sorted(pair for pair in zip(names, fields) if pair[0] not in known)
                 extras[str(file.relative_to(landing)), number] = own
                 for name, value in own:
                     seen[name][value] += value not in exports.MISSING_TOKENS
     fills = {name: min(+counts, key=lambda v: (-counts[v], v), default="Unknown") for name, counts in seen.items()}
 
     segments = inputs.saved_segments(spark, data_dir)
-    enriched = segments.assign(enrichment.enrich_exports(spark, str(landing), segments, str(tmp_path / "out"))).collect()
+    enriched = segments.assign(enrichment.enrich_exports(spark, str(landing), segments, str(tmp_path))).collect()
     assert {(row.file_name, row.line_number): list(zip(row.extra_names, row.extra_values)) for row in enriched} == {
         key: [(name, fills[name] if value in exports.MISSING_TOKENS else value) for name, value in own]
         for key, own in extras.items()
