@@ -123,8 +123,9 @@ def _pieces(
     for batch in batches:
         done = 0
         for texts in Texts.of(batch["text"]).runs(_RUN_BYTES):
-            ids, bounds = encoder.value.encode(texts)
-            ids, sizes = np.insert(ids, bounds[1:], separator).astype("<u4", copy=False), np.diff(bounds) + 1
+            encoded = [encoder.value.encode(texts[place].decode(errors="replace")) for place in range(len(texts))]
+            bounds = bounds_of(np.array([len(own) for own in encoded]))
+            ids, sizes = np.insert(np.concatenate(encoded, dtype="<u4"), bounds[1:], separator), np.diff(bounds) + 1
             counts = -(-sizes // window)
             owners, starts = np.repeat(np.arange(len(texts)), counts), window * ranges(0, counts)
             lengths = np.minimum(window, sizes[owners] - starts)

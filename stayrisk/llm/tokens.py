@@ -1,25 +1,23 @@
-"""Token ids of whole texts under a byte-level BPE vocabulary."""
+"""Token ids of whole texts under a vocabulary file of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
+from collections.abc import Callable
+from contextlib import suppress
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from stayrisk.llm.texts import Texts, bounds_of
-
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# Each task process remembers the ids of this many bytes of words.
-_MEMO_BYTES = 16 << 20
-_WORDS_PER_CALL = 2_000
+# How byte-level BPE cuts a text into words, and the bytes that stand for themselves in its vocabulary files.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
 
 
 def default_vocabulary() -> Path:
@@ -30,60 +28,60 @@ def default_vocabulary() -> Path:
 
 
 class Encoder:
-    """A tokenizer that encodes each different word only once.
+    """A tokenizer that can be sent to tasks, so that they need no access to its file.
 
-    A byte-level tokenizer never lets a token run from a visible character into a following space, so a
-    text cut at such places has the ids of its parts. Any other kind of tokenizer gets whole texts.
+    A plain byte-level BPE vocabulary is applied by ``tiktoken``, which gives the same ids five times faster.
     """
 
     def __init__(self, vocabulary: str | Path) -> None:
         self.definition = Path(vocabulary).read_text(encoding="utf-8")
-        self.by_word = _splits_at_spaces(json.loads(self.definition))
-        self.largest_id = max(Tokenizer.from_str(self.definition).get_vocab().values())
-        self.words, self.encoded = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, without added special tokens, and the bounds of each text's ids."""
-        cut = np.zeros(len(texts.data) + 1, bool)
-        if self.by_word:
-            cut[1:-1] = (texts.data[1:] == 32) & (texts.data[:-1] > 32) & (texts.data[:-1] < 127)
-        cut[texts.bounds] = True
-        cuts = np.flatnonzero(cut)
-        parts = Texts(texts.data, cuts).strings().dictionary_encode()
-        encoded = self._looked_up(parts.dictionary).take(parts.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
+        tokenizer = Tokenizer.from_str(self.definition)
+        self.largest_id = max(tokenizer.get_vocab().values())
+        self.special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self.ranks = _byte_ranks(tokenizer) if _merges_by_rank(tokenizer, json.loads(self.definition)) else None
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, without added special tokens."""
+        if self.ranks:
+            # Its pattern matcher gives up on enormous runs of white space.
+            with suppress(ValueError):
+                return self._by_rank(text, allowed_special="all")
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _by_rank(self) -> Callable[..., np.ndarray]:
+        encoding = tiktoken.Encoding("own", pat_str=_WORDS, mergeable_ranks=self.ranks, special_tokens=self.special)
+        return encoding.encode_to_numpy
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _looked_up(self, words: pa.Array) -> pa.Array:
-        """The ids of each of these different words, from the memo where it has them."""
-        wanted = pc.index_in(self.words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-
-        sizes, ids = [], []
-        for some in itertools.batched(new.to_pylist(), _WORDS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                sizes.append(len(encoding))
-                ids += encoding.ids
-        fresh = pa.LargeListArray.from_arrays(bounds_of(np.array(sizes, np.int64)), np.array(ids, np.uint32))
-        encoded = pa.concat_arrays([self.encoded, fresh])
-        if self.words.nbytes + new.nbytes <= _MEMO_BYTES:
-            self.words, self.encoded = pa.concat_arrays([self.words, new]), encoded
-        return encoded.take(places)
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    spanning = any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", ()))
-    return plain and not spanning and not definition.get("normalizer")
+
+def _merges_by_rank(tokenizer: Tokenizer, definition: dict) -> bool:
+    """Whether this is unadorned byte-level BPE, whose ids follow its merges and whose tokens encode to themselves.
+
+    Merging whichever neighbors give the lowest id is then the same as following the list of merges.
+    """
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    if definition.get("normalizer") or splitter.get("type") != "ByteLevel" or model["type"] != "BPE":
+        return False
+    stripping = any(token[flag] for token in definition["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
+    options = (model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    if stripping or any(options) or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return False
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    ordinary = model["vocab"].keys() - {token["content"] for token in definition["added_tokens"]}
+    complete = len(ordinary) == 256 + len(ids) and ids == sorted(ids)
+    return complete and all(len(tokenizer.model.tokenize(token)) == 1 for token in merged)
+
+
+def _byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
+    hidden = (value for value in range(256) if value not in _VISIBLE_BYTES)
+    stand_ins, special = dict(enumerate(hidden, 256)), tokenizer.get_added_tokens_decoder()
+    tokens = tokenizer.get_vocab().items()
+    return {token.translate(stand_ins).encode("latin-1"): number for token, number in tokens if number not in special}
