@@ -19,7 +19,7 @@ _COUNTRY_CODE = r"\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})"
 # The first format that fits wins. A group is named after its kind, with a number where the kind has several.
 _IDENTIFIER = re.compile(
     rf"""
-    (?<![\w+-]) (?P<email> \w[\w.%+-]{{0,63}} @ (?:[\w-]{{1,63}}\.){{1,8}} [^\W\d_]{{2,24}} )
+    (?<![A-Za-z0-9]) (?P<email> \w[\w.%+'-]{{0,63}} @ (?:[\w-]{{1,63}}\.){{1,8}} [^\W\d_]{{2,24}} )
     | (?<![A-Za-z0-9]) (?:
         (?P<iban> [A-Z]{{2}}[0-9]{{2}} (?:\ ?[A-Z0-9]{{4}}){{2,7}} (?:\ ?[0-9]{{1,3}})? )
       | (?P<ipv6> (?:[0-9A-Fa-f]{{1,4}}::?){{2,7}} [0-9A-Fa-f]{{1,4}} )

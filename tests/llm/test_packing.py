@@ -15,7 +15,7 @@ from stayrisk.llm.packing import Windows, pack_documents, sequences
 from stayrisk.llm.tokens import Encoder, default_vocabulary
 from tests.llm.helpers import table
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "the", "'s", "'", "12", "é", "世", ".", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u2003\x1ca'é世.", "  ", "the", "'s", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +85,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = pack_documents(table(spark, [" a" * 7, " a" * 9]), window=12, separator=70_000)
     rows = sorted(sequences(pieces, window=12, padding=9).collect(), key=lambda row: row.doc_ids)
     assert [(row.doc_ids, row.lengths) for row in rows] == [([0], [8]), ([1], [10])]
-    assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == [[257] * 7 + [70_000], [257] * 9 + [70_000, 9, 9]]
+    unpadded, padded = (np.frombuffer(row.ids, "<u4").tolist() for row in rows)
+    assert (unpadded, padded) == ([257] * 7 + [70_000], [257] * 9 + [70_000, 9, 9])
 
 
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents, plain_ids):

@@ -54,6 +54,12 @@ def test_an_identifier_keeps_its_kind_and_layout(value, kind):
     assert replace_in_text(Surrogates("other key"), value)[0] not in text
 
 
+def test_an_address_is_found_whole_beside_punctuation():
+    text = "-a.b@example.com, +c@example.org; 'o'neil@example.net'"
+    found = [text[entity.start : entity.end] for entity in find_entities(text)]
+    assert found == ["a.b@example.com", "c@example.org", "o'neil@example.net"]
+
+
 def test_checksums_stay_valid():
     assert luhn_remainder(replaced("4111111111111111")) == 0 == luhn_remainder(replaced("378282246310005"))
     assert iban_remainder(replaced("GB82WEST12345698765432")) == 1
