@@ -102,12 +102,13 @@ def quick_train(
     specs = {spec.name: spec for spec in catalog.resolve(models)}
     history, recipe, _ = _labelled_history(spark, source, output, recipe, strict=True)
     behavior = history.select("booking_id", *recipe.segment_inputs)
-    # So few rows are not worth a task per input file on every pass.
-    sample, segment_sample = in_parallel(
+    drawn, segment_sample = in_parallel(
         spark,
         lambda: materialize(stratified_sample(_snapshot(history, recipe), QUICK_ROWS, recipe.seed).repartition(1)),
         lambda: materialize(sample_rows(behavior, QUICK_SEGMENT_ROWS, recipe.seed)),
     )
+    # The sample has a fixed size. Once Spark knows that it is one partition, it plans no shuffles for it.
+    sample = drawn.coalesce(1)
     with evaluation.holdout_trials(stratified_split(sample, recipe.test_share, recipe.seed), recipe) as run:
         results = {trial.result["model_name"]: trial.result for trial in run(*specs.values())}
     ranked = outputs.publish_report(evaluation.leaderboard(spark, results.values()), f"{output}/{LEADERBOARD}")
