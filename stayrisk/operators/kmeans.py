@@ -39,6 +39,8 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 
 _SEEDING_ROWS = 4_096
+# Any step towards the mean that is less than twice as long still lowers the total squared distance.
+_LONG_STRIDE = 1.95
 
 
 class Refinement(NamedTuple):
@@ -121,7 +123,7 @@ def _standardize(rows: DataFrame, inputs: Sequence[str]) -> tuple[SegmentModel,
 
 def _fit_centers(blocks: Blocks, counts: Sequence[int], seed: int) -> list[np.ndarray]:
     """Per count, the settled start with the lowest total squared distance."""
-    settled = [centers for centers, _, _ in _refine(blocks, _first_centers(blocks, counts, seed))]
+    settled = [centers for centers, _, _ in _refine(blocks, _first_centers(blocks, counts, seed), _LONG_STRIDE)]
 
     def costs(block: np.ndarray) -> list[float]:
         vectors = np.ascontiguousarray(block["vector"])
@@ -168,14 +170,19 @@ def _spread_out_centers(points: np.ndarray, weights: np.ndarray, k: int, generat
     return np.array(centers)
 
 
-def _refine(blocks: Blocks, starts: Sequence[np.ndarray]) -> list[Refinement]:
-    """Lloyd's algorithm over all rows; one pass advances every clustering that has not settled."""
-    results, moving = {}, dict(enumerate(starts))
+def _refine(blocks: Blocks, starts: Sequence[np.ndarray], stride: float = 1.0) -> list[Refinement]:
+    """Lloyd's algorithm over all rows; one pass advances every clustering that has not settled.
+
+    A center that keeps its direction goes ``stride`` times as far, which saves passes where it creeps.
+    """
+    results, moving, last_steps = {}, dict(enumerate(starts)), {}
     for iteration in range(1, MAX_ITERATIONS + 1):
         for (number, before), totals in zip(list(moving.items()), _totals(blocks, list(moving.values()))):
-            moving[number] = moved_centers(before, totals)
-            results[number] = Refinement(moving[number], totals[:, -1].astype(np.int64), iteration)
-            if np.sum((moving[number] - before) ** 2) <= TOLERANCE:
+            results[number] = Refinement(moved_centers(before, totals), totals[:, -1].astype(np.int64), iteration)
+            step = results[number].centers - before
+            onward = (step * last_steps.get(number, 0)).sum(axis=1, keepdims=True) > 0
+            moving[number], last_steps[number] = results[number].centers + (stride - 1) * onward * step, step
+            if np.sum(step**2) <= TOLERANCE:
                 del moving[number]
         if not moving:
             break

@@ -15,11 +15,10 @@ from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stayrisk.functions.sql import array, named, quoted
+from stayrisk.functions.sql import named, quoted
 from stayrisk.functions.values import as_number, non_empty
-from stayrisk.operators.frames import top_per_group
+from stayrisk.operators.frames import melt, top_per_group
 from stayrisk.operators.profiling import LOW_CARDINALITY_LIMIT, split_by_type, value_counts
 from stayrisk.operators.sampling import ClassSizes
 from stayrisk.session import in_parallel
@@ -117,18 +116,20 @@ def summarize(rows: DataFrame, inputs: Sequence[str], rules: CategoryRules = USU
 
 
 def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[ClassSizes, dict[str, tuple[Moments, Moments]]]:
+    """Columns are melted, since one wide aggregate outgrows what the JVM compiles and takes three times as long."""
     types = dict(rows.dtypes)
+    # A constant column gets its moments from its extremes, free of rounding noise.
+    measures = {
+        "size": "count(*)",
+        "mean": "IF(min(value) = max(value), min(value), avg(value))",
+        "variance": "IF(min(value) = max(value), 0D, var_pop(value))",
+    }
     # A constant in the first place counts the rows.
     values = ["0D", *(as_number(quoted(name), types[name]) for name in columns)]
-    numbers = {f"value_{place}": value for place, value in enumerate(values)}
-    measures = array(f"array(count({x}), min({x}), max({x}), sum({x}), var_pop({x}))" for x in numbers)
+    groups = melt(rows, values, ["label"]).where("value IS NOT NULL").groupBy("place", "label").agg(*named(measures))
     found = defaultdict(Moments)
-    for label, measured in rows.select("label", *named(numbers)).groupBy("label").agg(F.expr(measures)).collect():
-        for place, (count, low, high, total, variance) in enumerate(measured):
-            if count:
-                # A constant column gets its moments from its extremes, free of rounding noise.
-                mean, variance = (low, 0.0) if low == high else (total / count, variance)
-                found[place, label] = Moments(int(count), mean, variance)
+    for row in groups.collect():
+        found[row.place, row.label] = Moments(row.size, row.mean, row.variance)
     sizes = found[0, 0].count, found[0, 1].count
     return sizes, {name: (found[place, 0], found[place, 1]) for place, name in enumerate(columns, 1)}
 
