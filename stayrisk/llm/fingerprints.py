@@ -64,7 +64,7 @@ def alike(own: str, theirs: str, min_percent: int = MIN_PERCENT) -> str:
     """An expression for whether ``likeness`` reaches ``min_percent``. Sets too unequal in length are not opened."""
     sizes = f"size({own})", f"size({theirs})"
     bounds = f"least({', '.join(sizes)})", f"size(array_intersect({own}, {theirs}))"
-    return f"({' AND '.join(_suffices(overlap, *sizes, min_percent) for overlap in bounds)})"
+    return f"({' AND '.join(grouping.suffices(overlap, *sizes, min_percent) for overlap in bounds)})"
 
 
 def with_fingerprints(documents: DataFrame, **spotting: Sequence[str] | int) -> DataFrame:
@@ -113,10 +113,6 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _suffices(overlap: str, size: str, other_size: str, percent: int) -> str:
-    return f"{100 + percent}L * {overlap} >= {percent}L * ({size} + {other_size})"
-
-
 def _index(originals: DataFrame, percent: int) -> DataFrame:
     """The index lists with several members. ``remaining`` counts a member's signatures from this one on.
 
@@ -142,12 +138,12 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
     counted = materialize(grouping.with_totals(members, "component_id", {"fellows": "count(*)"}))
     totals = {"home": "max(struct(fellows, component_id)).component_id", "shortest": "min(size)"}
     listed = grouping.with_totals(counted, "bucket", totals)
-    hopeful = materialize(listed.where(_suffices("remaining", "size", "shortest", percent)))
+    hopeful = materialize(listed.where(grouping.suffices("remaining", "size", "shortest", percent)))
     return (
         hopeful.where("component_id <> home")
         .alias("a")
         .join(hopeful.alias("b"), "bucket")
         .where("a.component_id < b.component_id OR b.component_id = b.home")
-        .where(_suffices("least(a.remaining, b.remaining)", "a.size", "b.size", percent))
+        .where(grouping.suffices("least(a.remaining, b.remaining)", "a.size", "b.size", percent))
         .selectExpr("a.node", "b.node AS other")
     )

@@ -18,6 +18,11 @@ from stayrisk.session import materialize, ship_package
 _SALTS = 32
 
 
+def suffices(overlap: str, size: str, other_size: str, percent: int) -> str:
+    """An expression for whether two sets with this overlap share ``percent`` of their union, in whole numbers."""
+    return f"{100 + percent}L * {overlap} >= {percent}L * ({size} + {other_size})"
+
+
 def with_totals(
     rows: DataFrame, key: str, totals: Mapping[str, str], having: str = "true", salt_by: str = "node"
 ) -> DataFrame:
@@ -104,7 +109,7 @@ def compare_in_tiles(
     block = "IF(resting, active_blocks, 0) + pmod(xxhash64(node, bucket), IF(resting, resting_blocks, active_blocks))"
     partners = "sequence(0L, active_blocks + IF(resting, 0, resting_blocks) - 1)"
     tiles = (
-        with_totals(members, "bucket", counts)
+        with_totals(members, "bucket", counts, "active_blocks > 0")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr(
             *members.columns,

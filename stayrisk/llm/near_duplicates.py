@@ -101,8 +101,7 @@ def _links_to_leaders(followers: DataFrame, sets: DataFrame, percent: int) -> Da
     pairs = followers.selectExpr("node", "leader AS other").distinct()
     paired = pairs.join(sets, "node").join(sets.toDF("other", "theirs"), "other")
     overlap = "size(array_intersect(shingles, theirs))"
-    similar = paired.where(f"{100 + percent}L * {overlap} >= {percent}L * (size(shingles) + size(theirs))")
-    return similar.select("node", "other")
+    return paired.where(grouping.suffices(overlap, "size(shingles)", "size(theirs)", percent)).select("node", "other")
 
 
 def _unsettled(followers: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -122,8 +121,9 @@ def _unsettled(followers: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     )
     hopeful = grouping.with_totals(hopeful, "component_id", {"fellows": "count(*)"})
     left = materialize(mixed.select("bucket", "node").join(hopeful, "node"))
-    totals = {**_SPAN, "home": "max(struct(fellows, component_id)).component_id"}
-    merged = grouping.with_totals(left, "bucket", totals, "first_id < last_id").selectExpr(
+    totals = {**_SPAN, "home": "max(struct(fellows, component_id)).component_id", "shortest": "min(size)"}
+    measured = grouping.with_totals(left, "bucket", totals, "first_id < last_id")
+    merged = measured.where(grouping.suffices("count", "size", "shortest", percent)).selectExpr(
         "home AS bucket", "node", "component_id", f"size + {_ROW_WEIGHT} AS weight", "component_id = home AS resting"
     )
     return materialize(merged.distinct())
