@@ -1,12 +1,14 @@
 """Near-duplicate embeddings: candidates from binary hash tables, confirmed on the original vectors.
 
-Equal vectors are folded into one that counts for all of them. The members of a bucket are compared in
-tiles of bounded size, which return counts and spanning links rather than pairs. A pair that meets in
-several tables is counted only in the first.
+Equal vectors are folded into one that counts for all of them. Vectors within half the allowed angle of one
+pivot are all linked with each other, and are counted as a clique without comparing them. The other members
+of a bucket are compared in tiles of bounded size, which return counts and spanning links rather than
+pairs. A pair that meets in several tables is counted only in the first.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.functions.sql import named
+from stayrisk.functions.sql import literal
 from stayrisk.llm import grouping
 from stayrisk.llm.binary_codes import fit_coder, unit_vectors
 from stayrisk.operators.arrays import pieces, to_column, to_matrix
@@ -94,17 +96,44 @@ def _keys(vectors: DataFrame, min_cosine: float, tables: int, recall: float, sam
 
 
 def _search(coded: DataFrame, min_cosine: float) -> DataFrame:
-    """Compare the vectors of each bucket. Of buckets with the same members, only the first table's is needed."""
+    """Rows of ``node``, some of its ``links``, and an ``other`` node of its component."""
     entries = coded.selectExpr("node", "label", "size(embedding) AS length", "posexplode(keys) AS (table_no, key)")
     keyed = entries.selectExpr("node", "table_no", "xxhash64(label, length, table_no, key) AS bucket")
-    roles = named({"table_no": "min(table_no)", "weight": "1", "resting": "false"})
-    members = materialize(grouping.shared_buckets(keyed).groupBy("bucket", "node").agg(*roles))
-    schema = "node bigint, other bigint, links bigint"
-    return grouping.compare_in_tiles(members, coded, VECTORS_PER_BLOCK, partial(_rerank, min_cosine), schema)
+    # Of buckets with the same members, only the first table's is needed.
+    buckets = grouping.shared_buckets(keyed).groupBy("bucket", "leader", "node")
+    members = materialize(buckets.agg(F.min("table_no").alias("table_no")))
+
+    cliques = materialize(_cliques(members, coded, min_cosine))
+    marked = materialize(members.join(cliques, "node", "left"))
+    roles = grouping.with_totals(marked, "bucket", {"largest": "max(struct(fellows, clique)).clique"}).selectExpr(
+        "bucket", "node", "table_no", "clique", "1 AS weight", "coalesce(clique = largest, false) AS resting"
+    )
+    rerank, schema = partial(_rerank, min_cosine), "node bigint, other bigint, links bigint"
+    compared = grouping.compare_in_tiles(materialize(roles), coded, VECTORS_PER_BLOCK, rerank, schema)
+    return compared.union(cliques.selectExpr("node", "other", "fellows - copies"))
+
+
+def _cliques(members: DataFrame, coded: DataFrame, min_cosine: float) -> DataFrame:
+    """The nodes within half the allowed angle of their smallest leader, and how many rows each such clique has."""
+
+    def dot(one: str, other: str) -> str:
+        return f"aggregate(zip_with({one}, {other}, (a, b) -> double(a) * b), 0D, (sum, term) -> sum + term)"
+
+    pivots = members.groupBy("node").agg(F.min("leader").alias("clique"))
+    paired = pivots.join(coded, "node").join(coded.selectExpr("node AS clique", "embedding AS center"), "clique")
+    # Where the squares overflow or vanish, the cosine comes out too low, which leaves the node to the tiles.
+    lengths = (f"sqrt(greatest({dot(name, name)}, 1e-200D))" for name in ("embedding", "center"))
+    cosine = f"nanvl({dot('embedding', 'center')} / {' / '.join(lengths)}, 0D)"
+    near = paired.where(f"{cosine} >= {literal(math.cos(math.acos(min_cosine) / 2) + 1e-9)}")
+    totals = {"other": "min(node)", "fellows": "sum(copies)"}
+    return grouping.with_totals(materialize(near.select("node", "copies", "clique")), "clique", totals)
 
 
 def _rerank(min_cosine: float, tile: pa.Table) -> pa.Table:
-    """For each vector with links in one tile: how many rows it is linked with, and its group's smallest id."""
+    """For each vector with links in one tile: how many rows it is linked with, and its group's smallest id.
+
+    Pairs within one clique are counted elsewhere. A node without a clique gets NaN, which equals nothing.
+    """
     units = unit_vectors(to_matrix(tile["embedding"].chunk(0)))
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     probes, targets = np.flatnonzero(tile["probe"].to_numpy()), np.flatnonzero(tile["target"].to_numpy())
@@ -113,6 +142,8 @@ def _rerank(min_cosine: float, tile: pa.Table) -> pa.Table:
     if np.array_equal(probes, targets):
         linked = np.triu(linked, 1)
     if linked.any():
+        cliques = tile["clique"].chunk(0).dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        linked &= cliques[probes, None] != cliques[targets]
         for earlier in to_matrix(tile["keys"].chunk(0)).T[: tile["table_no"][0].as_py()]:
             linked &= earlier[probes, None] != earlier[targets]
 

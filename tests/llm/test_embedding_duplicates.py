@@ -53,7 +53,7 @@ def test_crowded_buckets_give_the_counts_and_groups_of_all_pairs(spark, tmp_path
     monkeypatch.setattr(embedding_duplicates, "VECTORS_PER_BLOCK", 60)
     generator = np.random.default_rng(5)
     vectors = generator.normal(size=(900, 32))
-    vectors[::3] = vectors[0] + generator.normal(0, 0.04, (300, 32))
+    vectors[::3] = vectors[0] + generator.normal(0, 0.06, (300, 32))
     vectors[1:300:3], vectors[2:100:3] = vectors[0], vectors[302:400:3] * 7
     stored, labels = pa.array(vectors.tolist(), pa.list_(pa.float32())), generator.integers(2, size=900)
     embeddings = pa.table({"vec_id": generator.permutation(900), "embedding": stored, "label": labels})
@@ -64,6 +64,13 @@ def test_crowded_buckets_give_the_counts_and_groups_of_all_pairs(spark, tmp_path
     assert_same_rows(queries.near_duplicate_embeddings(spark, str(tmp_path)).toArrow(), expected)
 
 
+def test_a_crowd_of_nearly_equal_vectors_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "_rerank", lambda *arguments: 1 / 0)
+    vectors = np.random.default_rng(6).normal(1, 0.001, (3_000, 16)).tolist()
+    groups = embedding_groups(small_table(spark, [(key, vector, 0) for key, vector in enumerate(vectors)], SCHEMA))
+    assert groups.groupBy("n_links", "component_id").count().collect() == [(2_999, 0, 3_000)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     records = [(key, vector, 0) for key, vector in enumerate(unusable * 2, 10)]
