@@ -92,10 +92,12 @@ class QualityModel:
     def cut(self, documents: DataFrame, reject_share: float | None = None) -> float:
         """The exact quantile of all documents' strengths below which ``reject_share`` of them lie.
 
-        By default that share is the expected share of poor documents, so a clean corpus loses none.
+        By default that is the share of all documents whose chance of being good is under ``PASS_SCORE``,
+        so a clean corpus is not made to give up its weakest documents.
         """
         strengths = materialize(self.ranker.with_strength(documents).select("strength"))
-        poor = f"1 - {self.chance.of('strength')}" if reject_share is None else literal(float(reject_share))
+        unlikely = f"int({self.chance.of('strength')} < {literal(PASS_SCORE)})"
+        poor = unlikely if reject_share is None else literal(float(reject_share))
         summary = strengths.selectExpr("count(*)", f"round(sum({poor}))", "min(strength)", "max(strength)")
         size, rejected, low, high = summary.first()
         neutral = (_PASS_LOG_ODDS - self.chance.intercept) / self.chance.slope
