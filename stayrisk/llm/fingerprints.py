@@ -19,6 +19,7 @@ from stayrisk.operators.frames import over, union_all
 from stayrisk.session import materialize
 
 MIN_PERCENT = 80
+MEMBERS_PER_BLOCK = 1_000
 
 _LINE_START = "_"
 _SIGNATURE_BITS = 48
@@ -84,6 +85,7 @@ def fingerprint_groups(
     The search is exact. Only each document's rarest signatures are indexed, within its length class and
     the next. Members of an index list are first compared with its leader; afterwards only documents of
     different components are paired, and only where the signatures left could still give enough overlap.
+    A long list is cut into tiles for that, so that no task meets more than a bounded part of it at once.
 
     A document without signatures is linked with nothing. Rows that share an id are one document, with the
     signatures of one of them. Rows without an id are left out.
@@ -138,12 +140,15 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
     counted = materialize(grouping.with_totals(members, "component_id", {"fellows": "count(*)"}))
     totals = {"home": "max(struct(fellows, component_id)).component_id", "shortest": "min(size)"}
     listed = grouping.with_totals(counted, "bucket", totals)
-    hopeful = materialize(listed.where(grouping.suffices("remaining", "size", "shortest", percent)))
+    hopeful = listed.where(grouping.suffices("remaining", "size", "shortest", percent)).selectExpr(
+        "bucket", "node", "size", "remaining", "component_id", "1 AS weight", "component_id = home AS resting"
+    )
+    tiles = materialize(grouping.tiled(materialize(hopeful), MEMBERS_PER_BLOCK))
+    probes, targets = (grouping.dealt_by_tile(tiles.where(role)) for role in ("probe", "target"))
     return (
-        hopeful.where("component_id <> home")
-        .alias("a")
-        .join(hopeful.alias("b"), "bucket")
-        .where("a.component_id < b.component_id OR b.component_id = b.home")
+        probes.alias("a")
+        .join(targets.alias("b").hint("merge"), list(grouping.TILE))
+        .where("a.component_id <> b.component_id AND (low < high OR a.node < b.node)")
         .where(grouping.suffices("least(a.remaining, b.remaining)", "a.size", "b.size", percent))
-        .selectExpr("a.node", "b.node AS other")
+        .selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS other")
     )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from stayrisk.functions.sql import named
 from stayrisk.session import materialize, ship_package
 
+TILE = ("bucket", "low", "high")
+
 _SALTS = 32
 
 
@@ -91,24 +93,20 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return marked.where("node > center").selectExpr("node", "smallest AS other").distinct()
 
 
-def compare_in_tiles(
-    members: DataFrame, contents: DataFrame, capacity: int, compare: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Let the members of each bucket meet in tiles of bounded size, without ever listing their pairs.
+def tiled(members: DataFrame, capacity: int) -> DataFrame:
+    """Each member once for every tile that it takes part in. The columns in ``TILE`` name the tile.
 
     ``members`` has ``bucket``, ``node``, ``weight`` and ``resting``; two resting members need not meet.
-    A bucket is dealt into blocks of about ``capacity`` weight, and every two blocks form a tile. ``compare``
-    gets a tile's rows with their ``contents``, and holds those marked ``probe`` against those marked
-    ``target``. In the tile of a block with itself, every row is both.
+    A bucket is dealt into blocks of about ``capacity`` weight, and every two blocks form a tile. There, the
+    rows marked ``probe`` are to meet those marked ``target``. In the tile of a block with itself, every row is both.
     """
-    ship_package(members.sparkSession)
     counts = {
         "active_blocks": f"ceil(sum(IF(resting, 0, weight)) / {capacity})",
         "resting_blocks": f"ceil(sum(IF(resting, weight, 0)) / {capacity})",
     }
     block = "IF(resting, active_blocks, 0) + pmod(xxhash64(node, bucket), IF(resting, resting_blocks, active_blocks))"
     partners = "sequence(0L, active_blocks + IF(resting, 0, resting_blocks) - 1)"
-    tiles = (
+    return (
         with_totals(members, "bucket", counts, "active_blocks > 0")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr(
@@ -119,10 +117,20 @@ def compare_in_tiles(
             "block >= partner AS target",
         )
     )
-    # Tiles cost far more time than bytes, so their partitions must not be merged by size.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = tiles.join(contents, "node").repartition(tasks, "bucket", "low", "high")
-    return dealt.groupBy("bucket", "low", "high").applyInArrow(lambda tile: compare(tile.combine_chunks()), schema)
+
+
+def dealt_by_tile(rows: DataFrame) -> DataFrame:
+    """Spread tiles over all tasks. They cost far more time than bytes, so Spark must not merge them by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *TILE)
+
+
+def compare_in_tiles(
+    members: DataFrame, contents: DataFrame, capacity: int, compare: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``compare`` on each tile of ``tiled`` with its members' ``contents``, so that no pair is ever listed."""
+    ship_package(members.sparkSession)
+    dealt = dealt_by_tile(tiled(members, capacity).join(contents, "node"))
+    return dealt.groupBy(*TILE).applyInArrow(lambda tile: compare(tile.combine_chunks()), schema)
 
 
 def unite(roots: np.ndarray, places: np.ndarray) -> None:

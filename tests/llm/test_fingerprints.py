@@ -46,7 +46,9 @@ def test_likeness_pruning_and_length_classes_agree(spark):
     assert not compared.where("alike AND apart = 1").isEmpty()
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("members_per_block", [fingerprints.MEMBERS_PER_BLOCK, 7])
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, members_per_block):
+    monkeypatch.setattr(fingerprints, "MEMBERS_PER_BLOCK", members_per_block)
     texts = near_copies(2)
     expected = jaccard_components(dict(enumerate(map(plain_signatures, texts))), 70)
     found = fingerprints.fingerprint_groups(table(spark, texts), min_percent=70)
