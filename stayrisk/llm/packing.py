@@ -2,17 +2,20 @@
 
 An array counts the open windows at each fill level, and each arriving piece goes to the level that leaves
 the smallest sum of squared counts. That keeps a few windows at every level, so that most pieces find one
-that they fill exactly, and the share of padding falls as the stream goes on.
+that they fill exactly. The windows still open when the stream ends are topped up from the emptiest ones.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,23 @@ from stayrisk.session import ship_package
 
 WINDOW = 1024
 DOCUMENTS_PER_STREAM = 16_384
+MAX_PADDING = 16
 
 _RUN_BYTES = 4 << 20
 _STREAM_BITS = 32
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids_crc32 bigint, ids binary"
+# Open windows hold their ids in memory. A stream swollen by repeated rows closes them at this many, and goes on.
+_MAX_OPEN_TOKENS = 32 << 20
+_PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
+_PLACED = ("doc_id", "start", "length", "doc_tokens", "ids_crc32", "sequence_id", "offset")
+
+
+class Piece(NamedTuple):
+    """Consecutive token ids of a document, from ``start`` on."""
+
+    doc_id: int | None
+    start: int
+    doc_tokens: int
+    ids: np.ndarray
 
 
 class Windows:
@@ -62,23 +78,43 @@ class Windows:
         return len(change) - 1 - int(change[::-1].argmin())
 
 
+def pack_stream(pieces: Iterable[Piece], window: int, max_padding: int, max_open: int) -> Iterator[list[Piece]]:
+    """The contents of each window, as soon as it is full. No more than ``max_open`` are ever held."""
+    windows, contents = Windows(window), defaultdict(list)
+    for piece in pieces:
+        number, offset = windows.place(len(piece.ids))
+        contents[number].append(piece)
+        if offset + len(piece.ids) == window:
+            yield contents.pop(number)
+        if len(contents) >= max_open:
+            yield from _topped_up(contents.values(), window, max_padding)
+            windows, contents = Windows(window), defaultdict(list)
+    yield from _topped_up(contents.values(), window, max_padding)
+
+
 def pack_documents(
     documents: DataFrame,
     vocabulary: str | Path | None = None,
     window: int = WINDOW,
     separator: int = 0,
     documents_per_stream: int = DOCUMENTS_PER_STREAM,
+    max_padding: int = MAX_PADDING,
 ) -> DataFrame:
     """One row per piece of a document, with its ``sequence_id`` and its ``offset`` in that sequence.
 
-    A document is its token ids followed by ``separator``, ``doc_tokens`` in all. It stays whole if it fits
+    A document is its token ids followed by ``separator``, ``doc_tokens`` in all. It arrives whole if it fits
     a window; otherwise it is cut into full windows and a remainder. A piece has ``length`` ids from ``start``
     on, held in ``ids`` as little-endian 32-bit numbers with the checksum ``ids_crc32``.
 
     Pieces are dealt by hash into independent streams and arrive there in hash order, so the result does not
-    depend on partitioning or retries. Longer streams leave less padding. A null or empty text is the separator
-    alone. Every row is packed, also one with a null or repeated id.
+    depend on partitioning or retries. When a stream's windows close, all but one are filled to within
+    ``max_padding`` tokens, at the price of one more cut each at most; ``max_padding=window`` makes no such cuts.
+
+    A null or empty text is the separator alone. Every row is packed, also one with a null or repeated id.
+    Other columns are ignored, and an empty table gives no pieces.
     """
+    if max_padding < 0:
+        raise ValueError(f"The padding cannot be limited to {max_padding} tokens.")
     if window < 1 or not 0 <= separator < 1 << 32:
         raise ValueError("The window must hold a token, and the separator must be an unsigned 32-bit id.")
     spark = documents.sparkSession
@@ -89,11 +125,14 @@ def pack_documents(
 
     cut = partial(_pieces, spark.sparkContext.broadcast(encoder), window, separator, narrow)
     pieces = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInArrow(cut, _PIECES)
+    schema = ", ".join([*(f"{name} bigint" for name in _PLACED), "ids binary"])
     return (
-        pieces.withColumn("stream", F.expr(f"pmod(hash(doc_id, start, ids_crc32), {streams})"))
+        pieces.withColumn("arrival", F.xxhash64(*pieces.columns))
+        .withColumn("stream", F.expr(f"int(pmod(arrival, {streams}))"))
         .repartitionById(streams, "stream")
-        .sortWithinPartitions("stream", F.xxhash64("doc_id", "start", "ids_crc32", "doc_tokens"))
-        .mapInArrow(partial(_placed, window, narrow), f"{_PIECES}, sequence_id bigint, offset bigint")
+        .sortWithinPartitions("stream", "arrival")
+        .select("stream", *pieces.columns)
+        .mapInArrow(partial(_placed, window, max_padding, narrow), schema)
     )
 
 
@@ -129,32 +168,56 @@ def _pieces(
             counts = -(-sizes // window)
             owners, starts = np.repeat(np.arange(len(texts)), counts), window * ranges(0, counts)
             lengths = np.minimum(window, sizes[owners] - starts)
-            ends = np.cumsum(lengths).tolist()
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(done + owners),
                     "start": starts,
-                    "length": lengths,
                     "doc_tokens": sizes[owners],
-                    "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.int64()),
                     "ids": _binary(ids.astype(narrow), lengths),
                 }
             )
             done += len(texts)
 
 
-def _placed(window: int, narrow: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place the pieces of sorted streams one by one."""
-    current, windows = None, None
-    for whole in batches:
-        for batch in pa.Table.from_batches([whole]).to_batches(max(1, _RUN_BYTES // (4 * window))):
-            numbers, offsets, lengths = [], [], batch["length"].to_numpy()
-            for stream, length in zip(batch["stream"].to_pylist(), lengths.tolist()):
-                if stream != current:
-                    current, windows = stream, Windows(window)
-                number, offset = windows.place(length)
-                numbers.append(stream << _STREAM_BITS | number)
-                offsets.append(offset)
-            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), narrow).astype("<u4")
-            kept = {name: batch[name] for name in batch.schema.names if name != "stream"}
-            yield pa.record_batch(kept | {"ids": _binary(ids, lengths), "sequence_id": numbers, "offset": offsets})
+def _topped_up(contents: Iterable[list[Piece]], window: int, max_padding: int) -> Iterator[list[Piece]]:
+    """Close open windows from the fullest down, filling each wide gap from the emptiest window left."""
+
+    def gap(pieces: list[Piece]) -> int:
+        return window - sum(len(piece.ids) for piece in pieces)
+
+    waiting = deque(sorted(contents, key=gap))
+    while waiting:
+        fullest = waiting.popleft()
+        room = gap(fullest)
+        while waiting and room > max_padding:
+            piece = waiting[-1].pop()
+            fullest.append(piece._replace(ids=piece.ids[:room]))
+            if len(piece.ids) > room:
+                waiting[-1].append(piece._replace(start=piece.start + room, ids=piece.ids[room:]))
+            elif not waiting[-1]:
+                waiting.pop()
+            room -= len(fullest[-1].ids)
+        yield fullest
+
+
+def _placed(
+    window: int, max_padding: int, narrow: np.dtype, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pack sorted streams. A sequence's id is its stream's, followed by its place in the order of closing."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for stream, own in groupby(rows, itemgetter(0)):
+        pieces = (Piece(*described, np.frombuffer(ids, narrow)) for _, *described, ids in own)
+        closed = pack_stream(pieces, window, max_padding, math.ceil(_MAX_OPEN_TOKENS / window))
+        yield from map(_piece_rows, batched(enumerate(closed, stream << _STREAM_BITS), _RUN_BYTES // (4 * window) + 1))
+
+
+def _piece_rows(numbered: Iterable[tuple[int, list[Piece]]]) -> pa.RecordBatch:
+    rows, contents = [], []
+    for sequence_id, pieces in numbered:
+        offset = 0
+        for doc_id, start, doc_tokens, ids in pieces:
+            contents.append(ids.astype("<u4").tobytes())
+            rows.append((doc_id, start, len(ids), doc_tokens, zlib.crc32(contents[-1]), sequence_id, offset))
+            offset += len(ids)
+    numbers = [pa.array(column, pa.int64()) for column in zip(*rows)]
+    return pa.record_batch([*numbers, pa.array(contents, pa.binary())], [*_PLACED, "ids"])

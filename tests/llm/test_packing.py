@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from operator import length_hint
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from stayrisk.llm import queries
 from stayrisk.llm.corpus import load
-from stayrisk.llm.packing import Windows, pack_documents, sequences
+from stayrisk.llm.packing import MAX_PADDING, Piece, Windows, pack_documents, pack_stream, sequences
 from stayrisk.llm.tokens import Encoder, default_vocabulary
 from tests.llm.helpers import table
 
@@ -64,9 +65,29 @@ def test_each_piece_leaves_the_smallest_sum_of_squares(lengths):
         levels[window] += length
 
 
-def test_documents_come_back_from_their_pieces_in_any_layout(spark, data_dir, plain_ids):
-    documents = load(spark, data_dir, "documents")
-    packed, again = (pack_documents(rows, documents_per_stream=70) for rows in (documents, documents.repartition(5)))
+@given(st.lists(st.integers(1, 12), max_size=80), st.integers(0, 12))
+def test_closing_leaves_one_loose_window_at_most_and_loses_no_id(lengths, max_padding):
+    arriving = [Piece(number, 0, length, np.arange(length)) for number, length in enumerate(lengths)]
+    closed = list(pack_stream(arriving, 12, max_padding, max_open=100))
+    levels = [sum(len(piece.ids) for piece in window) for window in closed]
+    assert all(0 < level <= 12 for level in levels) and sum(12 - level > max_padding for level in levels) <= 1
+    pieces = sorted((piece for window in closed for piece in window), key=lambda piece: piece[:2])
+    assert all(piece.start == piece.ids[0] for piece in pieces) and len(pieces) <= len(lengths) + len(closed)
+    assert [(p.doc_id, n) for p in pieces for n in p.ids] == [(p.doc_id, n) for p in arriving for n in p.ids]
+
+
+def test_a_stream_that_never_fills_a_window_holds_a_bounded_number():
+    arriving = iter([Piece(None, 0, 7, np.arange(7))] * 1_200)
+    closed = pack_stream(arriving, 12, max_padding=0, max_open=120)
+    first = next(closed)
+    assert length_hint(arriving) == 1_080
+    assert [sum(len(piece.ids) for piece in window) for window in (first, *closed)] == [12] * 700
+
+
+@pytest.mark.parametrize("max_padding", [MAX_PADDING, 1024])
+def test_documents_come_back_from_their_pieces_in_any_layout(spark, data_dir, plain_ids, max_padding):
+    documents, packing = load(spark, data_dir, "documents"), {"documents_per_stream": 70, "max_padding": max_padding}
+    packed, again = (pack_documents(rows, **packing) for rows in (documents, documents.repartition(5)))
     assert sorted(packed.collect()) == sorted(again.collect())
     pieces = packed.toPandas().sort_values(["doc_id", "start"])
     assert_well_packed(pieces)
@@ -74,11 +95,14 @@ def test_documents_come_back_from_their_pieces_in_any_layout(spark, data_dir, pl
     for row in documents.collect():
         own, expected = pieces[pieces.doc_id == row.doc_id], [*plain_ids(row.text), 0]
         assert np.frombuffer(b"".join(own.ids), "<u4").tolist() == expected
-        assert set(own.doc_tokens) == {len(expected)} and own.start.tolist() == list(range(0, len(expected), 1024))
+        assert set(own.doc_tokens) == {len(expected)} and own.start.equals(own.length.cumsum() - own.length)
+        assert max_padding < 1024 or own.start.tolist() == list(range(0, len(expected), 1024))
 
 
-def test_padding_is_small(spark, large_dir):
-    assert assert_well_packed(queries.packed_pieces(spark, large_dir).toPandas()) < 0.02
+def test_padding_is_small_and_few_documents_are_cut_for_it(spark, large_dir):
+    pieces = queries.packed_pieces(spark, large_dir).toPandas()
+    assert assert_well_packed(pieces) < 0.002
+    assert pieces.doc_id[pieces.start % 1024 > 0].nunique() < 0.05 * pieces.doc_id.nunique()
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
