@@ -11,11 +11,8 @@ from pyspark.sql import DataFrame
 
 from stayrisk.functions.sql import literal, literals, quoted, with_columns
 from stayrisk.operators.cleaning import Fills, fill_gaps
-from stayrisk.operators.profiling import split_by_type
-from stayrisk.operators.quantiles import exact_medians
-from stayrisk.operators.summary import USUAL_RULES, CategoryRules, Moments, Summary, summarize
+from stayrisk.operators.summary import USUAL_RULES, CategoryRules, Moments, Summary, summarize_with_medians
 from stayrisk.schema import OTHER, UNKNOWN
-from stayrisk.session import in_parallel
 
 
 @dataclass(frozen=True)
@@ -66,14 +63,11 @@ def fit_preparer(
     rows: DataFrame, inputs: Sequence[str], rules: CategoryRules = USUAL_RULES
 ) -> tuple[Preparer, Summary]:
     """Learn a preparer from labelled rows; also return the summary of the prepared rows."""
-    numeric, _ = split_by_type(rows, inputs)
-    summary, medians = in_parallel(
-        rows.sparkSession, lambda: summarize(rows, inputs, rules), lambda: exact_medians(rows, numeric)
-    )
+    summary, medians = summarize_with_medians(rows, inputs, rules)
     threshold = rules.frequent_from(summary.size)
     fills, vocabularies, frequent = {}, {}, {}
     for name in inputs:
-        if name in numeric:
+        if name in summary.numbers:
             fills[name] = medians.get(name, 0.0)
             continue
         counts = {value: int(pair.sum()) for value, pair in summary.categories[name].items()}

@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stayrisk.functions.sql import literal, named, pick, quoted
@@ -44,9 +44,47 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[fl
     """Each column's quantiles, interpolated linearly. Columns without a finite value are left out."""
     if not columns:
         return {}
+    histogram = _histogram(rows, _numbers(rows, columns), _FIRST_BUCKET)
+    return _settle(rows, columns, levels, _around_levels(histogram, levels))
+
+
+def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Each column's median. Columns without a finite value are left out."""
+    return {name: median for name, (median,) in exact_quantiles(rows, columns, [0.5]).items()}
+
+
+def medians_and_moments(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, float], dict[tuple, tuple]]:
+    """``exact_medians``, and from the same read the count, mean and population variance per column and ``label``."""
+    measures = {"mean": "avg(value)", "variance": "var_pop(value)"}
+    parts = _histogram(rows, _numbers(rows, columns), _FIRST_BUCKET, "label", **measures).repartition("place")
+    own = over(["place", "label"])
+    # A constant column gets its moments from its extremes, free of rounding noise.
+    pooled = parts.selectExpr(
+        "*",
+        f"sum(size) {own} AS total",
+        f"low = min(low) {own} AS lowest",
+        f"min(low) {own} = max(high) {own} AS constant",
+        f"sum(size * mean) {own} / sum(size) {own} AS center",
+    ).selectExpr("*", f"sum(size * (variance + pow(mean - center, 2))) {own} / total AS spread")
+    moments = "struct(label, total, IF(constant, low, center), IF(constant, 0D, spread))"
+    totals = {"low": "min(low)", "high": "max(high)", "size": "sum(size)"}
+    totals["moments"] = f"collect_list(IF(lowest, {moments}, NULL))"
+    hits = _around_levels(pooled.groupBy("place", "bucket").agg(*named(totals)), [0.5], "size(moments) > 0")
+    medians = {name: median for name, (median,) in _settle(rows, columns, [0.5], hits).items()}
+    return medians, {(columns[hit.place], part.label): part[1:] for hit in hits for part in hit.moments}
+
+
+def _numbers(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     types = dict(rows.dtypes)
-    values = [as_number(quoted(name), types[name]) for name in columns]
-    buckets, sizes = _first_pass(rows, values, levels)
+    return [as_number(quoted(name), types[name]) for name in columns]
+
+
+def _settle(
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[float], hits: Sequence[Row]
+) -> dict[str, list[float]]:
+    """The quantiles, from the first pass's buckets and as many further passes as they need."""
+    values, sizes = _numbers(rows, columns), {hit.place: hit.column_size for hit in hits}
+    buckets = [_Bucket(*(hit[field] for field in _Bucket._fields)) for hit in hits]
     positions = {place: [level * (size - 1) for level in levels] for place, size in sorted(sizes.items())}
     wanted = {(place, side(at)) for place in positions for at in positions[place] for side in (math.floor, math.ceil)}
 
@@ -64,11 +102,6 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[fl
     }
 
 
-def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Each column's median. Columns without a finite value are left out."""
-    return {name: median for name, (median,) in exact_quantiles(rows, columns, [0.5]).items()}
-
-
 def _between(low: float, high: float, share: float) -> float:
     return min(high, max(low, low * (1 - share) + high * share))
 
@@ -77,32 +110,23 @@ def _holder(buckets: Iterable[_Bucket], place: int, rank: int) -> _Bucket:
     return next(b for b in buckets if b.place == place and b.below <= rank < b.below + b.size)
 
 
-def _histogram(rows: DataFrame, values: Sequence[str], bucket: str) -> DataFrame:
+def _histogram(rows: DataFrame, values: Sequence[str], bucket: str, *by: str, **measures: str) -> DataFrame:
     return (
-        melt(rows, values)
+        melt(rows, values, by)
         .where("value IS NOT NULL")
-        .groupBy("place", F.expr(f"{bucket} AS bucket"))
-        .agg(*named({"low": "min(value)", "high": "max(value)", "size": "count(*)"}))
+        .groupBy("place", F.expr(f"{bucket} AS bucket"), *by)
+        .agg(*named({"low": "min(value)", "high": "max(value)", "size": "count(*)", **measures}))
     )
 
 
-def _first_pass(
-    rows: DataFrame, values: Sequence[str], levels: Sequence[float]
-) -> tuple[list[_Bucket], dict[int, int]]:
-    """The buckets around each level, and how many values each column has."""
+def _around_levels(histogram: DataFrame, levels: Sequence[float], also: str = "false") -> list[Row]:
+    """The buckets around each level and those that meet ``also``, with their ranks and the ``column_size``."""
     positions = [f"{literal(float(level))} * (column_size - 1)" for level in levels]
-    hits = (
-        _histogram(rows, values, _FIRST_BUCKET)
-        .selectExpr(
-            "*",
-            f"{sum_before('size', ['place'], 'bucket')} AS below",
-            f"sum(size) {over(['place'])} AS column_size",
-        )
-        .where(" OR ".join(f"(below <= ceil({at}) AND below + size > floor({at}))" for at in positions))
-        .collect()
+    wanted = [f"(below <= ceil({at}) AND below + size > floor({at}))" for at in positions]
+    ranked = histogram.selectExpr(
+        "*", f"{sum_before('size', ['place'], 'bucket')} AS below", f"sum(size) {over(['place'])} AS column_size"
     )
-    buckets = [_Bucket(*(hit[field] for field in _Bucket._fields)) for hit in hits]
-    return buckets, {hit.place: hit.column_size for hit in hits}
+    return ranked.where(" OR ".join([*wanted, also])).collect()
 
 
 def _split(rows: DataFrame, values: Sequence[str], parents: Sequence[_Bucket]) -> list[_Bucket]:

@@ -20,6 +20,7 @@ from stayrisk.functions.sql import named, quoted
 from stayrisk.functions.values import as_number, non_empty
 from stayrisk.operators.frames import melt, top_per_group
 from stayrisk.operators.profiling import LOW_CARDINALITY_LIMIT, split_by_type, value_counts
+from stayrisk.operators.quantiles import medians_and_moments
 from stayrisk.operators.sampling import ClassSizes
 from stayrisk.session import in_parallel
 
@@ -115,6 +116,25 @@ def summarize(rows: DataFrame, inputs: Sequence[str], rules: CategoryRules = USU
     return Summary(tuple(inputs), sizes, numbers, categories)
 
 
+def summarize_with_medians(
+    rows: DataFrame, inputs: Sequence[str], rules: CategoryRules = USUAL_RULES
+) -> tuple[Summary, dict[str, float]]:
+    """``summarize``, and the exact medians of the numeric inputs, whose first histogram gives the moments too."""
+    numeric, text = split_by_type(rows, inputs)
+    (medians, moments), categories = in_parallel(
+        rows.sparkSession,
+        lambda: medians_and_moments(rows, ["label", *numeric]),
+        lambda: _leading_categories(rows, text, rules),
+    )
+
+    def by_label(name: str) -> tuple[Moments, ...]:
+        return tuple(Moments(*moments.get((name, label), ())) for label in (0, 1))
+
+    sizes = tuple(part.count for part in by_label("label"))
+    summary = Summary(tuple(inputs), sizes, {name: by_label(name) for name in numeric}, categories)
+    return summary, {name: medians[name] for name in numeric if name in medians}
+
+
 def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[ClassSizes, dict[str, tuple[Moments, Moments]]]:
     """Columns are melted, since one wide aggregate outgrows what the JVM compiles and takes three times as long."""
     types = dict(rows.dtypes)

@@ -5,9 +5,10 @@ import json
 import numpy as np
 import pytest
 
+from stayrisk.functions.sql import named
 from stayrisk.operators.encoding import Encoder, fit_encoder, target_code
 from stayrisk.operators.preparation import fit_preparer
-from stayrisk.operators.summary import USUAL_RULES, summarize
+from stayrisk.operators.summary import USUAL_RULES, Moments, summarize, summarize_with_medians
 from stayrisk.schema import MODEL_INPUTS
 from tests.helpers import column
 
@@ -44,6 +45,23 @@ def test_a_summary_stays_small_and_predicts_that_of_the_prepared_rows(training_r
             assert vars(left) == pytest.approx(vars(right))
 
 
+@pytest.mark.parametrize("label", ["int(id % 3 = 0)", "1"])
+def test_moments_pooled_from_the_median_histogram_are_exact(spark, label):
+    columns = {"wide": "pow(id - 900, 5)", "far": "1e9 + sin(id)", "gaps": "IF(id % 3 = 0, NULL, id)", "flat": "0.1D"}
+    rows = spark.range(0, 2_000, 1, 3).select(*named({"label": label, "void": "double('NaN')", **columns}))
+    summary, medians = summarize_with_medians(rows, ["void", *columns])
+    table = rows.toPandas()
+    assert medians == pytest.approx(table[list(columns)].median().to_dict(), rel=1e-15)
+    assert summary.sizes == tuple(np.bincount(table.label)) and summary.numbers["void"] == (Moments(), Moments())
+    assert summary.numbers["flat"][1] == Moments(summary.sizes[1], 0.1, 0.0)
+    for name in columns:
+        for number, part in enumerate(summary.numbers[name]):
+            own = table[name][table.label == number].dropna()
+            expected = Moments(len(own), own.mean(), own.var(ddof=0)) if len(own) else Moments()
+            assert vars(part) == pytest.approx(vars(expected))
+    assert summarize_with_medians(rows.limit(0), list(columns))[0].sizes == (0, 0)
+
+
 def test_slots_of_unseen_constant_and_absent_inputs(spark, training_rows):
     encoder = fit_encoder(training_rows, INPUTS)
     new = spark.createDataFrame([(1, 0.1, "HB", "Unknown")], "id int, flat double, meal string, agent string")
