@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.sql import named
+from stayrisk.operators.frames import stored_for_reuse
 from stayrisk.session import materialize, ship_package
 
 TILE = ("bucket", "low", "high")
@@ -32,6 +33,9 @@ def with_totals(
 
     A window would put a whole group in one task. Here groups are aggregated before the shuffle and
     joined back under a salt, a join that Spark can split further. ``rows`` is read twice.
+
+    A loop must pass the result through a written table. The join squares Spark's estimate of its size and a
+    checkpoint keeps that, so after some twenty calls planning stalls on numbers with millions of digits.
     """
     salted = rows.withColumn("salt", F.expr(f"pmod(hash({salt_by}), {_SALTS})"))
     groups = salted.groupBy(key).agg(*named({**totals, "salts": "bit_or(shiftleft(1L, salt))"})).where(having)
@@ -65,7 +69,7 @@ def components(links: DataFrame) -> DataFrame:
     ordered = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     edges = materialize(ordered.where("node > other").distinct())
     while not _only_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))))
+        edges = stored_for_reuse(_large_star(materialize(_small_star(edges))), "node")
     return edges
 
 
