@@ -1,8 +1,8 @@
-"""Mixing a corpus to target shares by iterative proportional fitting (Deming and Stephan 1940).
+"""Mixing a corpus to target shares of sources, languages and topics.
 
-Spark sums the tokens of every combination of source, language and topic. Raking that small table gives
-each value a factor, and a document's probability is the product of its values' factors, at most 1.
-Applying the result is a projection, so no document is shuffled, however large its source.
+Spark sums the tokens of every combination of source, language and topic. Raking that table gives each value
+its own factor, however many values there are, and a document's probability is the product of its values'
+factors, at most 1.
 """
 
 from __future__ import annotations
@@ -17,19 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.functions.sql import named, pick, position, quoted, with_columns
+from stayrisk.functions.sql import literal, named, pick, quoted, with_columns
 from stayrisk.functions.values import random_share
+from stayrisk.llm import raking
 from stayrisk.llm.texts import Texts, per_text, records, with_fields
-from stayrisk.operators.frames import melt, top_per_group
+from stayrisk.operators.frames import BROADCAST_ROWS, melt, small_table
 from stayrisk.schema import SEED
 from stayrisk.session import materialize
 
-MAX_CELLS = 1_000_000
-
 _CONTENT_WORD_BYTES = 7
-_MAX_SWEEPS = 1_000
-_TOLERANCE = 1e-6
-_TOKENS = "sum(tokens) AS tokens"
 
 _log = logging.getLogger(__name__)
 
@@ -39,45 +35,56 @@ class Margin:
     """The target shares of tokens over the values of one column.
 
     ``weights`` gives them outright, in any unit, and leaves other values out of the mix. Without it they
-    follow the natural shares raised to ``exponent``: 1 keeps those, and 0 makes them equal. Null and the
-    values beyond the ``max_values`` heaviest are then weighted together, as one value.
+    follow the natural shares raised to ``exponent``: 1 keeps those, and 0 makes them equal. Null is then a
+    value like any other.
     """
 
     column: str
     weights: Mapping[str, float] | None = None
     exponent: float = 0.5
-    max_values: int = 49
 
     @property
-    def value(self) -> str:
-        """An expression for a row's value."""
-        return f"string({quoted(self.column)})"
+    def key(self) -> str:
+        """An expression for the value of a row of the table ``document``, as a key of bounded length."""
+        return f"coalesce(md5(string(document.{quoted(self.column)})), '')"
 
 
-MARGINS = (Margin("source", max_values=399), Margin("lang", exponent=0.7), Margin("topic"))
+MARGINS = (Margin("source"), Margin("lang", exponent=0.7), Margin("topic"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Mixture:
-    """Per margin, its listed values and the logarithms of the factors: first for all unlisted values, then for each.
+    """The fitted ``factors``: per ``place`` of a margin and ``value``, its ``documents`` and its ``log_factor``.
 
+    Per margin, the values with more than ``common_above`` documents are few enough to broadcast; at 0, all are.
     ``gap`` is the largest difference between an expected share and its target. It is near 0 unless the
     targets contradict each other.
     """
 
     margins: Sequence[Margin]
-    values: Sequence[Sequence[str]]
-    log_factors: Sequence[Sequence[float]]
+    factors: DataFrame
+    common_above: Sequence[int]
     gap: float
 
     def draw(self, documents: DataFrame, seed: int = SEED) -> DataFrame:
-        """Add or replace ``probability`` and ``sampled``.
+        """Add or replace ``probability`` and ``sampled``. Documents are shuffled only to meet rare values' factors.
 
         The draw is a hash of ``doc_id``: it survives retries, and is shared by rows with equal or null ids.
+        A value that the fit did not meet has the factor 1, or 0 in a margin with weights.
         """
-        parts = zip(self.margins, self.values, self.log_factors, strict=True)
-        logarithm = " + ".join(pick(logs, position(margin.value, values)) for margin, values, logs in parts)
-        weighted = with_columns(documents, {"probability": f"exp(least(0D, {logarithm}))"})
+        rows, logs = documents.drop("probability").alias("document"), []
+        for place, margin in enumerate(self.margins):
+            own = self.factors.where(f"place = {place}")
+            common = own.where(f"documents > {self.common_above[place]}").select("value", "log_factor")
+            rows = _with_factor(rows, F.broadcast(common), f"common_{place}", margin.key)
+            found = [f"common_{place}.log_factor"]
+            if self.common_above[place]:
+                # Rows that have their factor travel under their own id, so that a hot value fills no task.
+                key = f"IF({found[0]} IS NULL, {margin.key}, string(xxhash64(document.doc_id)))"
+                rows = _with_factor(rows, own.select("value", "log_factor").hint("merge"), f"rare_{place}", key)
+                found.append(f"rare_{place}.log_factor")
+            logs.append(f"coalesce({', '.join(found)}, {literal(-math.inf if margin.weights else 0.0)})")
+        weighted = rows.selectExpr("document.*", f"exp(least(0D, {' + '.join(logs)})) AS probability")
         return with_columns(weighted, {"sampled": f"{random_share('doc_id', 'mixture', seed)} < probability"})
 
 
@@ -91,89 +98,56 @@ def with_tokens_and_topic(documents: DataFrame) -> DataFrame:
     return with_fields(documents, profile, "tokens", "topic")
 
 
-def fit_mixture(documents: DataFrame, margins: Sequence[Margin] = MARGINS, keep_share: float = 0.5) -> Mixture:
+def fit_mixture(
+    documents: DataFrame, margins: Sequence[Margin] = MARGINS, keep_share: float = 0.5, few: int = BROADCAST_ROWS
+) -> Mixture:
     """Rake all documents to the margins' targets, for a mix that holds ``keep_share`` of their ``tokens``.
 
     No document is repeated, so a value with too few tokens gives all it has and the others make up the
     rest. Null and negative token counts are 0. A corpus without any tokens is kept whole.
+
+    Up to ``few`` combinations are raked in memory, and up to as many values of a margin are broadcast. Beyond
+    that, both are done by joins, with the same result.
     """
-    cells_at_most = math.prod(1 + (len(margin.weights or ()) or margin.max_values) for margin in margins)
-    if not margins or cells_at_most > MAX_CELLS or not 0 < keep_share <= 1:
-        raise ValueError(f"Give margins with at most {MAX_CELLS} combinations, and a share above 0 and at most 1.")
+    if not margins or few < 1 or not 0 < keep_share <= 1:
+        raise ValueError("Give a margin, a positive number of rows that count as few, and a share in (0, 1].")
     if not all(0 <= weight < math.inf for margin in margins for weight in (margin.weights or {}).values()):
         raise ValueError("Target weights must be finite and not negative.")
-    columns = {f"value_{place}": margin.value for place, margin in enumerate(margins)}
-    rows = documents.select(*named({**columns, "tokens": "greatest(double(tokens), 0D)"}))
-    combinations = materialize(rows.groupBy(*columns).agg(F.expr(_TOKENS)))
-
-    values = _listed_values(combinations, list(columns), margins)
-    coded = combinations.groupBy(*named({name: position(name, listed) for name, listed in zip(columns, values)}))
-    cells = coded.agg(F.expr(_TOKENS)).toArrow().sort_by([(name, "ascending") for name in columns])
-    codes, tokens = [cells[name].to_numpy() for name in columns], cells["tokens"].to_numpy()
-
-    available = [np.bincount(code, tokens, len(listed) + 1) for code, listed in zip(codes, values)]
-    wishes = [_wishes(*parts) for parts in zip(margins, values, available)]
-    budget = min(keep_share * tokens.sum(), *(there[wish > 0].sum() for there, wish in zip(available, wishes)))
-    logs, gap = rake(codes, tokens, [_attainable(wish, there, budget) for wish, there in zip(wishes, available)])
+    keys = {f"value_{place}": margin.key for place, margin in enumerate(margins)}
+    rows = documents.alias("document").select(*named({**keys, "tokens": "greatest(double(tokens), 0D)"}))
+    cells = materialize(rows.groupBy(*keys).agg(*named({"tokens": "sum(tokens)", "documents": "count(*)"})))
+    values = materialize(_values_with_wishes(cells, list(keys), margins))
+
+    totals = {"n_values": "count(*)", "cells": "sum(cells)", "documents": "sum(documents)"}
+    sizes, common_above = values.groupBy("place").agg(*named(totals)).collect(), [0] * len(margins)
+    for size in sizes:
+        common_above[size.place] = size.documents // few if size.n_values > few else 0
+    rake = raking.rake_in_place if any(size.cells > few for size in sizes) else raking.rake_fetched
+    factors, gap = rake(cells.drop("documents"), list(keys), raking.with_targets(values, keep_share))
     if gap > 1e-3:
         _log.warning("The targets of the mix cannot all be met; a share is off by %.4f.", gap)
-    return Mixture(tuple(margins), values, [part.tolist() for part in logs], gap)
-
+    return Mixture(tuple(margins), factors, common_above, gap)
 
-def rake(
-    codes: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.ndarray]
-) -> tuple[list[np.ndarray], float]:
-    """Log factors per value that bring the cells' margins to their targets, and the gap left as a share.
 
-    ``codes`` holds each cell's value in each margin. No cell gives more than its ``tokens``. Under
-    contradictory targets the factors drift apart without bound, which only their logarithms can follow.
-    """
-    logs, total = [np.zeros(len(target)) for target in targets], targets[0].sum() or 1.0
-
-    def reached(place: int) -> np.ndarray:
-        probabilities = np.exp(np.minimum(0, sum(part[code] for part, code in zip(logs, codes))))
-        return np.bincount(codes[place], tokens * probabilities, len(targets[place]))
-
-    for _ in range(_MAX_SWEEPS):
-        # The first margin is adjusted last, and so prevails where targets contradict each other.
-        for place, target in reversed(list(enumerate(targets))):
-            sums = reached(place)
-            with np.errstate(divide="ignore"):
-                logs[place][sums > 0] += np.log(target[sums > 0]) - np.log(sums[sums > 0])
-        gap = max(np.abs(reached(place) - target).max() for place, target in enumerate(targets)) / total
-        if gap <= _TOLERANCE:
-            break
-    return logs, float(gap)
-
-
-def _listed_values(combinations: DataFrame, names: Sequence[str], margins: Sequence[Margin]) -> list[list[str]]:
-    """Per margin, the values that get a factor of their own."""
-    totals = melt(combinations, names, ["tokens"]).dropna().groupBy("place", "value").agg(F.expr(_TOKENS))
-    most = max(margin.max_values for margin in margins)
-    heaviest = sorted(top_per_group(totals, ["place"], "tokens DESC, value", most).collect(), key=lambda row: row.rank)
-    return [
-        list(margin.weights or [row.value for row in heaviest if row.place == place][: margin.max_values])
+def _values_with_wishes(cells: DataFrame, keys: Sequence[str], margins: Sequence[Margin]) -> DataFrame:
+    """Each margin's values with their totals, and as ``wish`` their target share in some unit."""
+    totals = {"tokens": "sum(tokens)", "documents": "sum(documents)", "cells": "count(*)"}
+    values = melt(cells, keys, ["tokens", "documents"]).groupBy("place", "value").agg(*named(totals))
+    listed = [
+        (place, str(value), float(weight))
         for place, margin in enumerate(margins)
+        for value, weight in (margin.weights or {}).items()
     ]
+    weights = small_table(cells.sparkSession, listed, "place int, value string, weight double")
+    exponent = f"double({pick([None if margin.weights else margin.exponent for margin in margins], 'place')})"
+    weighted = values.join(weights.withColumn("value", F.md5("value")), ["place", "value"], "left")
+    wish = f"coalesce(weight, IF(tokens > 0, pow(tokens, {exponent}), NULL), 0D)"
+    return with_columns(weighted, {"wish": wish}).drop("weight")
 
 
-def _wishes(margin: Margin, values: Sequence[str], available: np.ndarray) -> np.ndarray:
-    if margin.weights:
-        return np.array([0.0, *(margin.weights[value] for value in values)])
-    return np.where(available > 0, available**margin.exponent, 0.0)
-
-
-def _attainable(wishes: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Divide the budget in proportion to the wishes, giving no value more than it has."""
-    targets, growing = np.zeros(len(wishes)), wishes > 0
-    while growing.any():
-        targets[growing] = wishes[growing] / wishes[growing].sum() * max(0, budget - targets[~growing].sum())
-        exhausted = growing & (targets >= available)
-        if not exhausted.any():
-            break
-        targets[exhausted] = available[exhausted]
-        growing &= ~exhausted
-    return targets
+def _with_factor(rows: DataFrame, factors: DataFrame, name: str, key: str) -> DataFrame:
+    """Join factors under a table name of their own, which keeps them apart from any column of the documents."""
+    return rows.join(factors.alias(name), F.expr(f"{key} = {name}.value"), "left")
 
 
 def _profile(texts: Texts) -> pa.Array:

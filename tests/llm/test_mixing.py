@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stayrisk.llm import mixing, queries
-from stayrisk.llm.mixing import Margin, fit_mixture, rake
+from stayrisk.llm.mixing import Margin, fit_mixture
+from stayrisk.llm.raking import rake
 from tests.llm.helpers import plan_of
 
 
@@ -20,6 +22,12 @@ def corpus(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def many_sources(corpus):
+    """The hot source beside thousands of small ones."""
+    return corpus.withColumn("source", F.expr("IF(source = 'hot', source, 's' || doc_id % 3001)"))
+
+
 def shares(rows, column, weight):
     totals = (rows.tokens * weight).groupby(rows[column]).sum()
     return (totals / totals.sum()).to_dict()
@@ -38,7 +46,7 @@ def test_all_three_margins_are_met_in_expectation_and_in_the_draw(corpus):
     margins = [Margin("source", sources), Margin("lang", languages), Margin("topic", exponent=0)]
     drawn = fit_mixture(corpus, margins, keep_share=0.52).draw(corpus)
     rows = drawn.toPandas()
-    assert "Exchange" not in plan_of(drawn) and rows.probability.max() == 1
+    assert "Exchange" not in plan_of(drawn).replace("BroadcastExchange", "") and rows.probability.max() == 1
     assert np.average(rows.probability, weights=rows.tokens) == pytest.approx(0.52, abs=1e-5)
     for name, targets in (("source", sources), ("lang", languages), ("topic", dict.fromkeys(range(3), 1 / 3))):
         assert shares(rows, name, rows.probability) == pytest.approx(targets, abs=1e-5)
@@ -51,9 +59,29 @@ def test_a_scarce_source_gives_all_and_an_unlisted_one_nothing(corpus):
     assert chances == pytest.approx({"s0": 1, "hot": (0.4 - 1 / 6) * 2, "s1": 0, "s2": 0}, abs=0.01)
 
 
-def test_values_beyond_the_heaviest_are_weighted_together(corpus):
-    mixture = fit_mixture(corpus, [Margin("source", exponent=0, max_values=1)])
-    assert mixture.values == [["hot"]] and np.exp(mixture.log_factors[0]) == pytest.approx([0.5, 0.5], abs=0.01)
+def test_each_of_thousands_of_sources_meets_its_own_target(many_sources):
+    rows = fit_mixture(many_sources, keep_share=0.1).draw(many_sources).toPandas()
+    flattened = np.sqrt(rows.groupby("source").tokens.sum())
+    assert len(flattened) > 3_000
+    assert shares(rows, "source", rows.probability) == pytest.approx((flattened / flattened.sum()).to_dict(), rel=1e-4)
+
+
+def test_raking_and_drawing_by_joins_give_the_same_mix(many_sources):
+    many_sources = many_sources.withColumn("topic", F.expr("IF(source = 'hot' AND doc_id < 50, NULL, topic)"))
+    margins = [Margin("source"), Margin("topic", {"0": 10, "1": 11, "2": 9})]
+    fetched, joined = (fit_mixture(many_sources, margins, keep_share=0.3, few=few) for few in (100_000, 100))
+    assert joined.common_above == [600, 0] and joined.gap < 1e-5
+    assert plan_of(joined.draw(many_sources)).count("SortMergeJoin") == 1
+    expected, rows = (mixture.draw(many_sources).orderBy("doc_id").toPandas() for mixture in (fetched, joined))
+    assert rows.probability.min() == 0 and rows.probability.max() == 1 and rows.sampled.equals(expected.sampled)
+    np.testing.assert_allclose(rows.probability, expected.probability, atol=1e-5)
+
+
+def test_a_new_value_is_left_out_only_by_a_margin_with_weights(corpus):
+    known, new = corpus.where("source <> 's0'"), corpus.where("source = 's0'")
+    for weights, probability in ((None, 1), ({"hot": 1}, 0)):
+        drawn = fit_mixture(known, [Margin("source", weights)]).draw(new)
+        assert drawn.select("probability").distinct().collect() == [(probability,)]
 
 
 def test_contradictory_targets_are_reported_and_the_first_prevails(corpus):
