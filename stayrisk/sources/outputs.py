@@ -30,14 +30,15 @@ _CSV_OPTIONS = {
 }
 
 
-def versions(spark: SparkSession, output: str) -> dict[int, str]:
-    """The folders of an output's finished versions by number, oldest first."""
-    return {int(name.split("-")[0]): f"{output}/{name}" for name in files.folders_holding(spark, output, MARKER)}
+def versions(spark: SparkSession, output: str, number: int | None = None) -> dict[int, str]:
+    """The folders of an output's finished versions by number, oldest first; with ``number``, only that one's."""
+    names = files.folders_holding(spark, output, MARKER, "" if number is None else f"{number:010d}-")
+    return {int(name.split("-")[0]): f"{output}/{name}" for name in names}
 
 
 def is_published(spark: SparkSession, output: str, number: int | None = None) -> bool:
     """Whether the output has a finished version, or the one of this number."""
-    return bool(files.folders_holding(spark, output, MARKER, "" if number is None else f"{number:010d}-"))
+    return bool(versions(spark, output, number))
 
 
 def current(spark: SparkSession, output: str) -> str:

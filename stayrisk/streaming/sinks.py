@@ -3,18 +3,23 @@
 Spark may hand a micro-batch to ``foreachBatch`` again after a failure. Each batch is therefore published
 as the version with its own number, and a batch that is already there is skipped. A table belongs to
 one stream checkpoint, so the two are kept in the same output folder.
+
+Batches are numbered from 0 without gaps, and lie on shelves of a fixed size. Only single shelves are ever
+listed, so the work for a batch does not grow with the age of the stream.
 """
 
 from __future__ import annotations
 
-import math
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stayrisk.sources import outputs
+from stayrisk.sources import files, outputs
+
+BATCHES_PER_SHELF = 64
 
 
 @dataclass(frozen=True)
@@ -38,12 +43,12 @@ class AppendedTable:
 
     def read(self, spark: SparkSession, since: int = 0) -> DataFrame:
         """The table as of its last finished batch, or its rows from batch ``since`` on."""
-        merged, folders, covered_from = outputs.versions(spark, self._merged), [], math.inf
-        for number, folder in reversed(outputs.versions(spark, self.path).items()):
-            if since <= number < covered_from:
-                first = number + 1 - self._span(number)
-                covered_from = first if number in merged and first >= since else number
-                folders.append(merged[number] if covered_from < number else folder)
+        folders, number = [], _last_batch(spark, self.path)
+        while number >= since:
+            first = number + 1 - self._span(number)
+            merged = _stored(spark, self._merged, number) if since <= first < number else []
+            folders += merged or _stored(spark, self.path, number)
+            number = (first if merged else number) - 1
         return spark.read.schema(self.schema).parquet(*folders)
 
     @property
@@ -74,9 +79,9 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of its last finished batch."""
-        stored = outputs.versions(spark, self.path)
-        since = max((number for number in stored if number % self.compact_every == 0), default=0)
-        folders = [folder for number, folder in stored.items() if number >= since]
+        last = max(0, _last_batch(spark, self.path))
+        numbers = range(last - last % self.compact_every, last + 1)
+        folders = [folder for number in numbers for folder in _stored(spark, self.path, number)]
         return self.combine(spark.read.schema(self.schema).parquet(*folders))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -87,9 +92,35 @@ class KeyedTable:
         _publish_once(spark, self.path, batch_id, lambda: self.combine(rows))
 
 
+def _shelf(path: str, number: int) -> str:
+    return f"{path}/from-{number - number % BATCHES_PER_SHELF:010d}"
+
+
+def _stored(spark: SparkSession, path: str, number: int) -> list[str]:
+    """The folder of a batch, if it is finished."""
+    return list(outputs.versions(spark, _shelf(path, number), number).values())
+
+
+def _last_batch(spark: SparkSession, path: str) -> int:
+    """The number of the last finished batch, or -1. Its shelf is found by doubling and halving."""
+
+    def absent(number: int) -> bool:
+        return not files.exists(spark, _shelf(path, number))
+
+    bound = BATCHES_PER_SHELF
+    while not absent(bound):
+        bound *= 2
+    firsts = range(0, bound, BATCHES_PER_SHELF)
+    # The newest shelf may hold nothing but an unfinished attempt.
+    for first in reversed(firsts[: bisect_left(firsts, True, key=absent)]):
+        if finished := outputs.versions(spark, _shelf(path, first)):
+            return max(finished)
+    return -1
+
+
 def _publish_once(spark: SparkSession, path: str, number: int, content: Callable[[], DataFrame]) -> None:
-    if not outputs.is_published(spark, path, number):
-        with outputs.new_version(spark, path, number) as folder:
+    if not _stored(spark, path, number):
+        with outputs.new_version(spark, _shelf(path, number), number) as folder:
             content().write.parquet(folder)
 
 

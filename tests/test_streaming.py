@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from stayrisk.plans import decisions_sql, inputs, preparation_sql
+from stayrisk.sources import files
 from stayrisk.sources.tables import stream_forms
-from stayrisk.streaming import exports, forms
+from stayrisk.streaming import exports, forms, sinks
 from stayrisk.streaming.sinks import AppendedTable, KeyedTable
 from tests.helpers import assert_same_rows, column, run_sql
 
@@ -82,6 +83,23 @@ def test_an_appended_table_of_a_hundred_batches_is_read_from_a_few_folders(spark
     assert len({Path(file).parent for file in table.read(spark).inputFiles()}) == 1 + 4 + 4
 
 
+def test_no_listing_grows_with_the_stream_and_an_unfinished_batch_is_ignored(spark, tmp_path, monkeypatch):
+    entries, folders_holding = [], files.folders_holding
+
+    def counted(spark, parent, *rest):
+        entries.append(len(list(Path(parent).glob("*"))))
+        return folders_holding(spark, parent, *rest)
+
+    monkeypatch.setattr(sinks, "BATCHES_PER_SHELF", 2)
+    monkeypatch.setattr(files, "folders_holding", counted)
+    table = AppendedTable(str(tmp_path), "id bigint", fan_in=3)
+    for batch_id in range(10):
+        table.write(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    spark.range(5).write.parquet(f"{tmp_path}/from-{10:010d}/{10:010d}-crashed")
+    assert sorted(column(table.read(spark), "id")) == list(range(10)) and max(entries) == 2
+    assert sorted(column(table.read(spark, since=4), "id")) == list(range(4, 10))
+
+
 def test_each_export_is_ingested_once(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
