@@ -34,7 +34,8 @@ def by_regular_expressions(text):
     for number, rule in enumerate(RULES):
         matches = re.finditer(f"(?:{rule.context})(?P<secret>{rule.pattern})", text, re.ASCII)
         long_enough = (match for match in matches if len(match["secret"].encode()) >= rule.min_length)
-        found += [(match.start("secret"), number, match.end("secret")) for match in long_enough]
+        group = 0 if rule.kind == "assign" else "secret"
+        found += [(match.start(group), number, match.end("secret")) for match in long_enough]
     return [(RULES[number].kind, start, end) for start, number, end in sorted(found)]
 
 
@@ -71,7 +72,12 @@ def test_one_pass_finds_what_each_rule_finds_alone(texts):
 
 def test_lengths_overlaps_and_text_boundaries():
     texts = ["é token='" + "a" * 16, "token=secret = abcdefghijklmnop", "AKIA" + "A" * 13, "A", "f" * 15, "f" * 5_000]
-    assert scanned(texts) == [[("assign", 9, 25), ("hex", 9, 25)], [], [], [], [], [("hex", 0, 5_000)]]
+    assert scanned(texts) == [[("assign", 2, 25), ("hex", 9, 25)], [], [], [], [], [("hex", 0, 5_000)]]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long():
+    texts = ['😀 "API_KEY" : "AKIA' + "B" * 14 + '"', "password   =   " + "x" * 11]
+    assert scanned(texts) == [[("assign", 3, 33), ("access", 15, 33)], []]
 
 
 def test_each_format_is_found_even_if_it_spans_many_lanes():
