@@ -13,7 +13,7 @@ from stayrisk.models.base import Model
 from stayrisk.models.forest import Forest
 from stayrisk.models.network import Network
 from stayrisk.models.spark_ml import fit_spark_ml
-from stayrisk.models.training_set import REAL_ROWS_ONLY
+from stayrisk.models.training_set import REAL_ROWS_ONLY, Recipe
 from stayrisk.operators import attribution
 from stayrisk.operators.encoding import NUMBER, Encoder, Slot, fit_encoder
 from stayrisk.operators.newton import sigmoid
@@ -207,3 +207,19 @@ def test_a_model_that_only_scores_tables_gets_the_same_estimate(history, forms):
     found, expected = (column(each.rows.orderBy("form_id"), "contributions") for each in (by_table, in_tasks))
     assert found
     np.testing.assert_allclose(found, expected, atol=1e-12)
+
+
+def test_the_steps_of_a_neighbor_model_are_never_stored_as_rows(spark, monkeypatch):
+    points = spark.range(0, 60, 1, 1).selectExpr("id - 30 AS booking_id", "randn(1) AS x", "randn(2) AS y")
+    rows = points.selectExpr("*", "int(x + y > 0) AS label")
+    model = catalog.fit_model(rows, catalog.KNN, Recipe(inputs=["x", "y"], oversample_to=None))
+    background = attribution.draw_background(rows, model.encoder, size=5)
+    stored, checkpoint = set(), type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda table: stored.update(table.columns) or checkpoint(table))
+
+    by_table = attribution.estimated_shap(rows, model, background, "booking_id")
+    predict = partial(neighbor_votes, points=slots_of(rows, model.encoder), labels=np.array(column(rows, "label")))
+    in_tasks = attribution.sampled_shap(rows, model.encoder, predict, background, "booking_id")
+    found, expected = (column(each.rows.orderBy("booking_id"), "contributions") for each in (by_table, in_tasks))
+    np.testing.assert_allclose(found, expected, atol=1e-9)
+    assert stored and "slots" not in stored
