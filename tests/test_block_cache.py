@@ -1,5 +1,6 @@
 """Blocks are made before the first pass over them, so that no task needs two Python processes."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
@@ -21,3 +22,11 @@ def test_a_large_table_is_not_packed_by_the_tasks_that_pass_over_it(spark):
     rows = spark.range(0, 600, 1, 3).mapInArrow(stamped, "id bigint, stage bigint")
     with Blocks.of(rows, 600) as cached:
         assert cached.sum(lambda block: [len(block), (block["stage"] == TaskContext.get().stageId()).sum()]) == [600, 0]
+
+
+def test_derived_blocks_are_not_made_by_the_tasks_that_pass_over_them(spark):
+    with (
+        Blocks.of(spark.range(0, 600, 1, 3), 600) as cached,
+        cached.map(lambda block: np.full(len(block), TaskContext.get().stageId())) as stages,
+    ):
+        assert stages.sum(lambda block: [len(block), (block == TaskContext.get().stageId()).sum()]) == [600, 0]
