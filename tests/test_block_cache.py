@@ -5,6 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from stayrisk.models import catalog
+from stayrisk.models.training_set import Recipe
 from stayrisk.operators import blocks
 from stayrisk.operators.blocks import Blocks
 
@@ -30,3 +32,18 @@ def test_derived_blocks_are_not_made_by_the_tasks_that_pass_over_them(spark):
         cached.map(lambda block: np.full(len(block), TaskContext.get().stageId())) as stages,
     ):
         assert stages.sum(lambda block: [len(block), (block == TaskContext.get().stageId()).sum()]) == [600, 0]
+
+
+def test_a_calibrated_fit_finds_its_blocks_cached_on_every_pass(spark, monkeypatch):
+    def cached():
+        return {info.id(): info.numCachedPartitions() for info in spark._jsc.sc().getRDDStorageInfo()}
+
+    def watched(self, partial):
+        ready.append(sum(count for number, count in cached().items() if number not in others))
+        return merge(self, partial)
+
+    ready, others, merge = [], cached(), Blocks._merge
+    monkeypatch.setattr(Blocks, "_merge", watched)
+    rows = spark.range(0, 600, 1, 3).selectExpr("id AS booking_id", "int(id % 2) AS label", "sin(id) AS x")
+    catalog.fit_calibrated(rows, catalog.LOGISTIC_REGRESSION, Recipe(inputs=["x"], oversample_to=None))
+    assert set(ready) == {3}
