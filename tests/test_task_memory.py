@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stayrisk.operators import cells
 from stayrisk.operators.arrays import dump, make_block, to_column
 from stayrisk.operators.neighbors import Layout, NeighborIndex
 
@@ -52,3 +53,12 @@ def test_a_group_is_released_before_the_next_one_is_gathered(index):
     routed, peak = with_peak(lambda: rows_routed(index, [queries] * 48))
     assert routed == 48 * rows_routed(index, [queries]) > 0
     assert peak < 2.5 * 16 * queries.nbytes
+
+
+def test_surplus_copies_are_found_without_copying_the_group():
+    generator = np.random.default_rng(3)
+    ids, kinds = generator.permutation(60_000), generator.normal(size=(700, WIDTH))
+    points = make_block(id=ids, vector=np.column_stack([kinds[ids % len(kinds)], ids]))
+    kept, peak = with_peak(lambda: cells.without_surplus_copies(points, measured=WIDTH, k=6))
+    assert np.array_equal(kept, points[np.argsort(ids)[: 6 * len(kinds)]])
+    assert peak < points.nbytes / 2
